@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.duck import BREACH_SQL, first_per_key_sql, format_number_sql, parse_sql
 from millwright.functions.limits import ANOMALY_LABEL, LIMITS
 from millwright.functions.rates import percentage, rate_or_zero
 from millwright.functions.timeparse import format_number, parse_mixed
@@ -210,3 +211,79 @@ def run_file_inventory(spark: SparkSession, root: str, out_root: str | None = No
     return file_inventory(spark, path)
 
 
+
+
+# Reference queries in DuckDB SQL over the raw tables.
+
+CAST_COLUMNS_SQL = """
+SELECT reading_id, machine_id, timestamp, CAST(temperature AS DOUBLE), CAST(vibration AS DOUBLE),
+       CAST(pressure AS DOUBLE), CAST(rpm AS DOUBLE) FROM sensor_readings
+"""
+
+FILL_NULLS_SQL = """
+SELECT record_id, machine_id, date, coalesce(units_produced, 0), coalesce(defect_count, 0),
+       units_produced IS NULL, defect_count IS NULL FROM production_output
+"""
+
+PARSE_MIXED_TIMESTAMPS_SQL = f"""
+SELECT reading_id, timestamp AS timestamp_text, {parse_sql('timestamp')} AS timestamp,
+       {format_number_sql('timestamp')} AS format_number FROM sensor_readings
+"""
+
+FILTER_MISSING_SQL = "SELECT * FROM sensor_readings WHERE timestamp IS NULL"
+
+THRESHOLD_FILTER_SQL = f"SELECT *, 'potential_fault_detected' AS anomaly_flag FROM sensor_readings WHERE {BREACH_SQL}"
+
+ENRICH_DIMENSION_SQL = """
+SELECT p.machine_id, p.record_id, p.date, p.units_produced, p.defect_count, m.machine_type, m.plant_location
+FROM production_output p LEFT JOIN machines m ON p.machine_id = m.machine_id
+"""
+
+ATTACH_SUMMARIES_SQL = """
+WITH s AS (SELECT machine_id, count(*) AS n FROM sensor_readings GROUP BY 1),
+l AS (SELECT machine_id, count(*) AS n FROM maintenance_logs GROUP BY 1),
+p AS (SELECT machine_id, count(*) AS n FROM production_output GROUP BY 1)
+SELECT m.machine_id, m.machine_type, m.plant_location, s.n, l.n, p.n
+FROM machines m LEFT JOIN s ON m.machine_id = s.machine_id LEFT JOIN l ON m.machine_id = l.machine_id
+LEFT JOIN p ON m.machine_id = p.machine_id
+"""
+
+PROJECT_RENAME_SQL = """
+SELECT machine_id, maintenance_date AS last_maintenance_date, issue_type AS last_issue_type FROM maintenance_logs
+"""
+
+ROW_COUNT_SQL = """
+SELECT 'machines', count(*) FROM machines UNION ALL SELECT 'sensor_readings', count(*) FROM sensor_readings
+UNION ALL SELECT 'maintenance_logs', count(*) FROM maintenance_logs
+UNION ALL SELECT 'production_output', count(*) FROM production_output
+"""
+
+DISTINCT_KEY_COUNT_SQL = """
+SELECT count(*) AS row_count, (SELECT count(*) FROM (SELECT DISTINCT reading_id FROM sensor_readings)) AS distinct_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT reading_id FROM sensor_readings)) AS duplicate_rows
+FROM sensor_readings
+"""
+
+DEDUP_KEEP_FIRST_SQL = first_per_key_sql("sensor_readings", "reading_id")
+
+PREVIEW_ROWS_SQL = f"""
+SELECT * FROM ({first_per_key_sql('sensor_readings', 'reading_id')})
+WHERE reading_id IS NOT NULL ORDER BY reading_id LIMIT 20
+"""
+
+DOWNTIME_PERCENTAGE_SQL = """
+SELECT machine_id, CAST(count_if(units_produced IS NULL) AS BIGINT) AS downtime_days,
+       count(record_id) AS total_production_records,
+       TRY_CAST(count_if(units_produced IS NULL) / count(record_id) * 100 AS DECIMAL(5,2)) AS downtime_percentage
+FROM production_output GROUP BY machine_id
+"""
+
+DEFECT_RATE_SQL = """
+SELECT record_id, machine_id, date, coalesce(units_produced, 0), coalesce(defect_count, 0),
+       TRY_CAST((CASE WHEN coalesce(units_produced, 0) <> 0
+                      THEN coalesce(defect_count, 0) / coalesce(units_produced, 0) ELSE 0 END) * 100
+                AS DECIMAL(5,2)) AS defect_rate
+FROM production_output
+"""
+
+TABLE_OVERWRITE_SQL = "SELECT * FROM production_output"

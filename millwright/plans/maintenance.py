@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.duck import BREACH_SQL, first_per_key_sql, parse_sql
 from millwright.functions.limits import any_breach
 from millwright.functions.text import normalize_key
 from millwright.functions.timeparse import parse_mixed
@@ -175,3 +176,67 @@ def monthly_availability(maintenance: DataFrame) -> DataFrame:
 
 def run_monthly_machine_availability(spark: SparkSession, root: str) -> DataFrame:
     return monthly_availability(events(spark, root))
+
+
+# Reference queries in DuckDB SQL over the raw tables.
+
+_EVENTS = first_per_key_sql("maintenance_logs", "log_id")
+_TIMED_EVENTS = f"SELECT *, {parse_sql('maintenance_date')} AS et FROM ({_EVENTS})"
+_FLAGGED = (
+    f"SELECT reading_id, machine_id, {parse_sql('timestamp')} AS rt FROM "
+    f"({first_per_key_sql('sensor_readings', 'reading_id')}) WHERE {BREACH_SQL}"
+)
+_KEY = "lower(regexp_replace(issue_type, '^\\s+|\\s+$', '', 'g'))"
+
+MAINTENANCE_BEFORE_ANOMALY_SQL = f"""
+WITH f AS (SELECT * FROM ({_FLAGGED}) WHERE rt IS NOT NULL),
+e AS (SELECT * FROM ({_TIMED_EVENTS}) WHERE et IS NOT NULL),
+j AS (SELECT f.reading_id, f.machine_id, f.rt, e.log_id, e.et, e.issue_type,
+             row_number() OVER (PARTITION BY f.reading_id ORDER BY e.et DESC NULLS LAST, e.log_id DESC NULLS LAST) AS k
+      FROM f LEFT JOIN e ON f.machine_id = e.machine_id AND e.et <= f.rt)
+SELECT reading_id, machine_id, rt, log_id, et, issue_type, (epoch_us(rt) - epoch_us(et)) / 3600000000.0
+FROM j WHERE k = 1
+"""
+
+MAINTENANCE_SENSOR_SHIFT_SQL = f"""
+WITH e AS (SELECT * FROM ({_TIMED_EVENTS}) WHERE et IS NOT NULL),
+r AS (SELECT machine_id, {parse_sql('timestamp')} AS ts, temperature
+      FROM ({first_per_key_sql('sensor_readings', 'reading_id')})),
+r2 AS (SELECT * FROM r WHERE ts IS NOT NULL AND temperature IS NOT NULL),
+a AS (SELECT e.log_id,
+             count(r2.temperature) FILTER (WHERE r2.ts >= e.et - INTERVAL 1 DAY AND r2.ts < e.et) AS nb,
+             avg(r2.temperature) FILTER (WHERE r2.ts >= e.et - INTERVAL 1 DAY AND r2.ts < e.et) AS ab,
+             count(r2.temperature) FILTER (WHERE r2.ts > e.et AND r2.ts <= e.et + INTERVAL 1 DAY) AS na,
+             avg(r2.temperature) FILTER (WHERE r2.ts > e.et AND r2.ts <= e.et + INTERVAL 1 DAY) AS aa
+      FROM e LEFT JOIN r2 ON e.machine_id = r2.machine_id
+           AND r2.ts >= e.et - INTERVAL 1 DAY AND r2.ts <= e.et + INTERVAL 1 DAY
+      GROUP BY e.log_id)
+SELECT e.log_id, e.machine_id, e.et, e.issue_type, a.nb, a.ab, a.na, a.aa, a.aa - a.ab
+FROM e JOIN a ON e.log_id = a.log_id
+"""
+
+MEAN_TIME_BETWEEN_MAINTENANCE_SQL = f"""
+SELECT machine_id, count(*), min(et), max(et),
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(et)) - epoch_us(min(et))) / 3600000000.0 / (count(*) - 1) END
+FROM ({_TIMED_EVENTS}) WHERE et IS NOT NULL GROUP BY machine_id
+"""
+
+DOWNTIME_BY_ISSUE_TYPE_SQL = f"""
+SELECT {_KEY} AS k, count(*), sum(coalesce(downtime_hours, 0.0)),
+       sum(coalesce(downtime_hours, 0.0)) / count(*), max(coalesce(downtime_hours, 0.0))
+FROM ({_EVENTS}) GROUP BY k
+"""
+
+ISSUE_TYPE_PIVOT_SQL = (
+    "SELECT machine_id, "
+    + ", ".join(f"count_if({_KEY} = '{k}')" for k in ISSUE_COLUMNS)
+    + ", count_if({k} IS NULL OR {k} NOT IN ({vals})) FROM ({src}) GROUP BY machine_id".format(
+        k=_KEY, vals=", ".join(f"'{k}'" for k in ISSUE_COLUMNS), src=_EVENTS
+    )
+)
+
+MONTHLY_MACHINE_AVAILABILITY_SQL = f"""
+SELECT machine_id, CAST(date_trunc('month', et) AS DATE) AS m, count(*), sum(coalesce(downtime_hours, 0.0)),
+       1 - sum(coalesce(downtime_hours, 0.0)) / (24.0 * day(last_day(CAST(date_trunc('month', et) AS DATE))))
+FROM ({_TIMED_EVENTS}) WHERE et IS NOT NULL GROUP BY machine_id, m
+"""

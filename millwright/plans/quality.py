@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwright.functions.duck import first_per_key_sql, parse_sql
 from millwright.functions.text import normalize_key, strip_upper
 from millwright.functions.timeparse import format_label, parse_mixed
 from millwright.plans.common import output_root, persist, raw, report_path
@@ -352,3 +353,133 @@ def value_profile(df: DataFrame, measures) -> DataFrame:
 def run_sensor_value_profile(spark: SparkSession, root: str) -> DataFrame:
     sensor = dedup_sensor(raw(spark, root, "sensor_readings", arrival=True))
     return value_profile(sensor, ["temperature", "vibration", "pressure", "rpm"])
+
+
+# Reference queries in DuckDB SQL over the raw tables.
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for t, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+                f"CAST(count_if({f.name} IS NULL) AS BIGINT) AS null_count, count(*) AS row_count, "
+                f"count_if({f.name} IS NULL) / count(*) AS null_fraction FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def _uniq_sql(table: str, key: str, stage: str, src: str) -> str:
+    return (
+        f"SELECT '{table}', '{key}', '{stage}', count(*), (SELECT count(*) FROM (SELECT DISTINCT {key} FROM ({src}))), "
+        f"count(*) = (SELECT count(*) FROM (SELECT DISTINCT {key} FROM ({src}))) FROM ({src})"
+    )
+
+
+KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    [
+        _uniq_sql("machines", "machine_id", "raw", "SELECT * FROM machines"),
+        _uniq_sql("sensor_readings", "reading_id", "raw", "SELECT * FROM sensor_readings"),
+        _uniq_sql("sensor_readings", "reading_id", "clean", first_per_key_sql("sensor_readings", "reading_id")),
+        _uniq_sql("maintenance_logs", "log_id", "raw", "SELECT * FROM maintenance_logs"),
+        _uniq_sql("maintenance_logs", "log_id", "clean", first_per_key_sql("maintenance_logs", "log_id")),
+        _uniq_sql("production_output", "record_id", "raw", "SELECT * FROM production_output"),
+    ]
+)
+
+ORPHAN_FACT_REPORT_SQL = """
+WITH f AS (SELECT 'sensor_readings' AS t, machine_id FROM sensor_readings
+           UNION ALL SELECT 'maintenance_logs', machine_id FROM maintenance_logs
+           UNION ALL SELECT 'production_output', machine_id FROM production_output),
+o AS (SELECT t, machine_id, count(*) AS n FROM f WHERE machine_id NOT IN (SELECT machine_id FROM machines)
+      GROUP BY t, machine_id)
+SELECT t, machine_id, n,
+       upper(regexp_replace(machine_id, '^\\s+|\\s+$', '', 'g')) IN (SELECT machine_id FROM machines) AS repairable
+FROM o
+"""
+
+
+def _conflicts_sql(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}', {key}, sum(n)::BIGINT, count(*), count(*) > 1 FROM
+  (SELECT *, count(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY ALL)
+GROUP BY {key} HAVING sum(n) > 1"""
+
+
+DUPLICATE_CONFLICTS_SQL = (
+    _conflicts_sql("sensor_readings", "reading_id") + "\nUNION ALL\n" + _conflicts_sql("maintenance_logs", "log_id")
+)
+
+MACHINE_DIMENSION_CONFLICTS_SQL = """
+SELECT machine_id, sum(n)::BIGINT AS copies, count(*) AS versions,
+       (SELECT list_sort(list(DISTINCT m2.plant_location)) FROM machines m2 WHERE m2.machine_id = v.machine_id)
+FROM (SELECT *, count(*) AS n FROM machines GROUP BY ALL) v
+GROUP BY machine_id HAVING sum(n) > 1
+"""
+
+LAYER_RECONCILIATION_SQL = f"""
+SELECT 'machines', (SELECT count(*) FROM machines), (SELECT count(*) FROM machines), 0,
+       (SELECT count_if(manufacturer IS NULL) FROM machines)
+UNION ALL SELECT 'sensor', (SELECT count(*) FROM sensor_readings),
+       (SELECT count(*) FROM ({first_per_key_sql('sensor_readings', 'reading_id')})),
+       (SELECT count(*) FROM sensor_readings) - (SELECT count(*) FROM ({first_per_key_sql('sensor_readings', 'reading_id')})), 0
+UNION ALL SELECT 'maintenance', (SELECT count(*) FROM maintenance_logs),
+       (SELECT count(*) FROM ({first_per_key_sql('maintenance_logs', 'log_id')})),
+       (SELECT count(*) FROM maintenance_logs) - (SELECT count(*) FROM ({first_per_key_sql('maintenance_logs', 'log_id')})),
+       (SELECT count_if(downtime_hours IS NULL) FROM ({first_per_key_sql('maintenance_logs', 'log_id')}))
+UNION ALL SELECT 'production', (SELECT count(*) FROM production_output), (SELECT count(*) FROM production_output), 0,
+       (SELECT count_if(units_produced IS NULL) + count_if(defect_count IS NULL) FROM production_output)
+"""
+
+
+def _label_sql(col: str) -> str:
+    from millwright.functions.duck import _LAYOUTS
+    from millwright.functions.timeparse import TIME_FORMATS
+
+    arms = " ".join(
+        f"WHEN regexp_full_match({col}, '{rx}') AND try_strptime({col}, '{fmt}') IS NOT NULL THEN '{label}'"
+        for (rx, fmt), label in zip(_LAYOUTS, TIME_FORMATS)
+    ).replace("'yyyy-MM-dd'T'HH:mm:ss'", "'yyyy-MM-dd''T''HH:mm:ss'")
+    return f"CASE WHEN {col} IS NULL THEN 'null' {arms} ELSE 'unparseable' END"
+
+
+TIMESTAMP_FORMAT_PROFILE_SQL = f"""
+SELECT 'sensor_readings', {_label_sql('timestamp')} AS l, count(*) FROM sensor_readings GROUP BY l
+UNION ALL
+SELECT 'maintenance_logs', {_label_sql('maintenance_date')} AS l, count(*) FROM maintenance_logs GROUP BY l
+"""
+
+ISSUE_TYPE_PROFILE_SQL = f"""
+SELECT lower(regexp_replace(issue_type, '^\\s+|\\s+$', '', 'g')) AS k, count(*),
+       count(DISTINCT issue_type) + max(CASE WHEN issue_type IS NULL THEN 1 ELSE 0 END)
+FROM ({first_per_key_sql('maintenance_logs', 'log_id')}) GROUP BY k
+"""
+
+
+def _value_profile_sql() -> str:
+    src = first_per_key_sql("sensor_readings", "reading_id")
+    parts = []
+    for m in ("temperature", "vibration", "pressure", "rpm"):
+        v = f"CAST({m} AS DOUBLE)"
+        ok = f"CASE WHEN NOT isnan({v}) AND {v} <> -999.0 THEN {v} END"
+        parts.append(
+            f"SELECT '{m}', count({v}), count_if(isnan({v})), count_if({v} = -999.0), min({ok}), max({ok}), "
+            f"avg({ok}), stddev_samp({ok}) FROM ({src})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SENSOR_VALUE_PROFILE_SQL = _value_profile_sql()
+
+SENSOR_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT s.*, CASE WHEN reading_id IS NULL THEN 'missing_id'
+                   WHEN {parse_sql('timestamp')} IS NULL THEN 'bad_timestamp'
+                   WHEN machine_id NOT IN (SELECT machine_id FROM machines) THEN 'unknown_machine'
+                   WHEN temperature IS NULL AND vibration IS NULL AND pressure IS NULL THEN 'no_measure' END AS reason
+  FROM sensor_readings s) WHERE reason IS NOT NULL
+"""

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.duck import BREACH_SQL, first_per_key_sql, parse_sql
 from millwright.functions.limits import LIMITS, any_breach, breach, breach_count
 from millwright.functions.timeparse import parse_mixed
 from millwright.operators.joins import enrich
@@ -322,3 +323,88 @@ def sigma_clipped(sensor: DataFrame, sigmas: float = 3.0, max_rounds: int = 10)
 
 def run_sigma_clipped_baselines(spark: SparkSession, root: str) -> DataFrame:
     return sigma_clipped(readings(spark, root))
+
+
+# Reference queries in DuckDB SQL over the raw tables.
+
+_DEDUP = first_per_key_sql("sensor_readings", "reading_id")
+_TIMED = f"SELECT *, {parse_sql('timestamp')} AS ts FROM ({_DEDUP})"
+
+DAILY_MACHINE_SENSOR_SUMMARY_SQL = f"""
+SELECT machine_id, CAST(ts AS DATE) AS day, count(*), CAST(count_if({BREACH_SQL}) AS BIGINT),
+       min(temperature), avg(temperature), max(temperature), avg(vibration), avg(pressure)
+FROM ({_TIMED}) WHERE ts IS NOT NULL GROUP BY machine_id, day
+"""
+
+HOURLY_SENSOR_ROLLUP_SQL = f"""
+SELECT machine_id, date_trunc('hour', ts) AS h, count(*), avg(temperature), avg(vibration), avg(pressure),
+       avg(CAST(rpm AS DOUBLE))
+FROM ({_TIMED}) WHERE ts IS NOT NULL GROUP BY machine_id, h
+"""
+
+MACHINE_ANOMALY_RATE_SQL = f"""
+SELECT machine_id, count(*), CAST(count_if({BREACH_SQL}) AS BIGINT), count_if({BREACH_SQL}) / count(*)
+FROM ({_DEDUP}) GROUP BY machine_id
+"""
+
+ANOMALY_BREACH_BREAKDOWN_SQL = f"""
+SELECT machine_id, count_if(coalesce(temperature > 90, false)), count_if(coalesce(vibration > 4.0, false)),
+       count_if(coalesce(pressure > 150, false)),
+       count_if(CAST(coalesce(temperature > 90, false) AS INT) + CAST(coalesce(vibration > 4.0, false) AS INT)
+                + CAST(coalesce(pressure > 150, false) AS INT) >= 2),
+       count_if({BREACH_SQL}) AS flagged
+FROM ({_DEDUP}) GROUP BY machine_id HAVING count_if({BREACH_SQL}) > 0
+"""
+
+ANOMALY_ROLLUP_TYPE_PLANT_SQL = f"""
+SELECT CASE GROUPING(m.machine_type, m.plant_location) WHEN 0 THEN 'type_plant' WHEN 1 THEN 'type' ELSE 'all' END,
+       m.machine_type, m.plant_location, count(*), count(DISTINCT s.machine_id)
+FROM ({_DEDUP}) s LEFT JOIN machines m ON s.machine_id = m.machine_id
+WHERE {BREACH_SQL.replace('temperature', 's.temperature').replace('vibration', 's.vibration').replace('pressure', 's.pressure')}
+GROUP BY ROLLUP (m.machine_type, m.plant_location)
+"""
+
+TOP_ANOMALOUS_MACHINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY a DESC, machine_id) AS INT), machine_id, a, n FROM (
+  SELECT machine_id, CAST(count_if({BREACH_SQL}) AS BIGINT) AS a, count(*) AS n FROM ({_DEDUP}) GROUP BY machine_id)
+WHERE a > 0 ORDER BY a DESC, machine_id LIMIT 10
+"""
+
+ANOMALY_EPISODES_SQL = f"""
+WITH f AS (SELECT machine_id, ts, reading_id FROM ({_TIMED}) WHERE ts IS NOT NULL AND {BREACH_SQL}),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
+      FROM f WINDOW w AS (PARTITION BY machine_id ORDER BY ts, reading_id)),
+e AS (SELECT *, sum(st) OVER (PARTITION BY machine_id ORDER BY ts, reading_id ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT machine_id, min(ts), max(ts), count(*) FROM e GROUP BY machine_id, k
+"""
+
+SENSOR_GAPS_SQL = f"""
+SELECT machine_id, p, ts, CAST(epoch(ts) - epoch(p) AS BIGINT) FROM (
+  SELECT machine_id, ts, lag(ts) OVER (PARTITION BY machine_id ORDER BY ts) AS p
+  FROM ({_TIMED}) WHERE ts IS NOT NULL)
+WHERE p IS NOT NULL AND epoch(ts) - epoch(p) > 21600
+"""
+
+ROLLING_SENSOR_AVERAGE_SQL = f"""
+SELECT reading_id, machine_id, ts, temperature,
+       count(temperature) OVER w, avg(temperature) OVER w
+FROM ({_TIMED}) WHERE ts IS NOT NULL
+WINDOW w AS (PARTITION BY machine_id ORDER BY ts RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+"""
+
+ZSCORE_OUTLIERS_SQL = f"""
+WITH v AS (SELECT * FROM ({_DEDUP}) WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+s AS (SELECT machine_id, avg(temperature) AS mu, stddev_samp(temperature) AS sd FROM v GROUP BY machine_id)
+SELECT v.reading_id, v.machine_id, v.temperature, s.mu, s.sd, (v.temperature - s.mu) / s.sd
+FROM v JOIN s ON v.machine_id = s.machine_id WHERE s.sd > 0 AND abs(v.temperature - s.mu) > 3 * s.sd
+"""
+
+EXACT_SENSOR_PERCENTILES_SQL = f"""
+WITH v AS (SELECT machine_id, temperature AS t FROM ({_DEDUP}) WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+r AS (SELECT machine_id, t, row_number() OVER (PARTITION BY machine_id ORDER BY t) AS k,
+             count(*) OVER (PARTITION BY machine_id) AS n FROM v)
+SELECT machine_id, max(n),
+       min(t) FILTER (WHERE k >= ceil(0.5 * n)), min(t) FILTER (WHERE k >= ceil(0.95 * n)),
+       min(t) FILTER (WHERE k >= ceil(0.99 * n))
+FROM r GROUP BY machine_id
+"""
