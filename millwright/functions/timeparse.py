@@ -9,6 +9,7 @@ whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -27,6 +28,34 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def layout_regex(fmt: str) -> str:
+    """Full-text regular expression of a fixed-width pattern: letters become digits."""
+    out = []
+    i = 0
+    while i < len(fmt):
+        ch = fmt[i]
+        if ch == "'":
+            j = fmt.index("'", i + 1)
+            out.append(re.escape(fmt[i + 1 : j]))
+            i = j + 1
+        elif ch.isalpha():
+            out.append("[0-9]")
+            i += 1
+        else:
+            out.append(re.escape(ch))
+            i += 1
+    return "^" + "".join(out) + "$"
+
+
+def _attempt(c: Column, fmt: str) -> Column:
+    """Parse with `fmt` only when the text has that exact layout.
+
+    The layout test is a cheap regular expression; the strict parse then only
+    runs once per value and only has to reject impossible calendar dates.
+    """
+    return F.when(c.rlike(layout_regex(fmt)), F.try_to_timestamp(c, F.lit(fmt)))
+
+
 def parse_mixed(c: str | Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
     """Timestamp from text in the first fitting format, else null.
 
@@ -35,7 +64,7 @@ def parse_mixed(c: str | Column, formats: Sequence[str] = TIME_FORMATS) -> Colum
     field must have its full width and the date must exist.
     """
     c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[_attempt(c, f) for f in formats])
 
 
 def format_number(c: str | Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
@@ -43,7 +72,7 @@ def format_number(c: str | Column, formats: Sequence[str] = TIME_FORMATS) -> Col
     c = _col(c)
     branches = None
     for i, f in enumerate(formats):
-        cond = F.try_to_timestamp(c, F.lit(f)).isNotNull()
+        cond = _attempt(c, f).isNotNull()
         branches = F.when(cond, F.lit(i)) if branches is None else branches.when(cond, F.lit(i))
     return branches.cast("int")
 
@@ -53,5 +82,5 @@ def format_label(c: str | Column, formats: Sequence[str] = TIME_FORMATS) -> Colu
     c = _col(c)
     expr = F.when(c.isNull(), F.lit("null"))
     for f in formats:
-        expr = expr.when(F.try_to_timestamp(c, F.lit(f)).isNotNull(), F.lit(f))
+        expr = expr.when(_attempt(c, f).isNotNull(), F.lit(f))
     return expr.otherwise(F.lit("unparseable"))

@@ -110,12 +110,25 @@ def key_check(df: DataFrame, key: str) -> tuple[int, int]:
 def _write_checked(
     df: DataFrame, out: str, name: str, key: str | None, null_cols: list[str]
 ) -> DataFrame:
+    """Store a cleaned table, then check it in one pass over the stored files.
+
+    Rows, distinct keys and null counts come from a single grouped aggregate;
+    a repeated key after deduplication fails the job.
+    """
     stored = persist(df, report_path(out, "silver", name))
-    if key is not None:
-        rows, keys = key_check(stored, key)
-        if rows != keys:
-            raise AssertionError(f"{name}: {rows} rows but {keys} distinct {key}")
-    log.info("silver %s nulls after cleaning: %s", name, null_counts(stored, null_cols))
+    group = [key] if key is not None else []
+    per = stored.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in null_cols],
+    )
+    row = per.agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("keys"),
+        *[F.sum(f"_null_{c}").alias(c) for c in null_cols],
+    ).first()
+    if key is not None and (row["rows"] or 0) != row["keys"]:
+        raise AssertionError(f"{name}: {row['rows']} rows but {row['keys']} distinct {key}")
+    log.info("silver %s nulls after cleaning: %s", name, {c: row[c] for c in null_cols})
     return stored
 
 
