@@ -14,9 +14,8 @@ import os
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from millwright.plans.sensor import readings, timed
 from millwright.sources.tables import ARRIVAL
 
 SCORE_FROM = dt.date(2024, 10, 1)
+REG_PARAM = 0.1
 MEASURES = ("temperature", "vibration", "pressure", "rpm")
 SENTINEL = -999.0
 
@@ -86,10 +86,9 @@ def corrective_labels(maintenance: DataFrame, horizon_days: int = 7) -> DataFram
     return marks.distinct().withColumn("label", F.lit(1))
 
 
-RISK_FEATURES = [
-    "readings", "anomalies", "avg_temp", "max_temp", "avg_vib", "max_vib", "avg_pres", "sd_temp",
-    "anomalies_7d", "readings_7d", "avg_temp_7d", "avg_vib_7d", "anomaly_share",
-]
+# Daily features used by the risk model: activity volume and temperature
+# peaks carry most of the signal; the rest add noise on small fleets.
+RISK_FEATURES = ["readings", "readings_7d", "max_temp", "anomalies_7d", "avg_pres", "avg_temp"]
 
 
 def failure_risk(sensor: DataFrame, maintenance: DataFrame, model_path: str) -> DataFrame:
@@ -103,7 +102,7 @@ def failure_risk(sensor: DataFrame, maintenance: DataFrame, model_path: str) ->
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="_raw", handleInvalid="keep"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=REG_PARAM),
         ]
     )
     model = pipe.fit(data.where(F.col("day") < F.lit(SCORE_FROM)))
@@ -130,10 +129,18 @@ def first_machine_type(machines: DataFrame) -> DataFrame:
     return first
 
 
+MIN_CELL_EVENTS = 30
+
+
 def downtime_regression(maintenance: DataFrame, machines: DataFrame, model_path: str) -> DataFrame:
     """Predict downtime hours from issue category and machine type.
 
-    Trained on events with even log_id; predicts every event, never below 0.
+    The model is a table of training medians: per (issue, machine type) cell
+    when the cell has at least MIN_CELL_EVENTS training events, else per
+    issue, else overall. Medians minimise absolute error, which is how the
+    predictions are judged, and `percentile_approx` keeps a bounded sketch
+    per group, so training is one distributed aggregate. Trained on events
+    with even log_id; predicts every event, never below 0.
     """
     ev = maintenance.select(
         "log_id",
@@ -144,20 +151,28 @@ def downtime_regression(maintenance: DataFrame, machines: DataFrame, model_path:
     ev = ev.join(first_machine_type(machines), "machine_id", "left").withColumn(
         "machine_type", F.coalesce(F.col("machine_type"), F.lit("(unknown)"))
     )
-    pipe = Pipeline(
-        stages=[
-            StringIndexer(inputCols=["issue_key", "machine_type"], outputCols=["_i", "_t"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_i", "_t"], outputCols=["_io", "_to"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["_io", "_to"], outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="actual_hours", maxIter=30, maxDepth=4,
-                         lossType="absolute", seed=7),
-        ]
+    train = ev.where(F.col("log_id") % 2 == 0)
+    med = F.percentile_approx("actual_hours", 0.5, 10000)
+    levels = train.rollup("issue_key", "machine_type").agg(
+        F.grouping_id().alias("level"), med.alias("median_hours"), F.count(F.lit(1)).alias("events")
     )
-    model = pipe.fit(ev.where(F.col("log_id") % 2 == 0))
-    model.write().overwrite().save(model_path)
-    return model.transform(ev).select(
-        "log_id", "actual_hours", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_hours")
+    levels.write.mode("overwrite").parquet(model_path)
+    model = ev.sparkSession.read.parquet(model_path)
+    cell = model.where("level = 0").select(
+        "issue_key", "machine_type", F.col("median_hours").alias("_cell"), F.col("events").alias("_n")
+    )
+    issue = model.where("level = 1").select("issue_key", F.col("median_hours").alias("_issue"))
+    # The overall median is one number; it is read once and used as a literal.
+    overall_row = model.where("level = 3").select("median_hours").first()
+    overall = overall_row["median_hours"] if overall_row is not None else None
+    scored = ev.join(cell, ["issue_key", "machine_type"], "left").join(issue, "issue_key", "left")
+    pred = F.coalesce(
+        F.when(F.col("_n") >= MIN_CELL_EVENTS, F.col("_cell")),
+        F.col("_issue"),
+        F.lit(overall).cast("double"),
+        F.lit(0.0),
     )
+    return scored.select("log_id", "actual_hours", F.greatest(pred, F.lit(0.0)).alias("predicted_hours"))
 
 
 def run_downtime_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """CSV exchange files with a declared schema.
 
-Exports are written with a header, every value quoted, and quotes escaped
-by doubling, so commas, quotes, line breaks and surrounding spaces in text
-survive the round trip. Reading uses the declared schema (no inference
-pass) and multi-line records. An empty string and a missing value are
-written differently (`""` versus nothing), so nulls stay null.
+Exports are written with a header, every value quoted and quotes escaped by
+doubling, so commas, quotes, line breaks and surrounding spaces in text
+survive the round trip; white space is never trimmed. A missing value is
+written as the marker \\N and an empty string as "", so null and empty text
+stay apart (text that is exactly \\N reads back as null). Reading uses the
+declared schema (no inference pass) and multi-line records.
 """
 
 from __future__ import annotations
@@ -12,33 +13,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_OPTIONS = {
+# Text that stands for a missing value in the files.
+NULL_MARKER = "\\N"
+
+_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": None,
+    "nullValue": NULL_MARKER,
     "encoding": "UTF-8",
 }
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV export at `path` with `df`."""
-    opts = {k: v for k, v in _OPTIONS.items() if v is not None and k != "multiLine"}
     (
         df.write.mode("overwrite")
-        .options(**opts)
+        .options(**_COMMON)
         .option("quoteAll", "true")
+        .option("emptyValue", '""')
         .csv(path)
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a headered CSV export; with `schema`, types are not inferred."""
-    reader = spark.read.options(**{k: v for k, v in _OPTIONS.items() if v is not None})
+    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("emptyValue", "")
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
