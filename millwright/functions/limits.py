@@ -22,7 +22,14 @@ ANOMALY_LABEL = "potential_fault_detected"
 
 
 def breach(measure: str, limit: float) -> Column:
-    """True when the measure is strictly above the limit; false for null."""
+    """True when the measure is strictly above the limit; false for null.
+
+    The test is deliberately not a bare comparison that Parquet could take as
+    a pushed predicate: row-group statistics written by some writers leave
+    NaN out of min/max, so a pushed `> limit` would skip row groups whose only
+    breach is a NaN. The test runs right after the scan instead, which still
+    reads only the measure columns.
+    """
     return F.coalesce(F.col(measure) > F.lit(limit), F.lit(False))
 
 
