@@ -43,8 +43,11 @@ def test_anomaly_scan_reads_only_needed_columns(spark):
     refresh.run_silver_refresh(spark, data_dir("sf0.001"), out)
     clean = {t: spark.read.parquet(os.path.join(out, "silver", t)) for t in refresh.SILVER_TABLES}
     plan = _plan(gold.sensor_anomalies(clean["machines"], clean["sensor"]))
-    # rpm, lineage and other columns are pruned from the scan.
-    assert "ReadSchema: struct<reading_id:bigint,machine_id:string,timestamp:timestamp,temperature:double,vibration:double,pressure:double>" in plan
+    # rpm and other unused columns are pruned from the sensor scan.
+    scan = [line for line in plan.split("\n") if "silver/sensor" in line][0]
+    cols = scan.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+    names = [c.split("#")[0] for c in cols.split(",")]
+    assert names == ["reading_id", "machine_id", "timestamp", "temperature", "vibration", "pressure"]
     # The limit test runs right after the scan, not as a Parquet predicate:
     # statistics written by some writers ignore NaN and would skip NaN rows.
     assert "DataFilters: [((coalesce((temperature" in plan
