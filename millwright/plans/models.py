@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.limits import any_breach
 from millwright.functions.text import normalize_key
-from millwright.plans.common import output_root, raw
+from millwright.plans.common import output_root, persist, raw
 from millwright.plans.maintenance import events, timed_events
 from millwright.plans.sensor import readings, timed
 from millwright.sources.tables import ARRIVAL
@@ -98,6 +98,9 @@ def failure_risk(sensor: DataFrame, maintenance: DataFrame, model_path: str) ->
         "label", F.coalesce(F.col("label"), F.lit(0)).cast("int")
     )
     data = data.fillna(0.0, subset=RISK_FEATURES)
+    # Fitting passes over the features several times; store them once so each
+    # pass reads a small table instead of recomputing it from raw readings.
+    data = persist(data, model_path + "_features")
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="_raw", handleInvalid="keep"),
@@ -233,6 +236,8 @@ def operating_regimes(sensor: DataFrame, model_path: str, k: int = 4) -> DataFra
     every reading gets a regime. Fitting and assignment are distributed.
     """
     base = sensor.select("reading_id", "machine_id", *[_clean_measure(m).alias(m) for m in MEASURES])
+    # Imputer, scaler and k-means each pass over the input; store it once.
+    base = persist(base, model_path + "_input")
     cols = list(MEASURES)
     pipe = Pipeline(
         stages=[
