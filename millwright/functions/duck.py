@@ -1,6 +1,6 @@
-"""Fragments of DuckDB SQL used by the reference queries that test the jobs.
+"""Fragments of DuckDB SQL used by the check queries that test the jobs.
 
-The reference queries state each job's result independently of Spark; they
+The check queries state each job's result independently of Spark; they
 run in DuckDB over the raw tables registered as views under their names.
 """
 

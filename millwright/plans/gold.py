@@ -234,7 +234,7 @@ def run_daily_production(spark: SparkSession, root: str) -> DataFrame:
     return daily_production(raw(spark, root, "production_output"))
 
 
-# Reference queries in DuckDB SQL over the raw tables, stating each report's
+# Independent DuckDB statements of each report over the raw tables, stating its
 # result independently of the Spark plan above.
 
 _SENSOR_CLEAN_SQL = (

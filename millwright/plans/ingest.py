@@ -213,7 +213,7 @@ def run_file_inventory(spark: SparkSession, root: str, out_root: str | None = No
 
 
 
-# Reference queries in DuckDB SQL over the raw tables.
+# Independent DuckDB statements of each result over the raw tables, used by the tests.
 
 CAST_COLUMNS_SQL = """
 SELECT reading_id, machine_id, timestamp, CAST(temperature AS DOUBLE), CAST(vibration AS DOUBLE),

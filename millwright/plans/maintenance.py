@@ -178,7 +178,7 @@ def run_monthly_machine_availability(spark: SparkSession, root: str) -> DataFram
     return monthly_availability(events(spark, root))
 
 
-# Reference queries in DuckDB SQL over the raw tables.
+# Independent DuckDB statements of each result over the raw tables, used by the tests.
 
 _EVENTS = first_per_key_sql("maintenance_logs", "log_id")
 _TIMED_EVENTS = f"SELECT *, {parse_sql('maintenance_date')} AS et FROM ({_EVENTS})"

@@ -355,7 +355,7 @@ def run_sensor_value_profile(spark: SparkSession, root: str) -> DataFrame:
     return value_profile(sensor, ["temperature", "vibration", "pressure", "rpm"])
 
 
-# Reference queries in DuckDB SQL over the raw tables.
+# Independent DuckDB statements of each result over the raw tables, used by the tests.
 
 
 def _null_profile_sql() -> str:

@@ -325,7 +325,7 @@ def run_sigma_clipped_baselines(spark: SparkSession, root: str) -> DataFrame:
     return sigma_clipped(readings(spark, root))
 
 
-# Reference queries in DuckDB SQL over the raw tables.
+# Independent DuckDB statements of each result over the raw tables, used by the tests.
 
 _DEDUP = first_per_key_sql("sensor_readings", "reading_id")
 _TIMED = f"SELECT *, {parse_sql('timestamp')} AS ts FROM ({_DEDUP})"

@@ -158,7 +158,7 @@ def run_silver_production(spark: SparkSession, root: str, out_root: str | None =
     return _write_checked(df, out, "production", None, ["units_produced", "defect_count"])
 
 
-# Reference queries in DuckDB SQL over the raw tables.
+# Independent DuckDB statements of each result over the raw tables, used by the tests.
 
 SILVER_MACHINES_SQL = """
 SELECT machine_id, machine_type, plant_location, coalesce(manufacturer, 'Unknown') AS manufacturer,

@@ -1,4 +1,4 @@
-"""Cleaned tables and the four reports, each compared with its reference SQL."""
+"""Cleaned tables and the four reports, each compared with its DuckDB check query."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck_views, folder, name, job, sql):
+def test_matches_duckdb_sql(spark, duck_views, folder, name, job, sql):
     root = data_dir(folder)
     n = compare_with_sql(job(spark, root), duck_views(root), sql)
     assert n >= 0
