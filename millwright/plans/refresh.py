@@ -186,3 +186,18 @@ def run_layer_summary(spark: SparkSession, root: str, out_root: str | None = Non
     out = output_root(spark, out_root, "layers")
     refresh_silver(spark, _raw_inputs(spark, root), out)
     return layer_summary(spark, out, "silver")
+
+
+def run_table_scan(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store the cleaned sensor table, then load it back by layer path.
+
+    This is how every layer reads the one before it: by path, with the
+    stored schema, so filters and column selections reach the scan.
+    """
+    from millwright.plans.common import raw
+    from millwright.plans.silver import clean_sensor
+
+    out = output_root(spark, out_root, "layers")
+    path = report_path(out, "silver", "sensor")
+    write_table(clean_sensor(raw(spark, root, "sensor_readings", arrival=True)), path, check_schema=False)
+    return read_table(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from millwright.plans import gold, silver
+from millwright.plans import gold, refresh, silver
 from tests.conftest import compare_with_sql, data_dir
 
 CASES = [
@@ -12,6 +12,7 @@ CASES = [
     ("silver_sensor", silver.run_silver_sensor, silver.SILVER_SENSOR_SQL),
     ("silver_maintenance", silver.run_silver_maintenance, silver.SILVER_MAINTENANCE_SQL),
     ("silver_production", silver.run_silver_production, silver.SILVER_PRODUCTION_SQL),
+    ("table_scan", refresh.run_table_scan, silver.SILVER_SENSOR_SQL),
     ("machine_health", gold.run_machine_health, gold.MACHINE_HEALTH_SQL),
     ("machine_health_as_coded", gold.run_machine_health_as_coded, gold.MACHINE_HEALTH_AS_CODED_SQL),
     ("maintenance_analytics", gold.run_maintenance_analytics, gold.MAINTENANCE_ANALYTICS_SQL),
