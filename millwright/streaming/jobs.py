@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from millwright.functions.duck import parse_sql
 from millwright.functions.limits import ANOMALY_LABEL, any_breach
 from millwright.functions.timeparse import parse_mixed
 from millwright.operators.joins import enrich
@@ -273,3 +274,13 @@ def episodes(spark: SparkSession, state_dir: str) -> DataFrame:
     newest = e.groupBy("machine_id").agg(F.max(BATCH).alias("_m"))
     cur = e.join(newest, (e["machine_id"] == newest["machine_id"]) & (e[BATCH] == newest["_m"]), "left_semi")
     return cur.select("machine_id", "episode_start", "episode_end", "flagged_readings")
+
+
+# Independent DuckDB statement of the final latest-state table over the raw
+# readings, used by the tests.
+MACHINE_LATEST_STATE_SQL = f"""
+SELECT machine_id, reading_id, ts, temperature, vibration, pressure FROM (
+  SELECT *, {parse_sql('timestamp')} AS ts, row_number() OVER () AS pos_ FROM sensor_readings)
+WHERE ts IS NOT NULL AND reading_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY ts DESC, reading_id DESC, pos_) = 1
+"""
