@@ -25,7 +25,7 @@ from millwright.functions.limits import ANOMALY_LABEL, any_breach
 from millwright.functions.timeparse import parse_mixed
 from millwright.operators.joins import enrich
 from millwright.operators.merge import BATCH, merge_new_keys
-from millwright.operators.timeseries import sessionize
+from millwright.operators.timeseries import merge_intervals
 from millwright.sources.tables import ARRIVAL, RAW_SCHEMAS, with_arrival
 
 SENSOR_SCHEMA = RAW_SCHEMAS["sensor_readings"]
@@ -239,28 +239,35 @@ def start_episode_stream(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, available_now: bool = True,
     max_files: int | None = None, gap_seconds: int = 1800,
 ) -> StreamingQuery:
-    """Keep first-arrival flagged readings and rebuild episodes after each batch.
-
-    Episodes are recomputed for the machines the batch touched only, from
-    all of their flagged readings, so a late reading merges into (or splits)
-    the right episode whatever the arrival order.
+    """Keep per-machine anomaly episodes current as readings arrive.
+
+    The state is the episode table itself. Each micro-batch folds its new
+    flagged readings (first arrivals with a parsed time) into the current
+    episodes of the machines it touches, as intervals, and writes those
+    machines' episodes as version `_batch=N`. The work per batch grows with
+    the touched machines' episodes, not with all their readings, and a late
+    reading joins (or bridges) the right episodes whatever its arrival order.
     """
-    flagged_dir = os.path.join(state_dir, "flagged")
     episodes_dir = os.path.join(state_dir, "episodes")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = _accept(batch, batch_id, state_dir).withColumn("ts", parse_mixed("timestamp"))
-        fl = new.where(F.col("ts").isNotNull() & any_breach()).select("machine_id", "ts")
-        fl.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH).parquet(flagged_dir)
-        all_fl = _read(spark, flagged_dir)
-        if all_fl is None:
-            return
-        upto = all_fl.where(F.col(BATCH) <= batch_id)
-        touched = upto.where(F.col(BATCH) == batch_id).select("machine_id").distinct()
-        eps = sessionize(upto.join(touched, "machine_id", "left_semi"), ["machine_id"], "ts", gap_seconds)
-        eps.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+        pts = new.where(F.col("ts").isNotNull() & any_breach()).select(
+            "machine_id",
+            F.col("ts").alias("episode_start"),
+            F.col("ts").alias("episode_end"),
+            F.lit(1).cast("bigint").alias("flagged_readings"),
+        )
+        items = pts
+        stored = _read(spark, episodes_dir)
+        if stored is not None:
+            before = _current_episodes(stored.where(F.col(BATCH) < batch_id))
+            touched = pts.select("machine_id").distinct()
+            items = items.unionByName(before.join(touched, "machine_id", "left_semi"))
+        merged = merge_intervals(
+            items, ["machine_id"], "episode_start", "episode_end", "flagged_readings", gap_seconds
+        )
+        merged.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(BATCH).parquet(episodes_dir)
 
@@ -268,14 +275,20 @@ def start_episode_stream(
                   checkpoint, available_now)
 
 
-def episodes(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current episodes: per machine, those of the latest batch that rebuilt it."""
-    e = spark.read.parquet(os.path.join(state_dir, "episodes"))
-    newest = e.groupBy("machine_id").agg(F.max(BATCH).alias("_m"))
-    cur = e.join(newest, (e["machine_id"] == newest["machine_id"]) & (e[BATCH] == newest["_m"]), "left_semi")
+def _current_episodes(versions: DataFrame) -> DataFrame:
+    """Per machine, the episodes of the newest version that rewrote it."""
+    newest = versions.groupBy("machine_id").agg(F.max(BATCH).alias("_m"))
+    cur = versions.join(
+        newest, (versions["machine_id"] == newest["machine_id"]) & (versions[BATCH] == newest["_m"]), "left_semi"
+    )
     return cur.select("machine_id", "episode_start", "episode_end", "flagged_readings")
 
 
+def episodes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current episodes of every machine."""
+    return _current_episodes(spark.read.parquet(os.path.join(state_dir, "episodes")))
+
+
 # Independent DuckDB statement of the final latest-state table over the raw
 # readings, used by the tests.
 MACHINE_LATEST_STATE_SQL = f"""
