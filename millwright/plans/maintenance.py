@@ -240,3 +240,74 @@ SELECT machine_id, CAST(date_trunc('month', et) AS DATE) AS m, count(*), sum(coa
        1 - sum(coalesce(downtime_hours, 0.0)) / (24.0 * day(last_day(CAST(date_trunc('month', et) AS DATE))))
 FROM ({_TIMED_EVENTS}) WHERE et IS NOT NULL GROUP BY machine_id, m
 """
+
+
+def maintenance_effectiveness(sensor: DataFrame, maintenance: DataFrame, days: int = 7) -> DataFrame:
+    """Per issue category: anomaly rate of the machines' readings in the `days`
+    days before events against the `days` days after them.
+
+    Readings are matched to events of the same machine on the days the two
+    windows touch, by an equality join on (machine, day) and then the exact
+    bounds; a reading near two events counts for both.
+    """
+    seconds = days * DAY_SECONDS
+    ev = timed_events(maintenance).select(
+        "log_id", "machine_id", "event_time", normalize_key("issue_type").alias("issue_key")
+    )
+    t_us = F.unix_micros("event_time")
+    span = F.lit(seconds * 1_000_000)
+    day_us = F.lit(DAY_SECONDS * 1_000_000)
+    ev_days = ev.withColumn(
+        "_d", F.explode(F.sequence(F.floor((t_us - span) / day_us).cast("bigint"),
+                                   F.floor((t_us + span) / day_us).cast("bigint")))
+    )
+    rd = timed(sensor).select("machine_id", F.unix_micros("ts").alias("_r_us"), any_breach().alias("_flag"))
+    rd = rd.withColumn("_d", F.floor(F.col("_r_us") / day_us).cast("bigint"))
+    j = ev_days.join(rd, ["machine_id", "_d"], "inner")
+    r, e = F.col("_r_us"), F.unix_micros("event_time")
+    before = (r >= e - span) & (r < e)
+    after = (r > e) & (r <= e + span)
+    flag = F.coalesce(F.col("_flag"), F.lit(False))
+    agg = j.groupBy("issue_key").agg(
+        F.count_if(before).alias("readings_before"),
+        F.count_if(before & flag).alias("anomalies_before"),
+        F.count_if(after).alias("readings_after"),
+        F.count_if(after & flag).alias("anomalies_after"),
+    )
+    events_per_key = ev.groupBy("issue_key").agg(F.count(F.lit(1)).alias("events"))
+    agg = agg.withColumnRenamed("issue_key", "_k")
+    # Null categories form their own group, so the keys match null-safely.
+    out = events_per_key.join(agg, events_per_key["issue_key"].eqNullSafe(agg["_k"]), "left").drop("_k").fillna(
+        0, subset=["readings_before", "anomalies_before", "readings_after", "anomalies_after"]
+    )
+    rate_b = F.try_divide(F.col("anomalies_before").cast("double"), F.col("readings_before").cast("double"))
+    rate_a = F.try_divide(F.col("anomalies_after").cast("double"), F.col("readings_after").cast("double"))
+    return out.select(
+        "issue_key",
+        "events",
+        F.col("readings_before").cast("bigint").alias("readings_before"),
+        rate_b.alias("anomaly_rate_before"),
+        F.col("readings_after").cast("bigint").alias("readings_after"),
+        rate_a.alias("anomaly_rate_after"),
+        (rate_a - rate_b).alias("rate_change"),
+    )
+
+
+def run_maintenance_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance_effectiveness(readings(spark, root), events(spark, root))
+
+
+MAINTENANCE_EFFECTIVENESS_SQL = f"""
+WITH e AS (SELECT log_id, machine_id, et, {_KEY} AS k FROM ({_TIMED_EVENTS}) WHERE et IS NOT NULL),
+r AS (SELECT machine_id, {parse_sql('timestamp')} AS ts, {BREACH_SQL} AS fl
+      FROM ({first_per_key_sql('sensor_readings', 'reading_id')})),
+j AS (SELECT e.k, r.ts, e.et, r.fl FROM e JOIN r ON e.machine_id = r.machine_id
+      AND r.ts >= e.et - INTERVAL 7 DAY AND r.ts <= e.et + INTERVAL 7 DAY),
+a AS (SELECT k, count_if(ts < et) AS nb, count_if(ts < et AND fl) AS ab,
+             count_if(ts > et) AS na, count_if(ts > et AND fl) AS aa FROM j GROUP BY k),
+c AS (SELECT k, count(*) AS n FROM e GROUP BY k)
+SELECT c.k, c.n, coalesce(a.nb, 0), CASE WHEN coalesce(a.nb, 0) > 0 THEN a.ab / a.nb END,
+       coalesce(a.na, 0), CASE WHEN coalesce(a.na, 0) > 0 THEN a.aa / a.na END,
+       CASE WHEN coalesce(a.na, 0) > 0 THEN a.aa / a.na END - CASE WHEN coalesce(a.nb, 0) > 0 THEN a.ab / a.nb END
+FROM c LEFT JOIN a ON c.k IS NOT DISTINCT FROM a.k
+"""

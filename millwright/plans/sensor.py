@@ -408,3 +408,52 @@ SELECT machine_id, max(n),
        min(t) FILTER (WHERE k >= ceil(0.99 * n))
 FROM r GROUP BY machine_id
 """
+
+
+def daily_health_trend(sensor: DataFrame, baseline_days: int = 30) -> DataFrame:
+    """Per machine-day anomaly share and mean temperature against the machine's
+    trailing baseline of the `baseline_days` days before it.
+
+    The trailing window runs over the per-day aggregate (one row per machine
+    and day), so its cost does not depend on reading volume.
+    """
+    day = timed(sensor).groupBy("machine_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(any_breach()).cast("bigint").alias("anomalies"),
+        F.avg(F.when(~F.isnan("temperature"), F.col("temperature"))).alias("avg_temperature"),
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("machine_id").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
+    out = day.select(
+        "machine_id",
+        "day",
+        "readings",
+        "anomalies",
+        (F.col("anomalies") / F.col("readings")).alias("anomaly_share"),
+        "avg_temperature",
+        (F.sum("anomalies").over(w) / F.sum("readings").over(w)).alias("baseline_anomaly_share"),
+        F.avg("avg_temperature").over(w).alias("baseline_temperature"),
+    )
+    return out.withColumns(
+        {
+            "share_change": F.col("anomaly_share") - F.col("baseline_anomaly_share"),
+            "temperature_change": F.col("avg_temperature") - F.col("baseline_temperature"),
+        }
+    )
+
+
+def run_machine_daily_health_trend(spark: SparkSession, root: str) -> DataFrame:
+    return daily_health_trend(readings(spark, root))
+
+
+MACHINE_DAILY_HEALTH_TREND_SQL = f"""
+WITH d AS (SELECT machine_id, CAST(ts AS DATE) AS day, count(*) AS n, count_if({BREACH_SQL})::BIGINT AS a,
+                  avg(temperature) FILTER (WHERE NOT isnan(temperature)) AS t
+           FROM ({_TIMED}) WHERE ts IS NOT NULL GROUP BY ALL),
+b AS (SELECT x.machine_id, x.day, sum(y.a) / sum(y.n) AS bs, avg(y.t) AS bt
+      FROM d x LEFT JOIN d y ON x.machine_id = y.machine_id AND y.day >= x.day - 30 AND y.day <= x.day - 1
+      GROUP BY x.machine_id, x.day)
+SELECT d.machine_id, d.day, d.n, d.a, d.a / d.n, d.t, b.bs, b.bt, d.a / d.n - b.bs, d.t - b.bt
+FROM d JOIN b ON d.machine_id = b.machine_id AND d.day = b.day
+"""
