@@ -1,18 +1,21 @@
 """Insert-only merges into a keyed table, safe to replay.
 
 A keyed table is a folder partitioned by `_batch`, the number of the batch
-that inserted each row. Merging batch N:
+that inserted each row. Beside it, a key index holds only the keys,
+partitioned by key block and batch. Merging batch N:
 
 1. keeps the first row per key within the batch, in stored order;
-2. drops keys already present in batches before N (a null-safe anti join
-   that reads only the key column of the table);
-3. replaces partition `_batch=N` with what is left.
+2. drops keys already present in batches before N: a null-safe anti join
+   against the key index, restricted by partition filter to the key blocks
+   that occur in the batch;
+3. replaces partition `_batch=N` of the table, and partitions
+   `(_block, _batch=N)` of the index, with what is left.
 
+Ids that grow with arrival put a batch's new keys in a few recent blocks, so
+the check reads a bounded slice of the index however long the history is.
 Replaying batch N (after a crash, or on purpose) rewrites the same
-partition with the same rows, and merging the same rows again under a new
-number inserts nothing, so the table never doubles or loses a row. The
-anti join reads only the key column, so its cost grows with the number of
-keys, not with the width of the table.
+partitions with the same rows, and merging the same rows again under a new
+number inserts nothing, so the table never doubles or loses a row.
 """
 
 from __future__ import annotations
@@ -25,6 +28,18 @@ from millwright.operators.clean import dedup_keep_first
 from millwright.sources.tables import ARRIVAL
 
 BATCH = "_batch"
+BLOCK = "_block"
+INDEX_SUFFIX = "_keys"
+
+# Keys per index block for integer keys: 2^20 consecutive ids.
+BLOCK_BITS = 20
+
+
+def key_block(c, dtype: str):
+    """Index block of a key: a run of consecutive integer ids, or a hash bucket."""
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
+        return F.coalesce(F.shiftright(c.cast("bigint"), BLOCK_BITS), F.lit(-1).cast("bigint"))
+    return F.coalesce(F.pmod(F.xxhash64(c), F.lit(4096)), F.lit(-1).cast("bigint"))
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -49,18 +64,33 @@ def merge_new_keys(
     fresh = dedup_keep_first(batch, [key], order_by)
     if order_by in fresh.columns:
         fresh = fresh.drop(order_by)
-    stored = _stored(spark, target)
-    if stored is not None:
-        seen = stored.where(F.col(BATCH) < F.lit(batch_id)).select(F.col(key).alias("_seen"))
-        fresh = fresh.join(seen, fresh[key].eqNullSafe(seen["_seen"]), "left_anti")
+    block = key_block(F.col(key), fresh.schema[key].dataType.simpleString())
+    fresh = fresh.withColumn(BLOCK, block)
+    index_path = target.rstrip("/") + INDEX_SUFFIX
+    index = _stored(spark, index_path)
+    if index is not None:
+        # The batch's key blocks: a short list (about batch size / 2^20 plus a
+        # few old blocks for late repeats), used as a partition filter so only
+        # those index folders are listed and read.
+        blocks = [r[0] for r in fresh.select(BLOCK).distinct().collect()]
+        seen = index.where((F.col(BATCH) < F.lit(batch_id)) & F.col(BLOCK).isin(blocks)).select(
+            F.col(BLOCK).alias("_seen_block"), F.col(key).alias("_seen")
+        )
+        cond = (fresh[BLOCK] == seen["_seen_block"]) & fresh[key].eqNullSafe(seen["_seen"])
+        fresh = fresh.join(seen, cond, "left_anti")
+    fresh = fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    fresh.drop(BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BATCH
+    ).parquet(target)
+    inserted = spark.read.parquet(target).where(F.col(BATCH) == F.lit(batch_id))
     (
-        fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        inserted.select(key, block.alias(BLOCK), F.col(BATCH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(target)
+        .partitionBy(BLOCK, BATCH)
+        .parquet(index_path)
     )
-    return spark.read.parquet(target).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+    return inserted.drop(BATCH)
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
