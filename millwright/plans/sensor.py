@@ -6,7 +6,6 @@ stored order. Jobs on time keep only readings whose time text parses.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,66 +257,87 @@ def run_approx_distinct_readings(spark: SparkSession, root: str) -> DataFrame:
 
 # --- sigma clipping --------------------------------------------------------
 
-_CLIP_SCHEMA = (
-    "machine_id string, measure string, baseline_mean double, baseline_stddev double, "
-    "kept bigint, removed bigint, rounds int"
-)
+_GROUP = ["machine_id", "measure"]
 
 
-def _clip_group(pdf: pd.DataFrame, sigmas: float, max_rounds: int) -> pd.DataFrame:
-    import numpy as np
+def _weighted_stats(hist: DataFrame) -> DataFrame:
+    """Per group: n, mean and sample deviation of a (value, count) histogram.
 
-    v = pdf["value"].to_numpy(dtype="float64")
-    c = pdf["cnt"].to_numpy(dtype="float64")
-    start = c.sum()
-    keep = np.ones(len(v), dtype=bool)
-    rounds = 0
+    Two passes (mean first, then squared deviations from it) keep the
+    deviation accurate; the deviation is null below two values.
+    """
+    first = hist.groupBy(*_GROUP).agg(
+        F.sum("cnt").alias("n"), (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("m")
+    )
+    second = hist.join(first, _GROUP).groupBy(*_GROUP).agg(
+        F.first("n").alias("n"),
+        F.first("m").alias("m"),
+        F.sum(F.col("cnt") * (F.col("value") - F.col("m")) ** 2).alias("_ss"),
+    )
+    return second.select(
+        *_GROUP, "n", "m", F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("s")
+    )
 
-    def stats(mask):
-        n = c[mask].sum()
-        if n == 0:
-            return n, None, None
-        m = float((v[mask] * c[mask]).sum() / n)
-        s = float(np.sqrt((c[mask] * (v[mask] - m) ** 2).sum() / (n - 1))) if n >= 2 else None
-        return n, m, s
 
-    while rounds < max_rounds:
-        n, m, s = stats(keep)
-        if n < 2:
-            break
-        new = keep & (np.abs(v - m) <= sigmas * s)
-        rounds += 1
-        if c[new].sum() == n:
-            break
-        keep = new
-    n, m, s = stats(keep)
-    return pd.DataFrame(
-        {
-            "machine_id": [pdf["machine_id"].iloc[0]],
-            "measure": [pdf["measure"].iloc[0]],
-            "baseline_mean": [m],
-            "baseline_stddev": [s],
-            "kept": [int(n)],
-            "removed": [int(start - n)],
-            "rounds": [rounds],
-        }
+def _finished(stats: DataFrame, rounds) -> DataFrame:
+    return stats.select(
+        *_GROUP,
+        F.col("m").alias("baseline_mean"),
+        F.col("s").alias("baseline_stddev"),
+        F.col("n").cast("bigint").alias("kept"),
+        F.lit(rounds).cast("int").alias("rounds") if isinstance(rounds, int) else rounds.alias("rounds"),
     )
 
 
 def sigma_clipped(sensor: DataFrame, sigmas: float = 3.0, max_rounds: int = 10) -> DataFrame:
     """Per machine and measure, iterate mean/stddev and drop values beyond `sigmas`.
 
-    Spark first reduces readings to a histogram of (machine, measure, value,
-    count) with map-side aggregation; only that histogram, whose size is the
-    number of distinct values and not of readings, reaches the per-group
-    loop. The loop runs in Arrow batches via applyInPandas.
+    Readings are first reduced to a histogram of (machine, measure, value,
+    count) with map-side aggregation. Each round is then a few distributed
+    aggregates and joins over the histogram of the groups still changing:
+    groups that removed nothing, fell below two values or used up their
+    rounds leave the loop with their result. The surviving histogram is
+    checkpointed every round, which cuts the lineage on the cluster's shared
+    checkpoint storage; no group is ever gathered into one task.
     """
     pairs = ", ".join(f"'{m}', {m}" for m in MEASURES3)
     long = sensor.selectExpr("machine_id", f"stack({len(MEASURES3)}, {pairs}) AS (measure, value)")
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    hist = long.groupBy("machine_id", "measure", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    return hist.groupBy("machine_id", "measure").applyInPandas(
-        lambda pdf: _clip_group(pdf, sigmas, max_rounds), _CLIP_SCHEMA
+    hist = long.groupBy(*_GROUP, "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+    start = hist.groupBy(*_GROUP).agg(F.sum("cnt").alias("start_n"))
+    done: list[DataFrame] = []
+    cur = hist
+    for r in range(1, max_rounds + 1):
+        st = _weighted_stats(cur)
+        # n2: how many values of each group survive this round's cut.
+        cut = cur.join(st.select(*_GROUP, "m", "s"), _GROUP).withColumn(
+            "_keep", F.abs(F.col("value") - F.col("m")) <= F.lit(sigmas) * F.col("s")
+        )
+        kept_n = cut.groupBy(*_GROUP).agg(F.sum(F.when(F.col("_keep"), F.col("cnt")).otherwise(0)).alias("n2"))
+        judged = st.join(kept_n, _GROUP, "left").checkpoint()
+        done.append(_finished(judged.where(F.col("n") < 2), r - 1))
+        done.append(_finished(judged.where((F.col("n") >= 2) & (F.col("n2") == F.col("n"))), r))
+        moving = judged.where((F.col("n") >= 2) & (F.col("n2") < F.col("n"))).select(*_GROUP, "m", "s")
+        cur = (
+            cur.join(moving, _GROUP)
+            .where(F.abs(F.col("value") - F.col("m")) <= F.lit(sigmas) * F.col("s"))
+            .select(*_GROUP, "value", "cnt")
+            .checkpoint()
+        )
+        if r == max_rounds:
+            done.append(_finished(_weighted_stats(cur), r))
+        elif cur.isEmpty():
+            break
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out.join(start, _GROUP).select(
+        *_GROUP,
+        "baseline_mean",
+        "baseline_stddev",
+        "kept",
+        (F.col("start_n") - F.col("kept")).cast("bigint").alias("removed"),
+        "rounds",
     )
 
 
