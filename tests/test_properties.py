@@ -111,3 +111,28 @@ def test_keep_first_and_parse_match_brute_force(spark, rows):
         want.append((*r, _expected_time(r[2])))
     assert_rows_match(_rows(got), want)
     assert all(not (isinstance(v, float) and math.isinf(v)) for r in want for v in r)
+
+
+_values = st.lists(
+    st.one_of(st.sampled_from([-999.0, -1.0, -0.5, 0.0, 0.99, 1.0, 1.01, 2.0]), st.floats(-50, 150, width=32)),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_values, min_size=1, max_size=3))
+def test_exact_percentiles_match_nearest_rank(spark, groups):
+    from millwright.operators.timeseries import nearest_rank_percentiles
+
+    probs = {"p50": "0.5", "p95": "0.95", "p99": "0.99", "p01": "0.01"}
+    rows = [(f"K{i}", float(v)) for i, vals in enumerate(groups) for v in vals]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r for r in nearest_rank_percentiles(df, ["k"], "v", probs).collect()}
+    for i, vals in enumerate(groups):
+        xs = sorted(float(v) for v in vals)
+        n = len(xs)
+        assert got[f"K{i}"]["n"] == n
+        for name, p in probs.items():
+            need = math.ceil(float(p) * n - 1e-12)
+            assert got[f"K{i}"][name] == xs[need - 1]
