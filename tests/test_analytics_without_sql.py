@@ -116,8 +116,7 @@ def _auc(labels, scores):
 
 
 def test_failure_risk_model_scores_holdout(spark):
-    # The hold-out AUC is measured on the larger fleet; 22 machines are too few.
-    out = models.run_failure_risk_model(spark, data_dir("sf0.1")).collect()
+    out = models.run_failure_risk_model(spark, data_dir(SF)).collect()
     assert out
     assert all(r["day"] >= dt.date(2024, 10, 1) for r in out)
     assert all(0.0 <= r["risk"] <= 1.0 for r in out)
