@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.plans.common import check_mode, log, output_root, persist, report_path
-from millwright.plans.gold import REPORTS, build_reports
+from millwright.plans.gold import build_reports
 from millwright.plans.ingest import BRONZE_TABLES, counts_frame, ingest_bronze
 from millwright.plans.silver import (
     clean_machines,

@@ -6,7 +6,7 @@ stored order. Jobs on time keep only readings whose time text parses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.duck import BREACH_SQL, first_per_key_sql, parse_sql
@@ -129,8 +129,6 @@ def top_anomalous(sensor: DataFrame, k: int = 10) -> DataFrame:
     """
     per = anomaly_rate(sensor).where(F.col("anomalies") > 0)
     top = per.orderBy(F.col("anomalies").desc(), F.col("machine_id").asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("anomalies").desc(), F.col("machine_id").asc())
     return top.select(
         F.row_number().over(w).alias("rank"), "machine_id", "anomalies", "readings"
@@ -279,13 +277,13 @@ def _weighted_stats(hist: DataFrame) -> DataFrame:
     )
 
 
-def _finished(stats: DataFrame, rounds) -> DataFrame:
+def _finished(stats: DataFrame, rounds: int) -> DataFrame:
     return stats.select(
         *_GROUP,
         F.col("m").alias("baseline_mean"),
         F.col("s").alias("baseline_stddev"),
         F.col("n").cast("bigint").alias("kept"),
-        F.lit(rounds).cast("int").alias("rounds") if isinstance(rounds, int) else rounds.alias("rounds"),
+        F.lit(rounds).cast("int").alias("rounds"),
     )
 
 
@@ -442,8 +440,6 @@ def daily_health_trend(sensor: DataFrame, baseline_days: int = 30) -> DataFrame:
         F.count_if(any_breach()).cast("bigint").alias("anomalies"),
         F.avg(F.when(~F.isnan("temperature"), F.col("temperature"))).alias("avg_temperature"),
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("machine_id").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     out = day.select(
         "machine_id",
