@@ -47,14 +47,6 @@ NULL_CHECKS = {
 }
 
 
-def _key_stats(df: DataFrame, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_keys"),
-    )
-
-
 def clean_layer(raw_tables: dict[str, DataFrame], mode: str = "documented") -> dict[str, DataFrame]:
     """Cleaned tables from raw-layer tables (sensor and maintenance carry `_arrival`)."""
     return {
@@ -76,10 +68,20 @@ def refresh_silver(
     rows = []
     for name, df in clean_layer(raw_tables, mode).items():
         stored = persist(df, report_path(out_root, "silver", name), check_schema=False)
-        stats = _key_stats(stored, SILVER_KEYS[name]).first()
+        key = SILVER_KEYS[name]
+        # Rows, distinct keys and remaining nulls in one pass over the stored table.
+        per_key = stored.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in NULL_CHECKS[name]],
+        )
+        stats = per_key.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_keys"),
+            *[F.sum(f"_null_{c}").alias(c) for c in NULL_CHECKS[name]],
+        ).first()
         if name in ("sensor", "maintenance") and stats["row_count"] != stats["distinct_keys"]:
-            raise AssertionError(f"cleaned {name} has repeated {SILVER_KEYS[name]}")
-        log.info("silver %s nulls after cleaning: %s", name, null_counts(stored, NULL_CHECKS[name]))
+            raise AssertionError(f"cleaned {name} has repeated {key}")
+        log.info("silver %s nulls after cleaning: %s", name, {c: stats[c] for c in NULL_CHECKS[name]})
         rows.append((name, int(stats["row_count"]), int(stats["distinct_keys"])))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, distinct_keys bigint")
 
