@@ -23,6 +23,7 @@ from millwright.plans.common import output_root, persist, raw, report_path
 from millwright.plans.gold import MACHINE_COLUMNS, flag_thresholds
 from millwright.plans.silver import dedup_sensor
 from millwright.sources.storage import file_inventory, write_table
+from millwright.sources.validation import require_valid_schema
 from millwright.sources.tables import RAW_TABLES
 
 # Raw-layer table name and the source file name recorded for each input.
@@ -46,10 +47,12 @@ def ingest_bronze(
 ) -> DataFrame:
     """Store the four raw tables with lineage under `<out_root>/bronze`.
 
-    Each table is written whole and replaces earlier content. After each
-    write the stored table must have data files. Returns (table_name,
-    row_count) counted from the stored tables.
+    The raw schemas are validated first, and nothing is written if any input
+    lacks an expected column or type. Each table is written whole and
+    replaces earlier content. After each write the stored table must have
+    data files. Returns (table_name, row_count) counted from the stored tables.
     """
+    require_valid_schema({src: raw(spark, root, src).schema for src in BRONZE_TABLES})
     counts: dict[str, int] = {}
     for src, (name, source_file) in BRONZE_TABLES.items():
         df = add_lineage(raw(spark, root, src), source_file, ingested_at)

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millwright.functions.duck import first_per_key_sql, parse_sql
 from millwright.functions.text import normalize_key, strip_upper
@@ -20,6 +19,7 @@ from millwright.plans.common import output_root, persist, raw, report_path
 from millwright.plans.ingest import BRONZE_TABLES
 from millwright.plans.silver import FILL_DEFAULTS, dedup_maintenance, dedup_sensor
 from millwright.sources.tables import RAW_SCHEMAS, RAW_TABLES
+from millwright.sources.validation import validate_schema
 
 FACT_TABLES = ("sensor_readings", "maintenance_logs", "production_output")
 
@@ -86,39 +86,6 @@ def run_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 # --- schema validation ----------------------------------------------------
 
 
-class SchemaValidationError(ValueError):
-    """A raw input does not carry the expected columns and types."""
-
-
-def validate_schema(spark: SparkSession, found: dict[str, StructType]) -> DataFrame:
-    """Compare found schemas with the expected raw schemas, column by column.
-
-    Works on schema metadata only; no table data is read.
-    """
-    rows = []
-    for table, expected in RAW_SCHEMAS.items():
-        have = {f.name: f.dataType.simpleString() for f in found.get(table, StructType()).fields}
-        want = {f.name: f.dataType.simpleString() for f in expected.fields}
-        for name, typ in want.items():
-            got = have.get(name)
-            status = "missing" if got is None else ("ok" if got == typ else "type_mismatch")
-            rows.append((table, name, typ, got, status))
-        for name, got in have.items():
-            if name not in want:
-                rows.append((table, name, None, got, "extra"))
-    schema = "table_name string, column_name string, expected_type string, found_type string, status string"
-    return spark.createDataFrame(rows, schema)
-
-
-def require_valid_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Validation report; raises SchemaValidationError if any status is not 'ok'."""
-    report = validate_schema(spark, {t: raw(spark, root, t).schema for t in RAW_TABLES})
-    bad = [r for r in report.collect() if r["status"] != "ok"]
-    if bad:
-        raise SchemaValidationError(f"raw inputs fail validation: {bad}")
-    return report
-
-
 def run_raw_schema_validation(spark: SparkSession, root: str) -> DataFrame:
     return validate_schema(spark, {t: raw(spark, root, t).schema for t in RAW_TABLES})
 

@@ -222,3 +222,22 @@ def test_partitioned_write_prunes_by_day(spark):
     stored = spark.read.parquet(os.path.join(out, "silver", "sensor_by_day"))
     plan = stored.where(F.col("day") == F.lit(dt.date(2024, 3, 1)))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_ingest_stops_on_schema_mismatch(spark, tmp_path):
+    from millwright.plans.ingest import ingest_bronze
+    from millwright.sources.validation import SchemaValidationError
+
+    src = data_dir("sf0.001")
+    bad = tmp_path / "raw"
+    bad.mkdir()
+    for t in ("machines", "sensor_readings", "maintenance_logs"):
+        spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.parquet(str(bad / f"{t}.parquet"))
+    prod = spark.read.parquet(os.path.join(src, "production_output.parquet"))
+    prod.withColumn("units_produced", F.col("units_produced").cast("string")).write.parquet(
+        str(bad / "production_output.parquet")
+    )
+    out = tmp_path / "lake"
+    with pytest.raises(SchemaValidationError):
+        ingest_bronze(spark, str(bad), str(out))
+    assert not out.exists()
