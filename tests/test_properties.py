@@ -136,3 +136,25 @@ def test_exact_percentiles_match_nearest_rank(spark, groups):
         for name, p in probs.items():
             need = math.ceil(float(p) * n - 1e-12)
             assert got[f"K{i}"][name] == xs[need - 1]
+
+
+def test_reports_do_not_depend_on_ansi_mode(spark):
+    from millwright.plans import ingest as ingest_plan
+
+    root = data_dir("odd")
+    jobs = [
+        lambda: gold.machine_health(*[silver.cleaned_inputs(spark, root)[k] for k in ("machines", "sensor", "production", "maintenance")]),
+        lambda: gold.production_analytics(read_raw(spark, root, "machines"), read_raw(spark, root, "production_output")),
+        lambda: ingest_plan.run_defect_rate(spark, root),
+        lambda: ingest_plan.run_parse_mixed_timestamps(spark, root),
+    ]
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = {}
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = [_rows(j()) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    for a, b in zip(results["true"], results["false"]):
+        assert_rows_match(a, b)
