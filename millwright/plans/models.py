@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.limits import any_breach
+from millwright.functions.duck import first_per_key_sql, parse_sql
 from millwright.functions.text import normalize_key
 from millwright.plans.common import output_root, persist, raw
 from millwright.plans.maintenance import events, timed_events
@@ -258,3 +259,55 @@ def operating_regimes(sensor: DataFrame, model_path: str, k: int = 4) -> DataFra
 def run_operating_regimes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     path = os.path.join(output_root(spark, out_root, "models"), "operating_regimes")
     return operating_regimes(readings(spark, root), path)
+
+
+def days_to_next_corrective(sensor: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """For each machine-day with readings, the days until the machine's next
+    corrective event (a day after it), or null when none follows.
+
+    Each corrective event day E covers the days from the previous corrective
+    day up to E - 1; those days are generated per event (bounded by the gap
+    between events) and equality-joined to machine-days on (machine, day).
+    """
+    key = normalize_key("issue_type")
+    ev_days = (
+        timed_events(maintenance)
+        .where(key.isNotNull() & (key != F.lit("preventive service")))
+        .select("machine_id", F.to_date("event_time").alias("event_day"))
+        .distinct()
+    )
+    days = timed(sensor).select("machine_id", F.to_date("ts").alias("day")).distinct()
+    first_day = days.groupBy("machine_id").agg(F.min("day").alias("_first"))
+    w = Window.partitionBy("machine_id").orderBy("event_day")
+    cover = ev_days.withColumn("_prev", F.lag("event_day").over(w)).join(first_day, "machine_id")
+    cover = cover.withColumn("_from", F.coalesce(F.col("_prev"), F.date_sub("_first", 1)))
+    cover = cover.where(F.col("_from") < F.col("event_day")).select(
+        "machine_id",
+        "event_day",
+        F.explode(F.sequence(F.col("_from"), F.date_sub("event_day", 1))).alias("day"),
+    )
+    out = days.join(cover, ["machine_id", "day"], "left")
+    return out.select(
+        "machine_id",
+        "day",
+        F.col("event_day").alias("next_corrective_day"),
+        F.datediff("event_day", "day").alias("days_to_event"),
+    )
+
+
+def run_machine_remaining_useful_life(spark: SparkSession, root: str) -> DataFrame:
+    return days_to_next_corrective(readings(spark, root), events(spark, root))
+
+
+MACHINE_REMAINING_USEFUL_LIFE_SQL = f"""
+WITH e AS (SELECT DISTINCT machine_id, CAST(et AS DATE) AS ed FROM (
+             SELECT *, {parse_sql('maintenance_date')} AS et FROM ({first_per_key_sql('maintenance_logs', 'log_id')}))
+           WHERE et IS NOT NULL AND lower(regexp_replace(issue_type, '^\\s+|\\s+$', '', 'g')) IS NOT NULL
+             AND lower(regexp_replace(issue_type, '^\\s+|\\s+$', '', 'g')) <> 'preventive service'),
+d AS (SELECT DISTINCT machine_id, CAST(ts AS DATE) AS day FROM (
+        SELECT *, {parse_sql('timestamp')} AS ts FROM ({first_per_key_sql('sensor_readings', 'reading_id')}))
+      WHERE ts IS NOT NULL)
+SELECT d.machine_id, d.day, min(e.ed), CAST(date_diff('day', d.day, min(e.ed)) AS INT)
+FROM d LEFT JOIN e ON d.machine_id = e.machine_id AND e.ed > d.day
+GROUP BY d.machine_id, d.day
+"""
