@@ -14,6 +14,7 @@ import os
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -311,3 +312,35 @@ SELECT d.machine_id, d.day, min(e.ed), CAST(date_diff('day', d.day, min(e.ed)) A
 FROM d LEFT JOIN e ON d.machine_id = e.machine_id AND e.ed > d.day
 GROUP BY d.machine_id, d.day
 """
+
+
+def remaining_life_regression(sensor: DataFrame, maintenance: DataFrame, model_path: str) -> DataFrame:
+    """Predict days to the next corrective event from daily sensor features.
+
+    Trained on machine-days before 2024-10-01 that have a following event;
+    scores every machine-day from then on that has one. Boosted trees with
+    squared loss on log days; predictions are never below 1 day.
+    """
+    feats = daily_features(sensor).fillna(0.0, subset=RISK_FEATURES)
+    target = days_to_next_corrective(sensor, maintenance).where(F.col("days_to_event").isNotNull())
+    data = feats.join(target.select("machine_id", "day", "days_to_event"), ["machine_id", "day"])
+    # Days to the next event are skewed; fitting their logarithm with squared
+    # loss predicts a typical (geometric-mean-like) value rather than a mean
+    # pulled up by long waits.
+    data = persist(data.withColumn("label", F.log1p(F.col("days_to_event").cast("double"))), model_path + "_features")
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep"),
+            GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3, seed=5),
+        ]
+    )
+    model = pipe.fit(data.where(F.col("day") < F.lit(SCORE_FROM)))
+    model.write().overwrite().save(model_path)
+    scored = model.transform(data.where(F.col("day") >= F.lit(SCORE_FROM)))
+    pred = F.expm1(F.col("prediction"))
+    return scored.select("machine_id", "day", "days_to_event", F.greatest(pred, F.lit(1.0)).alias("predicted_days"))
+
+
+def run_remaining_useful_life_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    path = os.path.join(output_root(spark, out_root, "models"), "remaining_life")
+    return remaining_life_regression(readings(spark, root), events(spark, root), path)

@@ -241,3 +241,21 @@ def test_ingest_stops_on_schema_mismatch(spark, tmp_path):
     with pytest.raises(SchemaValidationError):
         ingest_bronze(spark, str(bad), str(out))
     assert not out.exists()
+
+
+def test_remaining_life_model_beats_constant_predictions(spark):
+    from millwright.plans.maintenance import events
+
+    root = data_dir(SF)
+    out = models.run_remaining_useful_life_model(spark, root).collect()
+    train = [
+        r["days_to_event"]
+        for r in models.days_to_next_corrective(sensor.readings(spark, root), events(spark, root))
+        .where("days_to_event IS NOT NULL AND day < DATE'2024-10-01'")
+        .collect()
+    ]
+    assert out and all(r["day"] >= dt.date(2024, 10, 1) and r["predicted_days"] >= 1 for r in out)
+    median = float(np.median(train))
+    mae_model = np.mean([abs(r["days_to_event"] - r["predicted_days"]) for r in out])
+    mae_median = np.mean([abs(r["days_to_event"] - median) for r in out])
+    assert mae_model < mae_median
