@@ -1,9 +1,10 @@
-"""Predictive-maintenance models trained and scored with Spark MLlib.
+"""Predictive-maintenance models trained and scored on Spark.
 
 Features are built with DataFrame aggregates and windows over per-machine,
 per-day summaries, so model inputs are one row per machine-day or event,
-not per reading. Models are fitted by MLlib's distributed estimators and
-saved to the given folder on shared storage.
+not per reading. Models are fitted either by MLlib's distributed estimators
+(boosted trees, k-means) or as tables of distributed aggregates (grouped
+medians, per-type statistics), and saved to the given folder on shared storage.
 """
 
 from __future__ import annotations
