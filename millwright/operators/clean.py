@@ -30,7 +30,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFram
     """Cast the named columns in place; other columns pass through.
 
     Casts never fail: a value that does not convert becomes null. Text such
-    as '12.0' headed for an integer column is read through double first.
+    as '12.0' headed for an integer column is read through double if it is no integer.
     """
     current = {f.name: f.dataType for f in df.schema.fields}
     exprs: dict[str, Column] = {}
@@ -43,8 +43,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFram
             (t is not None and isinstance(t, IntegralType))
             or target_str in ("bigint", "int", "smallint", "tinyint", "long")
         ):
-            c = c.try_cast("double")
-        exprs[name] = c.try_cast(target)
+            exprs[name] = F.coalesce(c.try_cast(target), c.try_cast("double").try_cast(target))
+        else:
+            exprs[name] = c.try_cast(target)
     return df.withColumns(exprs)
 
 
@@ -74,7 +75,3 @@ def dedup_keep_first(
     w = Window.partitionBy(*keys).orderBy(order.asc())
     out = df.withColumn(_ROW_NUMBER, F.row_number().over(w)).where(F.col(_ROW_NUMBER) == 1)
     return out.drop(_ROW_NUMBER)
-
-
-def drop_arrival(df: DataFrame) -> DataFrame:
-    return df.drop(ARRIVAL)

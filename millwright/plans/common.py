@@ -24,8 +24,10 @@ def check_mode(mode: str) -> str:
     return mode
 
 
-def raw(spark: SparkSession, root: str, name: str, arrival: bool = False) -> DataFrame:
-    return read_raw(spark, root, name, arrival=arrival)
+def raw(
+    spark: SparkSession, root: str, name: str, arrival: bool = False, source_format: str = "parquet"
+) -> DataFrame:
+    return read_raw(spark, root, name, arrival, source_format)
 
 
 def output_root(spark: SparkSession, out_root: str | None, purpose: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.duck import BREACH_SQL, first_per_key_sql, format_number_sql, parse_sql
@@ -24,7 +24,7 @@ from millwright.plans.gold import MACHINE_COLUMNS, flag_thresholds
 from millwright.plans.silver import dedup_sensor
 from millwright.sources.storage import file_inventory, write_table
 from millwright.sources.validation import require_valid_schema
-from millwright.sources.tables import RAW_TABLES
+from millwright.sources.tables import RAW_TABLES, in_arrival_order
 
 # Raw-layer table name and the source file name recorded for each input.
 BRONZE_TABLES: dict[str, tuple[str, str]] = {
@@ -43,27 +43,38 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str = "t
 
 
 def ingest_bronze(
-    spark: SparkSession, root: str, out_root: str, ingested_at: dt.datetime | None = None
+    spark: SparkSession,
+    root: str,
+    out_root: str,
+    ingested_at: dt.datetime | None = None,
+    source_format: str = "parquet",
+    fmt: str = "parquet",
+    replace_schema: bool = False,
 ) -> DataFrame:
     """Store the four raw tables with lineage under `<out_root>/bronze`.
 
+    Inputs are Parquet or headered CSV (`source_format`); tables are stored in
+    the Spark format `fmt`, their rows in the order in which they arrived.
+
     The raw schemas are validated first, and nothing is written if any input
     lacks an expected column or type. Each table is written whole and
-    replaces earlier content. After each write the stored table must have
-    data files. Returns (table_name, row_count) counted from the stored tables.
+    replaces earlier content; a change of its columns or types is refused unless
+    `replace_schema` is set. After each write, the stored table must hold as many
+    rows as were read. Returns (table_name, row_count) counted from the stored tables.
     """
-    require_valid_schema({src: raw(spark, root, src).schema for src in BRONZE_TABLES})
+    require_valid_schema({src: raw(spark, root, src, False, source_format).schema for src in BRONZE_TABLES})
     counts: dict[str, int] = {}
     for src, (name, source_file) in BRONZE_TABLES.items():
-        df = add_lineage(raw(spark, root, src), source_file, ingested_at)
+        seen = Observation(f"raw {name}")
+        # Counted after the sort, whose sampling reads the input once more.
+        arrived = in_arrival_order(raw(spark, root, src, True, source_format)).observe(seen, F.count(F.lit(1)).alias("rows"))
         path = report_path(out_root, "bronze", name)
-        write_table(df, path, check_schema=False)
-        inv = file_inventory(spark, path).agg(
-            F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows")
-        ).first()
+        df = add_lineage(arrived, source_file, ingested_at)
+        write_table(df, path, fmt=fmt, check_schema=not replace_schema)
+        inv = file_inventory(spark, path, fmt).agg(F.sum("row_count").alias("rows")).first()
         rows = int(inv["rows"] or 0)
-        if inv["files"] == 0 and rows != 0:
-            raise AssertionError(f"raw-layer table {name} has no data files")
+        if rows != seen.get["rows"]:
+            raise AssertionError(f"raw-layer table {name} holds {rows} of {seen.get['rows']} rows")
         counts[name] = rows
     return counts_frame(spark, counts)
 
@@ -109,12 +120,10 @@ def run_threshold_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_enrich_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return enrich(
-        raw(spark, root, "production_output"),
-        raw(spark, root, "machines"),
-        "machine_id",
-        ["machine_type", "plant_location"],
-    )
+    production = raw(spark, root, "production_output")
+    added = ["machine_type", "plant_location"]
+    enriched = enrich(production, raw(spark, root, "machines"), "machine_id", added)
+    return enriched.select(*production.columns, *added)
 
 
 def fact_counts(df: DataFrame, name: str) -> DataFrame:

@@ -136,15 +136,17 @@ def first_machine_type(machines: DataFrame) -> DataFrame:
     return first
 
 
-MIN_CELL_EVENTS = 30
+# Events of a cell that weigh as much as the estimate for its whole issue category.
+CELL_PRIOR_EVENTS = 20.0
 
 
 def downtime_regression(maintenance: DataFrame, machines: DataFrame, model_path: str) -> DataFrame:
     """Predict downtime hours from issue category and machine type.
 
-    The model is a table of training medians: per (issue, machine type) cell
-    when the cell has at least MIN_CELL_EVENTS training events, else per
-    issue, else overall. Medians minimise absolute error, which is how the
+    The model is a table of training medians per issue and per (issue, machine
+    type) cell. A prediction is the mean of the two, the cell's median weighted by
+    n / (n + CELL_PRIOR_EVENTS) for a cell of n training events. Issues without
+    training events get the overall median. Medians minimise absolute error, which is how the
     predictions are judged, and `percentile_approx` keeps a bounded sketch
     per group, so training is one distributed aggregate. Trained on events
     with even log_id; predicts every event, never below 0.
@@ -173,12 +175,9 @@ def downtime_regression(maintenance: DataFrame, machines: DataFrame, model_path:
     overall_row = model.where("level = 3").select("median_hours").first()
     overall = overall_row["median_hours"] if overall_row is not None else None
     scored = ev.join(cell, ["issue_key", "machine_type"], "left").join(issue, "issue_key", "left")
-    pred = F.coalesce(
-        F.when(F.col("_n") >= MIN_CELL_EVENTS, F.col("_cell")),
-        F.col("_issue"),
-        F.lit(overall).cast("double"),
-        F.lit(0.0),
-    )
+    general = F.coalesce(F.col("_issue"), F.lit(overall).cast("double"), F.lit(0.0))
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    pred = (n * F.coalesce(F.col("_cell"), F.lit(0.0)) + CELL_PRIOR_EVENTS * general) / (n + CELL_PRIOR_EVENTS)
     return scored.select("log_id", "actual_hours", F.greatest(pred, F.lit(0.0)).alias("predicted_hours"))
 
 
@@ -318,13 +317,16 @@ GROUP BY d.machine_id, d.day
 def remaining_life_regression(sensor: DataFrame, maintenance: DataFrame, model_path: str) -> DataFrame:
     """Predict days to the next corrective event from daily sensor features.
 
-    Trained on machine-days before 2024-10-01 that have a following event;
-    scores every machine-day from then on that has one. Boosted trees with
+    Trained on machine-days before 2024-10-01 whose next event came before that day
+    too, as only those were known then. Scores every machine-day from then on;
+    days_to_event is null where no event has followed yet. Boosted trees with
     squared loss on log days; predictions are never below 1 day.
     """
     feats = daily_features(sensor).fillna(0.0, subset=RISK_FEATURES)
-    target = days_to_next_corrective(sensor, maintenance).where(F.col("days_to_event").isNotNull())
-    data = feats.join(target.select("machine_id", "day", "days_to_event"), ["machine_id", "day"])
+    target = days_to_next_corrective(sensor, maintenance)
+    data = feats.join(
+        target.select("machine_id", "day", "next_corrective_day", "days_to_event"), ["machine_id", "day"], "left"
+    )
     # Days to the next event are skewed; fitting their logarithm with squared
     # loss predicts a typical (geometric-mean-like) value rather than a mean
     # pulled up by long waits.
@@ -335,7 +337,7 @@ def remaining_life_regression(sensor: DataFrame, maintenance: DataFrame, model_p
             GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3, seed=5),
         ]
     )
-    model = pipe.fit(data.where(F.col("day") < F.lit(SCORE_FROM)))
+    model = pipe.fit(data.where((F.col("day") < F.lit(SCORE_FROM)) & (F.col("next_corrective_day") < F.lit(SCORE_FROM))))
     model.write().overwrite().save(model_path)
     scored = model.transform(data.where(F.col("day") >= F.lit(SCORE_FROM)))
     pred = F.expm1(F.col("prediction"))

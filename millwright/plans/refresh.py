@@ -58,7 +58,12 @@ def clean_layer(raw_tables: dict[str, DataFrame], mode: str = "documented") -> d
 
 
 def refresh_silver(
-    spark: SparkSession, raw_tables: dict[str, DataFrame], out_root: str, mode: str = "documented"
+    spark: SparkSession,
+    raw_tables: dict[str, DataFrame],
+    out_root: str,
+    mode: str = "documented",
+    fmt: str = "parquet",
+    replace_schema: bool = False,
 ) -> DataFrame:
     """Clean, check and overwrite the four cleaned tables; report counts."""
     check_mode(mode)
@@ -67,7 +72,7 @@ def refresh_silver(
         log.info("raw %s nulls before cleaning: %s", name, null_counts(df, present))
     rows = []
     for name, df in clean_layer(raw_tables, mode).items():
-        stored = persist(df, report_path(out_root, "silver", name), check_schema=False)
+        stored = persist(df, report_path(out_root, "silver", name), fmt, check_schema=not replace_schema)
         key = SILVER_KEYS[name]
         # Rows, distinct keys and remaining nulls in one pass over the stored table.
         per_key = stored.groupBy(key).agg(
@@ -102,14 +107,19 @@ def run_silver_refresh(spark: SparkSession, root: str, out_root: str | None = No
 
 
 def refresh_gold(
-    spark: SparkSession, clean: dict[str, DataFrame], out_root: str, mode: str = "documented"
+    spark: SparkSession,
+    clean: dict[str, DataFrame],
+    out_root: str,
+    mode: str = "documented",
+    fmt: str = "parquet",
+    replace_schema: bool = False,
 ) -> DataFrame:
     """Build and overwrite the four reports; count each one as read back."""
     counts = {}
     for name, df in build_reports(clean, mode).items():
         path = report_path(out_root, "gold", name)
-        write_table(df, path, check_schema=False)
-        counts[name] = read_table(spark, path).count()
+        write_table(df, path, fmt, check_schema=not replace_schema)
+        counts[name] = read_table(spark, path, fmt).count()
     return counts_frame(spark, counts)
 
 
@@ -126,21 +136,29 @@ def full_refresh(
     out_root: str,
     mode: str = "documented",
     ingested_at: dt.datetime | None = None,
+    source_format: str = "parquet",
+    fmt: str = "parquet",
+    replace_schema: bool = False,
 ) -> DataFrame:
     """Raw files to raw, cleaned and report layers under `out_root`.
 
+    Inputs are Parquet or headered CSV (`source_format`). Tables are stored in the
+    Spark format `fmt`. A refresh that would change a stored table's columns or types,
+    as a change of mode does, is refused unless `replace_schema` is set.
+
     Returns (layer, table_name, row_count) for all twelve stored tables,
     each counted as read back from storage.
     """
     check_mode(mode)
-    bronze = ingest_bronze(spark, root, out_root, ingested_at).withColumn("layer", F.lit("bronze"))
+    stored_as = {"fmt": fmt, "replace_schema": replace_schema}
+    bronze = ingest_bronze(spark, root, out_root, ingested_at, source_format, **stored_as).withColumn("layer", F.lit("bronze"))
     raw_tables = {}
     for _, (name, _src) in BRONZE_TABLES.items():
-        df = read_table(spark, report_path(out_root, "bronze", name))
-        raw_tables[name] = with_arrival(df) if name in ("sensor", "maintenance") else df
-    silver = refresh_silver(spark, raw_tables, out_root, mode).drop("distinct_keys")
-    clean = {t: read_table(spark, report_path(out_root, "silver", t)) for t in SILVER_TABLES}
-    gold = refresh_gold(spark, clean, out_root, mode)
+        df = read_table(spark, report_path(out_root, "bronze", name), fmt)
+        raw_tables[name] = with_arrival(df, indexed=fmt == "parquet") if name in ("sensor", "maintenance") else df
+    silver = refresh_silver(spark, raw_tables, out_root, mode, **stored_as).drop("distinct_keys")
+    clean = {t: read_table(spark, report_path(out_root, "silver", t), fmt) for t in SILVER_TABLES}
+    gold = refresh_gold(spark, clean, out_root, mode, **stored_as)
     parts = [
         bronze.select("layer", "table_name", "row_count"),
         silver.select(F.lit("silver").alias("layer"), "table_name", "row_count"),
@@ -155,6 +173,26 @@ def run_layered_full_refresh(
     return full_refresh(spark, root, output_root(spark, out_root, "layers"), mode)
 
 
+def csv_full_refresh(
+    spark: SparkSession, source: str, out_root: str, fmt: str = "parquet", replace_schema: bool = False
+) -> DataFrame:
+    """Full refresh from the CSV exports `<source>/<table>.csv`.
+
+    Returns (layer, table_name, row_count, null_count) for all twelve tables as read back;
+    null_count adds up the nulls of all columns.
+    """
+    tables = full_refresh(
+        spark, source, out_root, source_format="csv", fmt=fmt, replace_schema=replace_schema
+    ).collect()
+    parts = []
+    for layer, name, _ in tables:
+        df = read_table(spark, report_path(out_root, layer, name), fmt)
+        nulls = reduce(lambda a, b: a + b, [F.col(f"`{c}`").isNull().cast("long") for c in df.columns])
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_count"))
+        parts.append(counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "null_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def list_layer_tables(spark: SparkSession, layer_root: str) -> list[str]:
     """Names of the table folders directly under `layer_root`, via Hadoop's file system.
 

@@ -4,14 +4,19 @@ Exports are written with a header, every value quoted and quotes escaped by
 doubling, so commas, quotes, line breaks and surrounding spaces in text
 survive the round trip; white space is never trimmed. A missing value is
 written as the marker \\N and an empty string as "", so null and empty text
-stay apart (text that is exactly \\N reads back as null). Reading uses the
-declared schema (no inference pass) and multi-line records.
+stay apart. Text that looks like the marker gets a further backslash in the
+file and loses it on reading. Reading uses the declared schema (no inference
+pass) and multi-line records. Such a file is read by one task, so large exports
+should come as several files of up to about one gigabyte.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Text that stands for a missing value in the files.
 NULL_MARKER = "\\N"
@@ -27,10 +32,17 @@ _COMMON = {
 }
 
 
+def _change_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Replace `pattern` in all text columns."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.regexp_replace(c, pattern, replacement) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV export at `path` with `df`."""
     (
-        df.write.mode("overwrite")
+        _change_text(df, r"\A(\\+N)\z", r"\\$1")
+        .write.mode("overwrite")
         .options(**_COMMON)
         .option("quoteAll", "true")
         .option("emptyValue", '""')
@@ -38,11 +50,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headered CSV export; with `schema`, types are not inferred."""
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Read a headered CSV export; with `schema`, types are not inferred.
+
+    `prepare` is applied to the scan itself, where file metadata can be read.
+    """
     reader = spark.read.options(**_COMMON).option("multiLine", "true").option("emptyValue", "")
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+    scan = reader.csv(path)
+    return _change_text(prepare(scan) if prepare else scan, r"\A\\(\\+N)\z", "$1")

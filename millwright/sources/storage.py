@@ -28,12 +28,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     The checkpoint directory (`spark.checkpoint.dir`) is shared storage that
-    every executor can reach, unlike a machine-local temporary folder. When
-    the session names none, a folder under the session's warehouse is used.
+    every executor can reach, unlike a machine-local temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "_scratch")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return os.path.join(str(base), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 

@@ -5,12 +5,15 @@ Raw files are written in arrival order, and several cleaning rules keep
 the order is made explicit: `_metadata.file_path` and `_metadata.row_index`
 identify each row's place in storage. Both come from the scan itself, are
 the same on every re-execution of a task (so a lost executor recomputes the
-same answer) and do not depend on how files are split into partitions.
+same answer) and do not depend on how files are split into partitions. Files
+that Spark wrote are ordered by part number, others by path. A CSV file has no
+row index, but is read from start to end by one task, so a running number serves.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
-# Name of the column that holds a row's stored position: struct(file, row).
+from millwright.sources.csv import read_csv
+
+# Name of the column that holds a row's stored position: struct(part, file, row).
 ARRIVAL = "_arrival"
 
 # Raw input tables as the sources deliver them: column names and types.
@@ -72,33 +77,45 @@ RAW_SCHEMAS: dict[str, StructType] = {
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of raw table `name` under `root`: a file or folder named name.parquet."""
-    return os.path.join(root, f"{name}.parquet")
+def table_path(root: str, name: str, source_format: str = "parquet") -> str:
+    """Location of raw table `name` under `root`: a file or folder such as name.parquet."""
+    return os.path.join(root, f"{name}.{source_format}")
 
 
-def with_arrival(df: DataFrame) -> DataFrame:
+def with_arrival(df: DataFrame, indexed: bool = True) -> DataFrame:
     """Add the stored position of every row as column `_arrival`.
 
     Must be applied directly to a file scan. Ordering by the struct orders
-    by file path, then by row within the file.
+    by file, then by row within the file. `indexed` tells that the format
+    numbers its rows, as Parquet does.
+    """
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).try_cast("long").alias("part")
+    if indexed:
+        place = [F.col("_metadata.row_index").alias("row")]
+    else:
+        place = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")]
+    return df.withColumn(ARRIVAL, F.struct(part, F.col("_metadata.file_path").alias("file"), *place))
+
+
+def in_arrival_order(df: DataFrame) -> DataFrame:
+    """Rows dealt and sorted by `_arrival`, which is dropped.
+
+    Written next, the part files hold the rows in arrival order, however many files the
+    input had and the output gets.
     """
-    return df.withColumn(
-        ARRIVAL,
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
-    )
+    return df.repartitionByRange(ARRIVAL).sortWithinPartitions(ARRIVAL).drop(ARRIVAL)
 
 
 def read_raw(
-    spark: SparkSession, root: str, name: str, arrival: bool = False
+    spark: SparkSession, root: str, name: str, arrival: bool = False, source_format: str = "parquet"
 ) -> DataFrame:
-    """Read raw table `name` from folder `root` as stored.
+    """Read raw table `name` from folder `root` as stored, from Parquet or headered CSV.
 
     With `arrival=True` the stored position is added as `_arrival`, which the
     keep-first deduplication orders by.
     """
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name, source_format)
+    if source_format == "csv":
+        return read_csv(spark, path, RAW_SCHEMAS[name], prepare=partial(with_arrival, indexed=False) if arrival else None)
+    df = spark.read.parquet(path)
     return with_arrival(df) if arrival else df

@@ -28,7 +28,7 @@ def test_rerun_after_stop_leaves_one_clean_run(spark):
     from millwright.plans.ingest import ingest_bronze
 
     ingest_bronze(spark, root, stopped)
-    stray = read_raw(spark, root, "sensor_readings").limit(7)
+    stray = spark.read.parquet(os.path.join(clean_out, "silver", "sensor")).limit(7)
     stray.write.mode("append").parquet(os.path.join(stopped, "silver", "sensor"))
     refresh.full_refresh(spark, root, stopped)
 
