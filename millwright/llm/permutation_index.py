@@ -45,7 +45,8 @@ def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
     drawn = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(pivots).collect()
     rows = [np.array(r[0], np.float64) for r in drawn]
     size = max(map(len, rows), key=[len(r) for r in rows].count, default=0)
-    return np.array([r for r in rows if len(r) == size]).reshape(-1, size)
+    kept = [r for r in rows if len(r) == size]
+    return np.array(kept).reshape(len(kept), size)
 
 
 def places(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
