@@ -17,6 +17,12 @@ def hashed(features: Iterable[str]) -> np.ndarray:
 RIDGE = 1e-4
 
 
+def _positions(known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where the features are in the sorted array `known`, or -1."""
+    at = np.minimum(np.searchsorted(known, features), len(known) - 1)
+    return np.where(known[at] == features, at, -1) if len(known) else np.full(len(features), -1)
+
+
 class Rows:
     """Binary feature rows; each row holds distinct column numbers."""
 
@@ -56,7 +62,8 @@ def fit(
     known = known[seen >= least_rows]
 
     def place(r: np.ndarray) -> np.ndarray:
-        return np.searchsorted(known, r[np.isin(r, known)])
+        at = _positions(known, r)
+        return at[at >= 0]
 
     x = Rows([place(r) for r in samples], len(known))
     left, right = Rows([place(a) for a, _ in twins], len(known)), Rows([place(b) for _, b in twins], len(known))
@@ -91,8 +98,10 @@ def fit(
         w, bias, pace = new, new_bias, new_pace
     used = np.flatnonzero(w)
     if sparsity:
+        strong = known[used]
+
         def kept(r: np.ndarray) -> np.ndarray:
-            return r[np.isin(r, known[used])]
+            return r[_positions(strong, r) >= 0]
 
         again = [(kept(a), kept(b)) for a, b in twins]
         return fit([kept(r) for r in samples], labels, again, twin_penalty, 0.0, least_rows, steps)
