@@ -247,7 +247,7 @@ FILTER_MISSING_SQL = "SELECT * FROM sensor_readings WHERE timestamp IS NULL"
 THRESHOLD_FILTER_SQL = f"SELECT *, 'potential_fault_detected' AS anomaly_flag FROM sensor_readings WHERE {BREACH_SQL}"
 
 ENRICH_DIMENSION_SQL = """
-SELECT p.machine_id, p.record_id, p.date, p.units_produced, p.defect_count, m.machine_type, m.plant_location
+SELECT p.record_id, p.machine_id, p.date, p.units_produced, p.defect_count, m.machine_type, m.plant_location
 FROM production_output p LEFT JOIN machines m ON p.machine_id = m.machine_id
 """
 

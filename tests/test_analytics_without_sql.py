@@ -255,7 +255,10 @@ def test_remaining_life_model_beats_constant_predictions(spark):
         .collect()
     ]
     assert out and all(r["day"] >= dt.date(2024, 10, 1) and r["predicted_days"] >= 1 for r in out)
+    days = sensor.timed(sensor.readings(spark, root)).selectExpr("machine_id", "date(ts) day").distinct()
+    assert len(out) == days.where("day >= DATE'2024-10-01'").count()
+    known = [r for r in out if r["days_to_event"] is not None]
     median = float(np.median(train))
-    mae_model = np.mean([abs(r["days_to_event"] - r["predicted_days"]) for r in out])
-    mae_median = np.mean([abs(r["days_to_event"] - median) for r in out])
+    mae_model = np.mean([abs(r["days_to_event"] - r["predicted_days"]) for r in known])
+    mae_median = np.mean([abs(r["days_to_event"] - median) for r in known])
     assert mae_model < mae_median
