@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from millwright.functions.duck import BREACH_SQL, first_per_key_sql, parse_sql
 from millwright.functions.limits import any_breach
 from millwright.functions.text import normalize_key
 from millwright.functions.timeparse import parse_mixed
-from millwright.operators.timeseries import DAY_SECONDS, asof_latest
+from millwright.operators.timeseries import DAY_SECONDS, asof_latest, mean_of, summable, totals_before
 from millwright.plans.common import raw
 from millwright.plans.sensor import readings, timed
 from millwright.plans.silver import dedup_maintenance
@@ -67,46 +69,54 @@ def run_maintenance_before_anomaly(spark: SparkSession, root: str) -> DataFrame:
     return maintenance_before_anomaly(readings(spark, root), events(spark, root))
 
 
-def sensor_shift(sensor: DataFrame, maintenance: DataFrame, seconds: int = DAY_SECONDS) -> DataFrame:
-    """Mean temperature in the `seconds` before and after each event.
+def totals_around(
+    rows: DataFrame, events: DataFrame, by: Sequence[str], values: Sequence[str], seconds: int
+) -> DataFrame:
+    """Sums of `values` over the machine's readings in the `seconds` before and after events.
 
-    Each event is matched to readings of the same machine on the days its two
-    windows touch, by an equality join on (machine, day); the exact window
-    bounds are then applied as a filter. Only readings near an event move.
+    `rows` has machine_id, at (microseconds) and `values`; `events` has machine_id,
+    event_time and the columns `by`, which the result is grouped by. A reading at the event's
+    own time counts for neither side, and one near two events counts for both. Returns `by`,
+    the number of events, and `<value>_before` and `<value>_after`.
     """
-    ev = timed_events(maintenance).select("log_id", "machine_id", "event_time", "issue_type")
-    t_us = F.unix_micros("event_time")
-    span = F.lit(seconds * 1_000_000)
-    day_us = F.lit(DAY_SECONDS * 1_000_000)
-    d0 = F.floor((t_us - span) / day_us).cast("bigint")
-    d1 = F.floor((t_us + span) / day_us).cast("bigint")
-    ev_days = ev.withColumn("_d", F.explode(F.sequence(d0, d1)))
-    rd = timed(sensor).select(
-        "machine_id", F.unix_micros("ts").alias("_r_us"), "temperature"
-    ).where(F.col("temperature").isNotNull())
-    rd = rd.withColumn("_d", F.floor(F.col("_r_us") / day_us).cast("bigint"))
-    j = ev_days.join(rd, ["machine_id", "_d"], "inner")
-    r, e = F.col("_r_us"), F.unix_micros("event_time")
-    before = (r >= e - span) & (r < e)
-    after = (r > e) & (r <= e + span)
-    j = j.where(before | after)
-    agg = j.groupBy("log_id").agg(
-        F.count_if(before).cast("bigint").alias("readings_before"),
-        F.avg(F.when(before, F.col("temperature"))).alias("avg_temp_before"),
-        F.count_if(after).cast("bigint").alias("readings_after"),
-        F.avg(F.when(after, F.col("temperature"))).alias("avg_temp_after"),
+    t, span = F.unix_micros("event_time"), seconds * 1_000_000
+
+    def end(at, before: int, after: int):
+        """A window's end, and whether its total is added to a side or taken off."""
+        return F.struct(at.alias("at"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+
+    ends = F.array(end(t - span, -1, 0), end(t, 1, 0), end(t + 1, 0, -1), end(t + span + 1, 0, 1))
+    marks = events.select("machine_id", F.struct(*by).alias("by"), F.explode(ends).alias("end")).select(
+        "machine_id", "by", "end.*"
+    )
+    sides = [
+        F.sum(F.when(F.col(side) > 0, F.col(v)).when(F.col(side) < 0, -F.col(v))).alias(f"{v}_{side}")
+        for side in ("before", "after")
+        for v in values
+    ]
+    totals = totals_before(rows, marks, "machine_id", "at", values)
+    return totals.groupBy("by").agg(F.count_if(F.col("before") > 0).alias("events"), *sides).select(
+        "by.*", "events", *[f"{v}_{side}" for side in ("before", "after") for v in values]
     )
-    out = ev.join(agg, "log_id", "left")
-    return out.select(
+
+
+def sensor_shift(sensor: DataFrame, maintenance: DataFrame, seconds: int = DAY_SECONDS) -> DataFrame:
+    """Mean temperature in the `seconds` before and after each event."""
+    ev = timed_events(maintenance)
+    values = summable("temperature")
+    rows = timed(sensor).select("machine_id", F.unix_micros("ts").alias("at"), *[c.alias(k) for k, c in values.items()])
+    around = totals_around(rows, ev, ["log_id", "machine_id", "event_time", "issue_type"], list(values), seconds)
+    before, after = (mean_of(*[F.col(f"{v}_{side}") for v in values]) for side in ("before", "after"))
+    return around.select(
         "log_id",
         "machine_id",
         F.col("event_time").alias("maintenance_time"),
         "issue_type",
-        F.coalesce("readings_before", F.lit(0)).cast("bigint").alias("readings_before"),
-        "avg_temp_before",
-        F.coalesce("readings_after", F.lit(0)).cast("bigint").alias("readings_after"),
-        "avg_temp_after",
-        (F.col("avg_temp_after") - F.col("avg_temp_before")).alias("temp_change"),
+        F.col("n_before").alias("readings_before"),
+        before.alias("avg_temp_before"),
+        F.col("n_after").alias("readings_after"),
+        after.alias("avg_temp_after"),
+        (after - before).alias("temp_change"),
     )
 
 
@@ -246,50 +256,26 @@ def maintenance_effectiveness(sensor: DataFrame, maintenance: DataFrame, days: i
     """Per issue category: anomaly rate of the machines' readings in the `days`
     days before events against the `days` days after them.
 
-    Readings are matched to events of the same machine on the days the two
-    windows touch, by an equality join on (machine, day) and then the exact
-    bounds; a reading near two events counts for both.
+    A reading near two events counts for both.
     """
-    seconds = days * DAY_SECONDS
-    ev = timed_events(maintenance).select(
-        "log_id", "machine_id", "event_time", normalize_key("issue_type").alias("issue_key")
-    )
-    t_us = F.unix_micros("event_time")
-    span = F.lit(seconds * 1_000_000)
-    day_us = F.lit(DAY_SECONDS * 1_000_000)
-    ev_days = ev.withColumn(
-        "_d", F.explode(F.sequence(F.floor((t_us - span) / day_us).cast("bigint"),
-                                   F.floor((t_us + span) / day_us).cast("bigint")))
-    )
-    rd = timed(sensor).select("machine_id", F.unix_micros("ts").alias("_r_us"), any_breach().alias("_flag"))
-    rd = rd.withColumn("_d", F.floor(F.col("_r_us") / day_us).cast("bigint"))
-    j = ev_days.join(rd, ["machine_id", "_d"], "inner")
-    r, e = F.col("_r_us"), F.unix_micros("event_time")
-    before = (r >= e - span) & (r < e)
-    after = (r > e) & (r <= e + span)
-    flag = F.coalesce(F.col("_flag"), F.lit(False))
-    agg = j.groupBy("issue_key").agg(
-        F.count_if(before).alias("readings_before"),
-        F.count_if(before & flag).alias("anomalies_before"),
-        F.count_if(after).alias("readings_after"),
-        F.count_if(after & flag).alias("anomalies_after"),
+    ev = timed_events(maintenance).withColumn("issue_key", normalize_key("issue_type"))
+    flag = F.when(any_breach(), 1).otherwise(0).cast("bigint")
+    rows = timed(sensor).select(
+        "machine_id", F.unix_micros("ts").alias("at"), F.lit(1).cast("bigint").alias("readings"), flag.alias("anomalies")
     )
-    events_per_key = ev.groupBy("issue_key").agg(F.count(F.lit(1)).alias("events"))
-    agg = agg.withColumnRenamed("issue_key", "_k")
-    # Null categories form their own group, so the keys match null-safely.
-    out = events_per_key.join(agg, events_per_key["issue_key"].eqNullSafe(agg["_k"]), "left").drop("_k").fillna(
-        0, subset=["readings_before", "anomalies_before", "readings_after", "anomalies_after"]
+    around = totals_around(rows, ev, ["issue_key"], ["readings", "anomalies"], days * DAY_SECONDS)
+    before, after = (
+        F.try_divide(F.col(f"anomalies_{side}").cast("double"), F.col(f"readings_{side}").cast("double"))
+        for side in ("before", "after")
     )
-    rate_b = F.try_divide(F.col("anomalies_before").cast("double"), F.col("readings_before").cast("double"))
-    rate_a = F.try_divide(F.col("anomalies_after").cast("double"), F.col("readings_after").cast("double"))
-    return out.select(
+    return around.select(
         "issue_key",
         "events",
-        F.col("readings_before").cast("bigint").alias("readings_before"),
-        rate_b.alias("anomaly_rate_before"),
-        F.col("readings_after").cast("bigint").alias("readings_after"),
-        rate_a.alias("anomaly_rate_after"),
-        (rate_a - rate_b).alias("rate_change"),
+        "readings_before",
+        before.alias("anomaly_rate_before"),
+        "readings_after",
+        after.alias("anomaly_rate_after"),
+        (after - before).alias("rate_change"),
     )
 
 

@@ -190,38 +190,55 @@ def run_downtime_model(spark: SparkSession, root: str, out_root: str | None = No
 # --- unsupervised anomaly score ---------------------------------------------
 
 
+# Share of the measured correlations that the model keeps. Below one, measures that always
+# move together don't turn rounding errors into large distances.
+CORRELATION_SHARE = 0.99
+
+
 def anomaly_scores(sensor: DataFrame, machines: DataFrame, model_path: str) -> DataFrame:
     """Score each reading by its distance from its machine type's usual readings.
 
-    Per machine type, the mean and standard deviation of each measure
-    (ignoring null, NaN and the -999 sentinel) form a diagonal Gaussian; the
-    score is the mean squared z-score over the reading's valid measures,
-    mapped to [0, 1) by 1 - exp(-score / 2). Invalid values (NaN, -999) are
-    themselves faults and score 1. The per-type statistics are the model,
-    stored as a table.
+    Per machine type, the means, deviations and correlations of the measures (ignoring
+    null, NaN and the -999 sentinel) form a joint Gaussian. The score is the squared
+    Mahalanobis distance per valid measure, mapped to [0, 1) by 1 - exp(-distance / 2), so an
+    unusual combination of normal values scores high too. A missing measure counts as usual,
+    and a reading without any measure scores 0. Invalid values (NaN, -999) are themselves
+    faults and score 1. The per-type statistics are the model, stored as a table.
     """
     types = first_machine_type(machines)
     r = sensor.join(types, "machine_id", "left").withColumn(
         "machine_type", F.coalesce(F.col("machine_type"), F.lit("(unknown)"))
     )
+    dims = range(len(MEASURES))
+    clean = [_clean_measure(m) for m in MEASURES]
     aggs = []
-    for m in MEASURES:
-        aggs += [F.avg(_clean_measure(m)).alias(f"mu_{m}"), F.stddev_samp(_clean_measure(m)).alias(f"sd_{m}")]
+    for i in dims:
+        aggs += [F.avg(clean[i]).alias(f"mu{i}"), F.stddev_samp(clean[i]).alias(f"sd{i}")]
+        aggs += [F.covar_samp(clean[i], clean[j]).alias(f"cov{i}{j}") for j in range(i)]
     stats = r.groupBy("machine_type").agg(*aggs)
+    # Cholesky factor of the correlations, row by row.
+    for i in dims:
+        for j in range(i + 1):
+            corr = F.try_divide(F.col(f"cov{i}{j}"), F.col(f"sd{i}") * F.col(f"sd{j}")) if i > j else F.lit(1.0)
+            rest = F.coalesce(corr, F.lit(0.0)) * (CORRELATION_SHARE if i > j else 1.0)
+            for t in range(j):
+                rest = rest - F.col(f"l{i}{t}") * F.col(f"l{j}{t}")
+            cell = rest / F.col(f"l{j}{j}") if i > j else F.sqrt(F.greatest(rest, F.lit(1 - CORRELATION_SHARE)))
+            stats = stats.withColumn(f"l{i}{j}", cell)
     stats.write.mode("overwrite").parquet(model_path)
-    stats = r.sparkSession.read.parquet(model_path)
-    j = r.join(stats, "machine_type", "left")
-    z2, n, bad = F.lit(0.0), F.lit(0), F.lit(False)
-    for m in MEASURES:
-        v = F.col(m).cast("double")
-        valid = _clean_measure(m)
-        z = (valid - F.col(f"mu_{m}")) / F.col(f"sd_{m}")
-        ok = valid.isNotNull() & (F.col(f"sd_{m}") > 0)
-        z2 = z2 + F.when(ok, z * z).otherwise(0.0)
-        n = n + F.when(ok, 1).otherwise(0)
-        bad = bad | (v.isNotNull() & (F.isnan(v) | (v == F.lit(SENTINEL))))
-    score = F.when(bad, F.lit(1.0)).when(n > 0, F.lit(1.0) - F.exp(-(z2 / n) / F.lit(2.0)))
-    return j.select("reading_id", "machine_id", "machine_type", score.alias("anomaly_score"))
+    scored = r.join(r.sparkSession.read.parquet(model_path), "machine_type", "left")
+    n, bad, distance = F.lit(0), F.lit(False), F.lit(0.0)
+    for i, m in enumerate(MEASURES):
+        z = F.when(F.col(f"sd{i}") > 0, (clean[i] - F.col(f"mu{i}")) / F.col(f"sd{i}"))
+        rest = F.coalesce(z, F.lit(0.0))
+        for t in range(i):
+            rest = rest - F.col(f"l{i}{t}") * F.col(f"y{t}")
+        scored = scored.withColumn(f"y{i}", rest / F.col(f"l{i}{i}"))
+        distance = distance + F.col(f"y{i}") * F.col(f"y{i}")
+        n = n + F.when(z.isNotNull(), 1).otherwise(0)
+        bad = bad | (F.col(m).isNotNull() & clean[i].isNull())
+    score = F.when(bad, 1.0).when(n > 0, 1.0 - F.exp(-distance / n / 2.0)).otherwise(0.0)
+    return scored.select("reading_id", "machine_id", "machine_type", score.alias("anomaly_score"))
 
 
 def run_anomaly_score_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from millwright.functions.limits import ANOMALY_LABEL, any_breach
 from millwright.functions.timeparse import parse_mixed
 from millwright.operators.joins import enrich
 from millwright.operators.merge import BATCH, merge_new_keys
-from millwright.operators.timeseries import merge_intervals
+from millwright.operators.timeseries import merge_intervals, sessionize
 from millwright.sources.tables import ARRIVAL, RAW_SCHEMAS, with_arrival
 
 SENSOR_SCHEMA = RAW_SCHEMAS["sensor_readings"]
@@ -252,12 +252,9 @@ def start_episode_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = _accept(batch, batch_id, state_dir).withColumn("ts", parse_mixed("timestamp"))
-        pts = new.where(F.col("ts").isNotNull() & any_breach()).select(
-            "machine_id",
-            F.col("ts").alias("episode_start"),
-            F.col("ts").alias("episode_end"),
-            F.lit(1).cast("bigint").alias("flagged_readings"),
-        )
+        # Readings become episodes of this batch first, so a backlog doesn't pass through the
+        # per-machine merge reading by reading.
+        pts = sessionize(new.where(F.col("ts").isNotNull() & any_breach()), ["machine_id"], "ts", gap_seconds)
         items = pts
         stored = _read(spark, episodes_dir)
         if stored is not None:
