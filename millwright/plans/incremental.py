@@ -62,9 +62,9 @@ def write_partitioned_sensor(sensor: DataFrame, path: str) -> DataFrame:
     metadata, so it is cheap even for a large table.
     """
     df = sensor.withColumn("day", F.to_date("timestamp"))
-    # Cluster rows by day first, so each day folder is written by one task as
-    # one file rather than by every task as many small files.
-    write_table(df.repartition("day"), path, partition_by=["day"], check_schema=False)
+    # Cluster rows by day first, so that not every task writes a small file into every day
+    # folder. Spark splits days that are too large for one task.
+    write_table(df.hint("rebalance", "day"), path, partition_by=["day"], check_schema=False)
     stored = df.sparkSession.read.parquet(path)
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("row_count"))
 
