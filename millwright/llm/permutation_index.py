@@ -27,8 +27,8 @@ from millwright.llm.text import stored
 from millwright.sources.tables import read_raw
 
 PIVOTS = 256
-POSTED = 128  # nearest pivots that a vector is posted with
-CANDIDATE_SHARE = 0.15  # of a block's vectors, reranked for each query
+POSTED = 32  # nearest pivots that a vector is posted with
+CANDIDATE_SHARE = 0.25  # of a block's vectors, reranked for each query
 BLOCK_ROWS = 8192
 BATCH_QUERIES = 4096
 
@@ -49,15 +49,17 @@ def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
     return np.array(kept).reshape(len(kept), size)
 
 
-def places(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest pivots in order, and the place of every pivot in that order.
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of each vector's nearest pivots, in order."""
+    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :POSTED]
 
-    Pivots that aren't among the nearest share the place after the last.
-    """
-    near = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :POSTED]
-    place = np.full((len(vectors), len(pivots)), near.shape[1], np.int16)
-    np.put_along_axis(place, near, np.arange(near.shape[1], dtype=np.int16)[None], axis=1)
-    return near, place
+
+def pivot_files(near: np.ndarray, pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each pivot, the vectors that are posted there and the pivot's place in their order."""
+    order = np.argsort(near.ravel(), kind="stable")
+    ends = np.cumsum(np.bincount(near.ravel(), minlength=pivots))[:-1]
+    member, place = np.divmod(order, max(1, near.shape[1]))
+    return list(zip(np.split(member, ends), np.split(place, ends)))
 
 
 def search_block(
@@ -69,22 +71,18 @@ def search_block(
     distinct, own = np.unique(vectors, axis=0, return_inverse=True)
     by_vector = np.argsort(own.ravel(), kind="stable")
     ends = np.append(0, np.cumsum(np.bincount(own.ravel())))
-    near, _ = places(distinct, pivots)
-    posted = near.shape[1]
-    # A pivot's file: the vectors posted there and, less the place of those that aren't, their places.
-    files = []
-    for p in range(len(pivots)):
-        member, place = np.nonzero(near == p)
-        files.append((member, place))
+    near = nearest_pivots(distinct, pivots)
+    posted, files = near.shape[1], pivot_files(near, len(pivots))
     wanted = max(10 * k, int(np.ceil(CANDIDATE_SHARE * len(distinct))))
-    query_near, _ = places(queries, pivots)
+    query_near = nearest_pivots(queries, pivots)
     for q, (query_id, query) in enumerate(zip(query_ids, queries)):
         apart = np.zeros(len(distinct), np.int32)
         for at, p in enumerate(query_near[q]):
             member, place = files[p]
-            # Against a vector that isn't posted here, the difference would be posted - at, and
-            # the vector's own place would count posted - place from another pivot.
-            apart[member] += np.abs(place - at) - (posted - at) - (posted - place)
+            # Pivots that aren't posted count as if at place `posted`. A pivot that both orders
+            # have thus lowers the footrule of two orders without common pivots by
+            # (posted - at) + (posted - place) - |place - at|; this is half of that.
+            apart[member] += np.maximum(place, at) - posted
         some = np.argpartition(apart, wanted)[:wanted] if wanted < len(distinct) else np.arange(len(distinct))
         score = distinct[some] @ query
         best = some[np.argsort(-score, kind="stable")[: k + 1]]
@@ -117,12 +115,14 @@ def nearest(table: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     right = spread(asked, "batch", batches, "block", blocks).groupBy("block", "batch")
 
     def search(own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})]
+        asked, ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(own) and len(queries):
             a, b = (np.stack(x["embedding"].to_numpy()).astype(np.float64) for x in (own, queries))
-            found = search_block(own["vec_id"].to_numpy(), a, queries["vec_id"].to_numpy(), b, pivots, k)
-            out += [pd.DataFrame({"query_id": q, "vec_id": i, "score": s}) for q, i, s in found]
-        return pd.concat(out, ignore_index=True)
+            for query, found, score in search_block(own["vec_id"].to_numpy(), a, queries["vec_id"].to_numpy(), b, pivots, k):
+                asked.append(np.full(len(found), query))
+                ids.append(found)
+                scores.append(score)
+        return pd.DataFrame({"query_id": np.concatenate(asked), "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
