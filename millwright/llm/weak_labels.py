@@ -11,7 +11,7 @@ Repeated rows each get a row.
 
 from __future__ import annotations
 
-import re
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,7 +26,11 @@ from millwright.sources.tables import read_raw
 
 # Frequent short words of English, German, French and Spanish, as running text has them.
 COMMON_WORDS = "the and of to in is der die und das ein zu le la les et des un una de el que los en".split()
-LETTERS, DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
+# Byte table that writes capitals as A, other letters as a and digits as 0; all bytes of
+# characters beyond ASCII count as letters.
+KINDS = bytes(b if b < 128 and not chr(b).isalnum() else ord("0" if chr(b).isdigit() and b < 128 else "A" if 65 <= b <= 90 else "a") for b in range(256))
+# Replacements that shorten any run of one kind, up to some forty characters, to one.
+RUNS = [(kind * n, kind) for kind in (b"A", b"a", b"0") for n in (8, 4, 2, 2, 2)]
 
 
 def _vote(good: Column, bad: Column) -> Column:
@@ -37,7 +41,7 @@ def _vote(good: Column, bad: Column) -> Column:
 def votes(docs: DataFrame, carry: list[Column]) -> DataFrame:
     """`carry` plus `votes`, a text with one digit per rule."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    df = docs.select(*carry, text.alias("_t"), words(text).alias("_w")).withColumns(
+    df = docs.select(*carry, text.alias("_t"), words(F.lower(text)).alias("_w")).withColumns(
         {
             "_n": F.size("_w"),
             "_distinct": F.size(F.array_distinct("_w")),
@@ -46,7 +50,7 @@ def votes(docs: DataFrame, carry: list[Column]) -> DataFrame:
             "_upper": F.length("_t") - F.length(F.regexp_replace("_t", r"\p{Lu}+", "")),
             "_letters": F.length("_t") - F.length(F.regexp_replace("_t", r"\p{L}+", "")),
             "_stops": F.size(F.split("_t", r"[.?!](?=\s|$)")) - 1,
-            "_common": F.size(F.array_intersect(F.split(F.lower(F.substring("_t", 1, 2000)), r"\P{L}+"), F.array(*map(F.lit, COMMON_WORDS)))),
+            "_common": F.size(F.array_intersect("_w", F.array(*map(F.lit, COMMON_WORDS)))),
         }
     )
     n, chars = F.greatest("_n", F.lit(1)), F.greatest("_chars", F.lit(1))
@@ -89,14 +93,16 @@ def estimate(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
 
 def word_shapes(text: str | None) -> set[str]:
     """Which shapes a text's words have, and roughly how large a share of them each has."""
-    counts: Counter[str] = Counter()
     ws = (text or "").split()
-    for word, n in Counter(ws).items():
-        letters = LETTERS.sub(lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", word)
-        counts[DIGITS.sub("0", letters)[:12]] += n
-        if n > 2:
-            counts["again"] += n
-    return {f"{shape} {int(np.log2(n / len(ws)))}" for shape, n in counts.items()}
+    kinds = (text or "").encode("utf-8", "replace").translate(KINDS)
+    for run, one in RUNS:
+        kinds = kinds.replace(run, one)
+    counts: Counter[str] = Counter()
+    for shape, n in Counter(kinds.replace(b"Aa", b"a").decode("ascii").split()).items():
+        counts[shape[:12]] += n
+    if again := sum(n for n in Counter(ws).values() if n > 2):
+        counts["again"] += again
+    return {f"{shape} {int(math.log2(n / len(ws)))}" for shape, n in counts.items()}
 
 
 def quality_scores(docs: DataFrame, most_documents: int = 10_000) -> DataFrame:
