@@ -147,7 +147,7 @@ def _link_files(most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []  # rows of the file that is still being read
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in ("file", "bits", "print")], axis=1)
+            rows = np.stack([batch.column(c).to_numpy() for c in ("mask", "bits", "print")], axis=1)
             if held and (rows[-1, :2] == held[-1][-1, :2]).all():
                 held.append(rows)
                 continue
@@ -173,20 +173,48 @@ def _gray_rank(code: Column) -> Column:
     return code
 
 
-def near_links(prints: DataFrame, most: int) -> DataFrame:
+def _split(bits: int, parts: int) -> list[int]:
+    """The set bits of `bits` in `parts` runs of about equal length."""
+    places = [b for b in range(BITS) if bits >> b & 1]
+    edges = [round(k * len(places) / parts) for k in range(parts + 1)]
+    return [sum(1 << b for b in places[i:j]) for i, j in zip(edges, edges[1:])]
+
+
+def _filed(rows: DataFrame, masks: Column) -> DataFrame:
+    """Each `print` of `rows` once for every mask, with the bits that it has there."""
+    filed = rows.select("print", F.explode(masks).alias("mask"))
+    return filed.select("mask", F.col("print").bitwiseAND(F.col("mask")).alias("bits"), "print")
+
+
+def near_links(prints: DataFrame, most: int, file_size: int = 1 << 20) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most `most` bits apart.
 
     `prints` has a long column `print` without repeats. The result has at most one link for
-    each fingerprint and file, not one for each near pair.
+    each fingerprint and file, not one for each near pair. Files of more than `file_size`
+    fingerprints are filed again: of `most` + 1 blocks of the bits that are still free there,
+    near fingerprints agree in one. No task thus holds more than a file of that size.
     """
-    edges = [round(k * BITS / (most + 2)) for k in range(most + 3)]
-    blocks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [int(np.uint64(a | b).astype(np.int64)) for a, b in combinations(blocks, 2)]
-    filed = prints.select("print", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("file", "mask"))
-    rows = filed.select(
-        F.col("file").cast("long").alias("file"), F.col("print").bitwiseAND(F.col("mask")).alias("bits"), "print"
-    )
-    ordered = rows.repartition("file", "bits").sortWithinPartitions("file", "bits", _gray_rank(F.col("print")))
+
+    def signed(mask: int) -> Column:
+        return F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask)
+
+    file_size = max(file_size, 1 << most)
+    pairs = combinations(_split((1 << BITS) - 1, most + 2), 2)
+    rows, ready = _filed(prints, F.array(*[signed(a | b) for a, b in pairs])), []
+    while True:
+        large = stored(rows.groupBy("mask", "bits").count().where(F.col("count") > file_size).drop("count"), "large-files")
+        masks = [r["mask"] % (1 << BITS) for r in large.select("mask").distinct().collect()]
+        if not masks:
+            break
+        ready.append(rows.join(large, ["mask", "bits"], "left_anti"))
+        finer = F.create_map(
+            *[x for m in masks for x in (signed(m), F.array(*[signed(m | b) for b in _split(~m % (1 << BITS), most + 1)]))]
+        )
+        again = rows.join(large, ["mask", "bits"], "left_semi")
+        rows = stored(_filed(again, finer[F.col("mask")]).distinct(), "finer-files")
+    for part in ready:
+        rows = rows.unionByName(part)
+    ordered = rows.repartition("mask", "bits").sortWithinPartitions("mask", "bits", _gray_rank(F.col("print")))
     return ordered.mapInArrow(_link_files(most), "a long, b long")
 
 

@@ -113,6 +113,20 @@ def test_gray_index_finds_every_group():
     assert (simhash.linked(prints, 3) == group).all()
 
 
+def test_large_files_of_fingerprints_lose_no_link(spark):
+    draw = np.random.default_rng(5)
+    centres = [int(c) for c in draw.integers(0, 2**63, 3)]
+    prints = {c ^ sum(1 << int(b) for b in set(draw.integers(0, 64, n).tolist())) for c in centres for n in range(6) for _ in range(25)}
+    own = spark.createDataFrame([(p - 2**64 if p >> 63 else p,) for p in sorted(prints)], "print long")
+    got = {r["node"] % 2**64: r["root"] for r in connected_components(simhash.near_links(own, 3, file_size=8)).collect()}
+    rows = np.array(sorted(prints), np.uint64)
+    near, group = np.bitwise_count(rows[:, None] ^ rows[None]) <= 3, np.arange(len(rows))
+    for _ in rows:
+        group = np.array([group[row].min() for row in near])
+    expected = {frozenset(rows[group == g].tolist()) for g in set(group) if (group == g).sum() > 1}
+    assert {frozenset(p for p in got if got[p] == root) for root in set(got.values())} == expected
+
+
 def test_connected_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 5)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
