@@ -24,7 +24,14 @@ from millwright.functions.duck import parse_sql
 from millwright.functions.limits import ANOMALY_LABEL, any_breach
 from millwright.functions.timeparse import parse_mixed
 from millwright.operators.joins import enrich
-from millwright.operators.merge import BATCH, merge_new_keys
+from millwright.operators.merge import (
+    BATCH,
+    current_versions,
+    is_snapshot,
+    merge_new_keys,
+    versions_before,
+    write_version,
+)
 from millwright.operators.timeseries import merge_intervals, sessionize
 from millwright.sources.tables import ARRIVAL, RAW_SCHEMAS, with_arrival
 
@@ -112,10 +119,7 @@ def start_anomaly_stream(
             "reading_id", "machine_id", parse_mixed("timestamp").alias("timestamp"),
             "temperature", "vibration", "pressure", F.lit(ANOMALY_LABEL).alias("anomaly_flag"),
         )
-        out = enrich(flagged, machines, "machine_id", ["machine_type"]).withColumn(
-            BATCH, F.lit(batch_id).cast("bigint")
-        )
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(target)
+        write_version(enrich(flagged, machines, "machine_id", ["machine_type"]), target, batch_id)
 
     return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
                   checkpoint, available_now)
@@ -139,7 +143,10 @@ def start_hourly_stream(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-(machine, hour) partial sums of first-arrival readings."""
+    """Keep per-(machine, hour) partial sums of first-arrival readings.
+
+    Each micro-batch adds its own sums as a version; snapshots fold the earlier ones in.
+    """
     target = os.path.join(state_dir, "hourly_partials")
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -154,21 +161,24 @@ def start_hourly_stream(
                 F.count_if(F.isnan(v)).alias(f"nan_{m}"),
             ]
         part = new.groupBy("machine_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(*aggs)
-        part = part.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(target)
+        before = versions_before(spark, target, batch_id) if is_snapshot(batch_id) else None
+        if before is not None:
+            part = _add_partials(part.unionByName(before.drop(BATCH)))
+        write_version(part, target, batch_id)
 
     return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
                   checkpoint, available_now)
 
 
+def _add_partials(partials: DataFrame) -> DataFrame:
+    """One row of sums per machine and hour."""
+    sums = ["readings", *[f"{kind}_{m}" for m in _HOURLY_MEASURES for kind in ("n", "s", "nan")]]
+    return partials.groupBy("machine_id", "hour_start").agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def hourly(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current hourly averages: the per-batch partials combined."""
-    p = spark.read.parquet(os.path.join(state_dir, "hourly_partials"))
-    aggs = [F.sum("readings").cast("bigint").alias("readings")]
-    for m in _HOURLY_MEASURES:
-        aggs += [F.sum(f"n_{m}").alias(f"n_{m}"), F.sum(f"s_{m}").alias(f"s_{m}"),
-                 F.sum(f"nan_{m}").alias(f"nan_{m}")]
-    g = p.groupBy("machine_id", "hour_start").agg(*aggs)
+    g = _add_partials(current_versions(spark, os.path.join(state_dir, "hourly_partials")))
     cols = [F.col("machine_id"), F.col("hour_start"), F.col("readings")]
     for m in _HOURLY_MEASURES:
         mean = F.when(F.col(f"nan_{m}") > 0, F.lit(float("nan"))).when(
@@ -207,22 +217,19 @@ def start_latest_state_stream(
             ).alias("_ord"),
             F.struct("reading_id", "ts", "temperature", "vibration", "pressure").alias("_val"),
         )
-        stored = _read(spark, target)
-        if stored is not None:
-            prev = stored.where(F.col(BATCH) < batch_id)
-            last = prev.agg(F.max(BATCH)).first()[0]
-            if last is not None:
-                cand = cand.unionByName(prev.where(F.col(BATCH) == last).select("machine_id", "_ord", "_val"))
+        before = versions_before(spark, target, batch_id)
+        if before is not None:
+            last = before.where(F.col(BATCH) == batch_id - 1)
+            cand = cand.unionByName(last.select("machine_id", "_ord", "_val"))
         best = cand.groupBy("machine_id").agg(F.min_by("_val", "_ord").alias("_val"), F.min("_ord").alias("_ord"))
-        best = best.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(target)
+        write_version(best, target, batch_id)
 
     return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
                   checkpoint, available_now)
 
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    s = spark.read.parquet(os.path.join(state_dir, "latest_state"))
+    s = current_versions(spark, os.path.join(state_dir, "latest_state"))
     last = s.agg(F.max(BATCH).alias("_m"))
     cur = s.join(last, s[BATCH] == last["_m"])
     return cur.select(
@@ -247,6 +254,7 @@ def start_episode_stream(
     machines' episodes as version `_batch=N`. The work per batch grows with
     the touched machines' episodes, not with all their readings, and a late
     reading joins (or bridges) the right episodes whatever its arrival order.
+    Snapshots hold the episodes of all machines.
     """
     episodes_dir = os.path.join(state_dir, "episodes")
 
@@ -256,17 +264,16 @@ def start_episode_stream(
         # per-machine merge reading by reading.
         pts = sessionize(new.where(F.col("ts").isNotNull() & any_breach()), ["machine_id"], "ts", gap_seconds)
         items = pts
-        stored = _read(spark, episodes_dir)
-        if stored is not None:
-            before = _current_episodes(stored.where(F.col(BATCH) < batch_id))
-            touched = pts.select("machine_id").distinct()
-            items = items.unionByName(before.join(touched, "machine_id", "left_semi"))
+        versions = versions_before(spark, episodes_dir, batch_id)
+        if versions is not None:
+            before = _current_episodes(versions)
+            if not is_snapshot(batch_id):
+                before = before.join(pts.select("machine_id").distinct(), "machine_id", "left_semi")
+            items = items.unionByName(before)
         merged = merge_intervals(
             items, ["machine_id"], "episode_start", "episode_end", "flagged_readings", gap_seconds
         )
-        merged.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH).parquet(episodes_dir)
+        write_version(merged, episodes_dir, batch_id)
 
     return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
                   checkpoint, available_now)
@@ -283,7 +290,7 @@ def _current_episodes(versions: DataFrame) -> DataFrame:
 
 def episodes(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current episodes of every machine."""
-    return _current_episodes(spark.read.parquet(os.path.join(state_dir, "episodes")))
+    return _current_episodes(current_versions(spark, os.path.join(state_dir, "episodes")))
 
 
 # Independent DuckDB statement of the final latest-state table over the raw
