@@ -1,11 +1,11 @@
 """Mixing document sources to target weights.
 
-Sources get a target number of words by weight. The target is handed out in equal blocks of
-words by Sainte-Laguë's rule: each block goes to the claimant with the highest quotient of
-its target and twice its blocks so far plus one. Blocks are apportioned to the sources, and
-those of a source to its shards. In a shard, documents stand in a seeded order on a ring;
-the shard takes its blocks from a seeded block of the ring onwards, so a quota beyond one
-round repeats all documents equally.
+Sources get a target number of words by weight. Words are handed out by Sainte-Laguë's rule:
+each goes to the claimant with the highest quotient of its target and twice its words so far
+plus one. They are apportioned to the sources, and those of a source to its shards, so every
+shard gives its share however large the source is. In a shard, documents stand in a seeded
+order on a ring; the shard takes its words from a seeded place of the ring onwards, so a
+quota beyond one round repeats all documents equally.
 
 Defined results: null texts and texts without words have size 0, and nothing is taken from
 them. Documents without source form a source of their own. Repeated rows count each time.
@@ -86,8 +86,7 @@ def mix(
 
     `docs` needs doc_id, source and text; `weights` go to the sources by code point, null
     last, again and again. Returns doc_id, text_key (a hash that tells rows with one doc_id
-    apart), size, source_size, target (the source's) and taken. Blocks are as large as they
-    can be while no source's target is missed by more than about one hundredth.
+    apart), size, source_size, target (the source's) and taken.
     """
     spark = docs.sparkSession
     sized = stored(
@@ -101,25 +100,24 @@ def mix(
     rows.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8")))
     sizes = [r["size"] for r in rows]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(rows))], sum(sizes), most)
-    block = max(1, int(min([t for t in targets if t > 0], default=1) / 100))
-    quotas = sainte_lague(np.array(targets), round(sum(targets) / block), np.array([most * s // block for s in sizes]))
+    quotas = sainte_lague(np.array(targets), round(sum(targets)), np.array([most * s // 1 for s in sizes]))
     plan = spark.createDataFrame(
         [
             (r["source"], s, t, int(q), max(1, math.ceil(r["docs"] / shard_documents)))
             for r, s, t, q in zip(rows, sizes, targets, quotas)
         ],
-        "plan_source string, source_size long, target double, blocks long, shards long",
+        "plan_source string, source_size long, target double, words long, shards long",
     )
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).withColumn(
         "place", F.xxhash64(F.lit(seed), "doc_id", "text_key")
     )
     placed = placed.withColumn("shard", F.pmod("place", "shards")).drop("source")
-    cells = placed.groupBy("plan_source", "shard", "blocks").agg(F.sum("size").alias("ring"))
+    cells = placed.groupBy("plan_source", "shard", "words").agg(F.sum("size").alias("ring"))
 
     def apportion(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("shard")
         ring = own["ring"].to_numpy()
-        own["quota"] = block * sainte_lague(ring, int(own["blocks"].iloc[0]), np.floor(most * ring / block))
+        own["quota"] = sainte_lague(ring, int(own["words"].iloc[0]), np.floor(most * ring))
         return own[["plan_source", "shard", "ring", "quota"]]
 
     shares = cells.groupBy("plan_source").applyInPandas(apportion, "plan_source string, shard long, ring long, quota long")
@@ -127,7 +125,7 @@ def mix(
     order = Window.partitionBy("plan_source", "shard").orderBy("place", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     on_ring = placed.withColumn("start", F.coalesce(F.sum("size").over(order), F.lit(0)))
     same = F.col("plan_source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("h"))
-    first = F.pmod(F.xxhash64(F.lit(seed), "shard", "plan_source"), F.greatest(F.expr(f"ring div {block}"), F.lit(1))) * block
+    first = F.pmod(F.xxhash64(F.lit(seed), "shard", "plan_source"), F.greatest("ring", F.lit(1)))
     # Whole rounds take everything; the rest runs from `first` on and may pass the ring's end.
     return (
         on_ring.join(shares, same)
@@ -144,7 +142,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: `docs` with each row repeated, shortened or left out.
 
     A document appears once for every full time its words are taken. What is left of a
-    document at the edge of a shard's blocks follows as a text of its own, cut between
+    document at the edge of a shard's quota follows as a text of its own, cut between
     words. Columns are unchanged, and n_chars, if there is one, fits the new text.
     """
     taken = stored(mix(docs, **options), "mix").where("taken > 0")

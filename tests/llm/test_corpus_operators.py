@@ -182,6 +182,17 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix(_empty(spark)).count() == 0 and mixing.mixed_documents(_empty(spark)).count() == 0
 
 
+def test_mix_takes_words_from_every_shard_of_a_large_source(spark):
+    sources = [("long", "w " * 400)] * 300 + [("short", "a b c d e")] * 3000
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(sources)], "doc_id long, text string, source string")
+    rows = mixing.mix(docs, shard_documents=5).collect()
+    for size, target in {(r["source_size"], r["target"]) for r in rows}:
+        own = [r for r in rows if r["source_size"] == size]
+        assert abs(sum(r["taken"] for r in own) - target) <= 1
+        rounds = target // size
+        assert all(rounds * r["size"] <= r["taken"] <= (rounds + 1) * r["size"] for r in own)
+
+
 def test_excess_is_shared_again():
     assert mixing.share_out([10, 100, 1000], [5.0, 2.0, 1.0], 1110.0, 3.0) == [30.0, 300.0, 780.0]
 
