@@ -31,9 +31,11 @@ CORE_SHARE = 0.75
 # The core's covariance understates that of normal data; for five statistics and a core of
 # three quarters the factor is 0.75 / P(chi2_7 <= q), with q the 0.75 quantile of chi2_5.
 CORE_FACTOR = 1.41
-# Squared spread that is taken as normal for each statistic before any document is seen, and
-# the number of documents which that assumption weighs as much as.
-PRIOR_VARIANCE = (1.0, 0.09, 0.0025, 0.0025, 0.0025)
+# Squared spread that is normal for each statistic in any group, and the number of documents
+# which that assumption weighs as much as. No group's spread is taken to be less: most texts
+# have no symbols or repeats at all, and the few of an ordinary text mustn't count as far away.
+# At the usual limit of distance, rates of up to a fifth of the words pass.
+LEAST_VARIANCE = (1.0, 0.09, 0.0006, 0.0006, 0.0006)
 PRIOR_DOCUMENTS = 30.0
 # Text length, in words, at which a rate counts half.
 RATE_WORDS = 50.0
@@ -122,8 +124,9 @@ def with_statistics(counted: DataFrame) -> DataFrame:
 def _with_shape(moments: DataFrame, centre: list[float]) -> DataFrame:
     """Turn summed moments (n, s*, q*) per group into a centre and a Cholesky factor.
 
-    Every group's moments are mixed with the prior in proportion to its size, so groups of
-    one document and of a billion follow the same formula. Later expressions of the
+    Every group's moments are mixed with the prior in proportion to its size, and no variance
+    is below the least one, so groups of one document and of a billion follow the same formula
+    and give an ordinary text the same verdict. Later expressions of the
     selection use the names that earlier ones define.
     """
     total = f"(n + {PRIOR_DOCUMENTS}D)"
@@ -131,8 +134,9 @@ def _with_shape(moments: DataFrame, centre: list[float]) -> DataFrame:
     means = [f"(s{i} + {PRIOR_DOCUMENTS * centre[i]!r}D) / {total} as m{i}" for i in dims]
     factor = []
     for i, j in PAIRS:
-        prior = f" + {PRIOR_DOCUMENTS * PRIOR_VARIANCE[i]!r}D" if i == j else ""
+        prior = f" + {PRIOR_DOCUMENTS * LEAST_VARIANCE[i]!r}D" if i == j else ""
         cov = f"({CORE_FACTOR}D * (q{i}{j} - s{i} * s{j} / n){prior}) / {total}"
+        cov = f"greatest({cov}, {LEAST_VARIANCE[i]!r}D)" if i == j else cov
         rest = " - ".join([cov] + [f"l{i}{t} * l{j}{t}" for t in range(j)])
         factor.append(f"sqrt(greatest({rest}, 1e-12D)) as l{i}{j}" if i == j else f"({rest}) / l{j}{j} as l{i}{j}")
     volume = " + ".join(f"ln(l{i}{i})" for i in dims)

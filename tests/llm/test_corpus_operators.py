@@ -13,10 +13,12 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from millwright.llm import byte_bpe, language_id, licenses, linear, mixing, permutation_index, quality_rules
 from millwright.llm import simhash, toxicity, warc, weak_labels
 from millwright.llm.components import connected_components
+from millwright.llm.text import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size int, kept boolean"
 EN = "the quick fox and the lazy dog went to the old mill by the river in the morning light. "
@@ -68,6 +70,20 @@ def test_quality_rules_reject_outliers_and_keep_columns(spark):
     assert not ids & set(range(200, 210)) and len(ids) > 190
 
 
+def test_quality_verdict_is_the_same_in_small_and_large_groups(spark):
+    draw = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(draw.choice(words, int(draw.integers(100, 600)), replace=False)) for _ in range(100)]
+    phrase, junk = texts[0] + " " + " ".join(texts[0].split()[:6]), " | ".join(words[:300])
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate([*texts, phrase, junk])], "doc_id long, text string, lang string, source string")
+    counted = quality_rules.count_columns(docs, [F.col("doc_id"), F.col("lang"), F.col("source")])
+    stats = stored(quality_rules.with_statistics(counted), "quality-test")
+    for copies in (1, 3000):
+        group = stats.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        judged = quality_rules.judge(stats, quality_rules.fit_groups(group), 60.0)
+        assert {r["doc_id"] for r in judged.where("not kept").collect()} == {101}
+
+
 def _print(text):
     """Fingerprint straight from its definition."""
     ws = [w.translate({c: c + 32 for c in range(65, 91)}) for w in _ws(text)]
