@@ -1,12 +1,15 @@
-"""Licence families named in documents, found paragraph by paragraph.
+"""Licence families named in documents, also where a statement is wrapped over several lines.
 
 A logistic regression on word n-grams, one for each family, is trained on pieces of licence
 templates against ordinary paragraphs of the corpus. Its answers are calibrated on held-out
 paragraphs: a paragraph whose best probability doesn't stand out from theirs is unknown. A
 prediction counts only if the paragraph also holds most of a template of that family.
 
+A statement is the fewest neighbouring lines that hold a template. Lines without words end a
+statement.
+
 Defined results: null and empty texts hold no licence. A document has one row for each
-paragraph with a licence and none without. Repeated rows each give their rows.
+statement and none without. Repeated rows each give their rows.
 """
 
 from __future__ import annotations
@@ -100,8 +103,14 @@ class LicenceModel:
     def __init__(self, others: list[str], seed: int = 7):
         """`others` are ordinary paragraphs; those that hold a template are left out."""
         self.templates = [(f, ngrams(_words(t)) - set(_words(t))) for f, ts in TEMPLATES.items() for t in ts]
-        self.vocabularies = [set(_words(t)) for ts in TEMPLATES.values() for t in ts]
-        plain = [w for w in map(_words, others) if not self._holds(ngrams(w), None)]
+        self.longest = max(len(_words(t)) for ts in TEMPLATES.values() for t in ts)
+        # Each template's word pairs, and how many of them a text with enough of it has at least.
+        self.pairs = []
+        for _, grams in self.templates:
+            pairs = {tuple(g.split()) for g in grams if g.count(" ") == 1}
+            self.pairs.append((pairs, TEMPLATE_SHARE * len(grams) - (len(grams) - len(pairs))))
+        self.all_pairs = set().union(*[p for p, _ in self.pairs])
+        plain = [w for w in map(_words, others) if not self._held(w)]
         fitted, held_out = plain[::2], plain[1::2] + [_words(d) for d in DECOYS]
         rows = _training_texts(seed) + [(UNKNOWN, w) for w in fitted]
         samples = [hashed(ngrams(w)) for _, w in rows]
@@ -112,22 +121,41 @@ class LicenceModel:
         top = [max(s.probability(ngrams(w)) for s in self.scorers.values()) for w in held_out]
         self.limit = max(0.2, min(0.5, float(np.quantile(top, 0.999))))
 
-    def _holds(self, grams: set[str], family: str | None) -> bool:
-        return any(len(g & grams) >= TEMPLATE_SHARE * len(g) for f, g in self.templates if family in (None, f))
-
-    def family(self, paragraph: str) -> tuple[str, float]:
-        """The paragraph's licence family, or unknown, and the probability.
-
-        A paragraph that lacks many words of every template can't be confirmed, so it isn't
-        scored.
-        """
-        words = _words(paragraph)
-        own = set(words)
-        if not any(len(t & own) >= 0.6 * len(t) for t in self.vocabularies):
-            return UNKNOWN, 0.0
-        grams = ngrams(words)
-        best, p = max(((f, s.probability(grams)) for f, s in self.scorers.items()), key=lambda x: x[1])
-        return (best, p) if p > self.limit and self._holds(grams, best) else (UNKNOWN, p)
+    def _likely(self, words: list[str]) -> list[int]:
+        """Numbers of the templates of which `words` hold enough pairs."""
+        seen = self.all_pairs.intersection(zip(words, words[1:]))
+        return [k for k, (pairs, least) in enumerate(self.pairs) if len(pairs & seen) >= least] if seen else []
+
+    def _held(self, words: list[str]) -> set[int]:
+        """Numbers of the templates of which `words` hold most."""
+        likely = self._likely(words)
+        grams = ngrams(words) if likely else set()
+        return {k for k in likely if len(self.templates[k][1] & grams) >= TEMPLATE_SHARE * len(self.templates[k][1])}
+
+    def statements(self, text: str) -> Iterator[tuple[int, str, float, str]]:
+        """First line (from 0), family, probability and text of each licence statement."""
+        if not self._likely(_words(text)):
+            return
+        lines = text.split("\n")
+        words = [_words(line) for line in lines]
+        before: dict[int, set[int]] = {}
+        for end in range(len(lines)):
+            held: dict[int, set[int]] = {}
+            own: list[str] = []
+            for start in range(end, -1, -1):
+                # Lines between the first and the last lie within the template.
+                if not words[start] or len(own) - len(words[end]) >= self.longest:
+                    break
+                own = words[start] + own
+                held[start] = self._held(own)
+                # What fewer of these lines hold has been found there.
+                new = held[start] - held.get(start + 1, set()) - before.get(start, set())
+                if new:
+                    grams = ngrams(own)
+                    p, family = max((self.scorers[f].probability(grams), f) for f in {self.templates[k][0] for k in new})
+                    if p > self.limit:
+                        yield start, family, p, "\n".join(lines[start : end + 1])
+            before = held
 
 
 def train(docs: DataFrame, most_documents: int = 300) -> LicenceModel:
@@ -140,17 +168,18 @@ def train(docs: DataFrame, most_documents: int = 300) -> LicenceModel:
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """doc_id, paragraph (from 0), family, probability and text of each licence statement."""
+    """doc_id, paragraph, family, probability and text of each licence statement.
+
+    `paragraph` is the number of the statement's first line, from 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, at = [], []
             for row, text in enumerate(batch.column(1)):
-                for number, paragraph in enumerate((text.as_py() or "").split("\n")):
-                    family, p = model.family(paragraph)
-                    if family != UNKNOWN:
-                        at.append(row)
-                        found.append((number, family, p, paragraph))
+                for statement in model.statements(text.as_py() or ""):
+                    at.append(row)
+                    found.append(statement)
             cols = [list(c) for c in zip(*found)] or [[], [], [], []]
             kinds = (pa.int32(), pa.string(), pa.float64(), pa.string())
             ids = batch.column(0).take(pa.array(at, pa.int64()))

@@ -273,6 +273,27 @@ def test_licences_are_found_and_decoys_left(spark):
     assert sorted(map(tuple, found)) == [(0, 1, "mit"), (2, 0, "creative-commons")]
 
 
+# Opening lines of licence notices as files usually wrap them, the statement's first line and its last.
+NOTICES = [
+    ("mit", 0, 1, "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"),
+    ("bsd", 0, 1, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"),
+    ("gpl", 1, 2, " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version."),
+    ("mpl", 0, 1, "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("apache", 0, 1, "Licensed under the Apache\nLicense, Version 2.0 (the \"License\");"),
+    ("creative-commons", 0, 2, "This work is licensed under a\nCreative Commons Attribution 4.0\nInternational License."),
+]
+
+
+def test_wrapped_licence_notices_are_found_once(spark):
+    texts = [f"{EN}\n\n{notice}\n{EN}" for _, _, _, notice in NOTICES]
+    cut = "Released under the\n\nMIT License"
+    docs = _docs(spark, [*texts, "\n".join(n for _, _, _, n in NOTICES), cut, EN])
+    found = licenses.find_licences(docs, licenses.train(docs)).select("doc_id", "paragraph", "family", "statement").collect()
+    expected = [(i, 2 + a, f, "\n".join(n.split("\n")[a : b + 1])) for i, (f, a, b, n) in enumerate(NOTICES)]
+    assert sorted(tuple(r) for r in found if r["doc_id"] != len(NOTICES)) == expected
+    assert sorted(r["family"] for r in found if r["doc_id"] == len(NOTICES)) == sorted(f for f, *_ in NOTICES)
+
+
 def test_archives_round_trip_in_chunks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_BYTES", 1000)
     long = "é\r\n\r\n" * 700 + "\r\n"
