@@ -35,7 +35,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated, shortened or left out so that sources meet their weights."""
+    """Whole documents, repeated or left out so that sources meet their weights."""
     return mixed_documents(docs)
 
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.text import SPACES, stored, words
+from millwright.llm.text import stored, words
 from millwright.sources.tables import read_raw
 
 MAX_SOURCES = 100_000
@@ -139,18 +139,18 @@ def mix(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents: `docs` with each row repeated, shortened or left out.
+    """The mix as whole documents: `docs` with each row repeated or left out.
 
-    A document appears once for every full time its words are taken. What is left of a
-    document at the edge of a shard's quota follows as a text of its own, cut between
-    words. Columns are unchanged, and n_chars, if there is one, fits the new text.
+    A document appears as often as its words are taken, rounded to the nearest whole number.
+    Only the documents at the two edges of a shard's quota are rounded, so a shard misses its
+    quota by half of each at most. Columns are unchanged.
     """
-    taken = stored(mix(docs, **options), "mix").where("taken > 0")
+    times = F.expr("(2 * taken + size) div (2 * size)")
+    taken = stored(mix(docs, **options), "mix").where("taken > 0").withColumn("times", times).where("times > 0")
     copies = taken.selectExpr(
         "doc_id _mix_id",
         "text_key _mix_text",
-        "size _mix_size",
-        "taken _mix_taken",
+        "cast(times as int) _mix_times",
         "row_number() over (partition by doc_id, text_key order by taken) _mix_nth",
     )
     rows = docs.withColumn("_mix_key", F.xxhash64("text"))
@@ -160,17 +160,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         & (F.col("_mix_key") == F.col("_mix_text"))
         & (F.col("_mix_row") == F.col("_mix_nth"))
     )
-    parts = F.expr(
-        "transform(sequence(0, cast((_mix_taken - 1) div _mix_size as int)),"
-        " x -> least(_mix_size, _mix_taken - x * _mix_size))"
-    )
-    spread = rows.withColumn("_mix_row", nth).join(copies, same).withColumn("_mix_part", F.explode(parts))
-    pieces = F.split(F.regexp_replace("text", rf"^{SPACES}", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    short = F.regexp_replace(F.array_join(F.slice(pieces, 1, F.col("_mix_part").cast("int")), ""), rf"{SPACES}$", "")
-    mixed = spread.withColumn("text", F.when(F.expr("_mix_part = _mix_size"), F.col("text")).otherwise(short))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
+    chosen = rows.withColumn("_mix_row", nth).join(copies, same)
+    spread = chosen.withColumn("_mix_copy", F.explode(F.expr("sequence(1, _mix_times)")))
+    return spread.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_mix(spark: SparkSession, root: str) -> DataFrame:

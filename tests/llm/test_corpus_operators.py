@@ -179,7 +179,7 @@ def test_seats_go_to_the_highest_quotients():
 
 def test_mix_meets_targets_and_repeats(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(20 + i % 50)) for i in range(400)]
-    docs = spark.createDataFrame([(i, t, ["a", "b", "c", None][min(i % 9, 3)], 0) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars int")
+    docs = spark.createDataFrame([(i, t, ["a", "b", "c", None][min(i % 9, 3)], len(t)) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars int")
     rows = mixing.mix(docs, shard_documents=40).collect()
     assert sorted(rows) == sorted(mixing.mix(docs.repartition(7), shard_documents=40).collect())
     for target, size in {(r["target"], r["source_size"]) for r in rows}:
@@ -188,11 +188,12 @@ def test_mix_meets_targets_and_repeats(spark):
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
     mixed = mixing.mixed_documents(docs, shard_documents=40)
     assert mixed.columns == docs.columns
-    words = Counter()
+    copies = Counter()
     for r in mixed.collect():
-        assert r["text"] in texts[r["doc_id"]] and r["n_chars"] == len(r["text"])
-        words[r["doc_id"]] += len(r["text"].split())
-    assert words == Counter({r["doc_id"]: r["taken"] for r in rows if r["taken"]})
+        assert r["text"] == texts[r["doc_id"]] and r["n_chars"] == len(r["text"])
+        copies[r["doc_id"]] += 1
+    assert all(abs(copies[r["doc_id"]] * r["size"] - r["taken"]) <= r["size"] / 2 for r in rows)
+    assert all(copies[r["doc_id"]] * r["size"] == r["taken"] for r in rows if r["taken"] % r["size"] == 0)
     odd = _docs(spark)
     assert mixing.mix(odd).count() == odd.count() and mixing.mixed_documents(odd).columns == odd.columns
     assert mixing.mix(_empty(spark)).count() == 0 and mixing.mixed_documents(_empty(spark)).count() == 0
