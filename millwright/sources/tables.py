@@ -2,20 +2,22 @@
 
 Raw files are written in arrival order, and several cleaning rules keep
 "the first row in stored order". Spark gives no row order after a scan, so
-the order is made explicit: `_metadata.file_path` and `_metadata.row_index`
-identify each row's place in storage. Both come from the scan itself, are
-the same on every re-execution of a task (so a lost executor recomputes the
-same answer) and do not depend on how files are split into partitions. Files
-that Spark wrote are ordered by part number, others by path. A CSV file has no
-row index, but is read from start to end by one task, so a running number serves.
+the order is made explicit from the scan's own file metadata: by folder, then by
+write, then by part number and row. The files of one write share an identifier in
+their names, and writes into the same folder follow each other by the time of their
+earliest file. The position is the same on every re-execution of a task (so a lost
+executor recomputes the same answer) and does not depend on how files are split into
+partitions. A CSV file has no row index, but is read from start to end by one task, so a
+running number serves.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -28,9 +30,13 @@ from pyspark.sql.types import (
 
 from millwright.sources.csv import read_csv
 
-# Name of the column that holds a row's stored position: struct(part, file, row).
+# Name of the column that holds a row's stored position: struct(folder, written, part, file, row).
 ARRIVAL = "_arrival"
 
+# Names of files that Spark wrote: part number, then an identifier of the write.
+_PART = r"^part-(\d+)"
+_WRITE = r"^part-\d+-([0-9a-f-]{36})"
+
 # Raw input tables as the sources deliver them: column names and types.
 RAW_SCHEMAS: dict[str, StructType] = {
     "machines": StructType(
@@ -85,25 +91,59 @@ def table_path(root: str, name: str, source_format: str = "parquet") -> str:
 def with_arrival(df: DataFrame, indexed: bool = True) -> DataFrame:
     """Add the stored position of every row as column `_arrival`.
 
-    Must be applied directly to a file scan. Ordering by the struct orders
-    by file, then by row within the file. `indexed` tells that the format
-    numbers its rows, as Parquet does.
+    Must be applied directly to a file scan. Ordering by the struct orders by folder, write,
+    part number and row. Parts of the position that are the same for all files stay null, so
+    that rows carry no long paths through a shuffle. `indexed` tells that the format numbers
+    its rows, as Parquet does. On a stream, files of several writes that arrive in one folder
+    and in one micro-batch are ordered by part number alone.
     """
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).try_cast("long").alias("part")
+    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    folder, text = F.regexp_extract(path, "^(.*)/", 1), F.lit(None).cast("string")
+    position = {
+        "folder": folder,
+        "written": F.lit(None).cast("timestamp"),
+        "part": F.nullif(F.regexp_extract(name, _PART, 1), F.lit("")).cast("bigint"),
+        "file": name,
+    }
+    if not df.isStreaming:
+        files = [f.rpartition("/") for f in df.inputFiles()]
+        parts = [re.match(_PART, f) for _, _, f in files]
+        writes = {(d, w and w[1]) for d, w in ((d, re.match(_WRITE, f)) for d, _, f in files)}
+        if len({d for d, _ in writes}) < len(writes):
+            df, position["written"] = _with_write_time(df, folder, F.regexp_extract(name, _WRITE, 1))
+        elif len(writes) <= 1:
+            position["folder"] = text
+            if len(files) <= 1 or (all(parts) and len({int(p[1]) for p in parts}) == len(files)):
+                position["file"] = text
+            if len(files) <= 1:
+                position["part"] = F.lit(None).cast("bigint")
     if indexed:
-        place = [F.col("_metadata.row_index").alias("row")]
+        position["row"] = F.col("_metadata.row_index")
     else:
-        place = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")]
-    return df.withColumn(ARRIVAL, F.struct(part, F.col("_metadata.file_path").alias("file"), *place))
+        position["block"] = F.col("_metadata.file_block_start")
+        position["row"] = F.monotonically_increasing_id()
+    arrival = F.struct(*[c.alias(k) for k, c in position.items()])
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in ("_metadata", "_write_time")], arrival.alias(ARRIVAL))
+
+
+def _with_write_time(df: DataFrame, folder: Column, write: Column) -> tuple[DataFrame, Column]:
+    """Join the time of the earliest file of each row's write; only file metadata is read for it."""
+    modified = F.col("_metadata.file_modification_time")
+    times = df.groupBy(folder.alias("_f"), write.alias("_w")).agg(F.min(modified).alias("_write_time"))
+    joined = df.select("*", "_metadata", folder.alias("_f"), write.alias("_w")).join(times, ["_f", "_w"], "left")
+    return joined.drop("_f", "_w"), F.col("_write_time")
 
 
 def in_arrival_order(df: DataFrame) -> DataFrame:
     """Rows dealt and sorted by `_arrival`, which is dropped.
 
     Written next, the part files hold the rows in arrival order, however many files the
-    input had and the output gets.
+    input had and the output gets. Spark reads the pieces of a single file in order, so such
+    an input is neither sampled nor moved.
     """
-    return df.repartitionByRange(ARRIVAL).sortWithinPartitions(ARRIVAL).drop(ARRIVAL)
+    if len(df.inputFiles()) > 1:
+        df = df.repartitionByRange(ARRIVAL).sortWithinPartitions(ARRIVAL)
+    return df.drop(ARRIVAL)
 
 
 def read_raw(

@@ -30,16 +30,19 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="millwright-ck-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ck = tempfile.mkdtemp(prefix="millwright-ck-")
-        session.conf.set("spark.checkpoint.dir", ck)
-        session.sparkContext.setCheckpointDir(ck)
     yield session
 
 
+@pytest.fixture(scope="session")
+def raw_root():
+    """The smallest folder of raw tables."""
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def duck_views():
     """Factory of DuckDB connections with the raw tables of a folder as views."""
