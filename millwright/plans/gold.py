@@ -108,6 +108,11 @@ def machine_health(
         [sensor_metrics(sensor), production_metrics(production, mode), latest],
         "machine_id",
     )
+    return health_columns(joined)
+
+
+def health_columns(joined: DataFrame) -> DataFrame:
+    """The columns of the health report, from machines with their metrics attached."""
     return joined.select(
         "machine_id",
         "machine_type",

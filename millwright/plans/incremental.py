@@ -25,12 +25,14 @@ SENSOR_COLUMNS = ["reading_id", "machine_id", "timestamp", "temperature", "vibra
 MAINTENANCE_COLUMNS = ["log_id", "machine_id", "maintenance_date", "issue_type", "downtime_hours", "notes"]
 
 
-def _clean_sensor_rows(batch: DataFrame) -> DataFrame:
+def clean_sensor_rows(batch: DataFrame) -> DataFrame:
+    """Readings as the cleaned layer holds them, before repeats are dropped."""
     out = batch.withColumn("timestamp", parse_mixed("timestamp"))
     return cast_columns(out, {m: "double" for m in SENSOR_MEASURES})
 
 
-def _clean_maintenance_rows(batch: DataFrame) -> DataFrame:
+def clean_maintenance_rows(batch: DataFrame) -> DataFrame:
+    """Events as the cleaned layer holds them, before repeats are dropped."""
     out = batch.withColumn("maintenance_date", parse_mixed("maintenance_date"))
     out = cast_columns(out, {"downtime_hours": "double"})
     return fill_nulls(out, FILL_DEFAULTS["maintenance"])
@@ -41,7 +43,7 @@ def merge_sensor_batches(
 ) -> DataFrame:
     """Merge numbered raw reading batches (with `_arrival`) into `target` by reading_id."""
     for batch_id, batch in batches:
-        merge_new_keys(_clean_sensor_rows(batch), target, "reading_id", batch_id)
+        merge_new_keys(clean_sensor_rows(batch), target, "reading_id", batch_id)
     return read_keyed(spark, target).select(*SENSOR_COLUMNS)
 
 
@@ -50,7 +52,7 @@ def merge_maintenance_batches(
 ) -> DataFrame:
     """Merge numbered raw event batches (with `_arrival`) into `target` by log_id."""
     for batch_id, batch in batches:
-        merge_new_keys(_clean_maintenance_rows(batch), target, "log_id", batch_id)
+        merge_new_keys(clean_maintenance_rows(batch), target, "log_id", batch_id)
     return read_keyed(spark, target).select(*MAINTENANCE_COLUMNS)
 
 
