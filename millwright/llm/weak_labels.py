@@ -93,13 +93,13 @@ def estimate(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
 
 def word_shapes(text: str | None) -> set[str]:
     """Which shapes a text's words have, and roughly how large a share of them each has."""
-    ws = (text or "").split()
-    kinds = (text or "").encode("utf-8", "replace").translate(KINDS)
+    raw = (text or "").encode("utf-8", "replace")
+    ws, kinds = raw.split(), raw.translate(KINDS)  # words end at ASCII white space in both
     for run, one in RUNS:
         kinds = kinds.replace(run, one)
     counts: Counter[str] = Counter()
-    for shape, n in Counter(kinds.replace(b"Aa", b"a").decode("ascii").split()).items():
-        counts[shape[:12]] += n
+    for shape, n in Counter(kinds.replace(b"Aa", b"a").split()).items():
+        counts[shape[:12].decode("ascii")] += n
     if again := sum(n for n in Counter(ws).values() if n > 2):
         counts["again"] += again
     return {f"{shape} {int(math.log2(n / len(ws)))}" for shape, n in counts.items()}

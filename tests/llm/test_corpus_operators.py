@@ -329,3 +329,10 @@ def test_nearest_vectors_reach_high_recall(spark):
         hits += len(set(best) & {r["vec_id"] for r in found})
     assert hits / (75 * 20) >= 0.95
     assert permutation_index.nearest(table.where("false"), "vec_id % 20 = 0").count() == 0
+
+
+def test_quality_scores_of_texts_without_ascii_space(spark):
+    texts = ["\u00a0", "\u3000\u3000", "\x1c", "a\u00a0b", "", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"] for r in weak_labels.quality_scores(docs).collect()} == set(range(6))
+    assert weak_labels.word_shapes("a\u00a0b") == weak_labels.word_shapes("a\u3000b") != set()
