@@ -167,9 +167,13 @@ def keep_known_languages(docs: DataFrame, min_score: float = 0.1) -> DataFrame:
     """The rows of `docs` whose text resembles a language, with their columns unchanged.
 
     Profiles are learned from the labelled rows of `docs` itself. Texts without letters and
-    texts whose best score is below `min_score`, which random letters reach too, go.
+    texts whose best score is below `min_score`, which random letters reach too, go. If no row is
+    labelled there is nothing to compare with, and all rows stay.
     """
-    predict = _predictor(train_profiles(docs))
+    profiles = train_profiles(docs)
+    if not profiles:
+        return docs
+    predict = _predictor(profiles)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -336,3 +336,8 @@ def test_quality_scores_of_texts_without_ascii_space(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r["doc_id"] for r in weak_labels.quality_scores(docs).collect()} == set(range(6))
     assert weak_labels.word_shapes("a\u00a0b") == weak_labels.word_shapes("a\u3000b") != set()
+
+
+def test_unlabelled_documents_pass_language_stage(spark):
+    docs = _docs(spark).withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.keep_known_languages(docs).count() == docs.count()
