@@ -11,7 +11,9 @@ count as one in a block's files, so many copies can't crowd out other candidates
 
 Defined results: vectors that are null, zero, or have null or non-finite parts take no part,
 and neither do vectors whose length differs from most pivots'. Ties go to the smaller id. With
-few candidates, all are returned. Only a row with the query's own id is left out.
+few candidates, all are returned. Only a row with the query's own id is left out. Of rows that share
+an id, the one with the smallest vector, part by part, counts, so no neighbour comes up twice.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -67,6 +69,9 @@ def search_block(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the ids and inner products of its k nearest found in this block."""
     order = np.argsort(ids, kind="stable")
+    if (np.diff(ids[order]) == 0).any():
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.append(True, np.diff(ids[order]) != 0)]
     ids, vectors = ids[order], vectors[order]
     distinct, own = np.unique(vectors, axis=0, return_inverse=True)
     by_vector = np.argsort(own.ravel(), kind="stable")
@@ -103,7 +108,7 @@ def nearest(table: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     pivots = choose_pivots(vectors)
     width = pivots.shape[1]
     same = vectors.where(F.size("embedding") == width)
-    asked = same.where(is_query)
+    asked = stored(same.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
     blocks, batches = max(1, -(-same.count() // BLOCK_ROWS)), max(1, -(-asked.count() // BATCH_QUERIES))
 
     def spread(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:

@@ -341,3 +341,14 @@ def test_quality_scores_of_texts_without_ascii_space(spark):
 def test_unlabelled_documents_pass_language_stage(spark):
     docs = _docs(spark).withColumn("lang", F.lit(None).cast("string"))
     assert language_id.keep_known_languages(docs).count() == docs.count()
+
+
+def test_repeated_vectors_are_one_neighbour(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows + rows[:40] + [(0, [9.0, 9.0, 9.0, 9.0])], "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in permutation_index.nearest(table, "vec_id % 20 = 0", k=20).collect()]
+    vectors = {i: min(v for j, v in [*rows, (0, [9.0] * 4)] if j == i) for i, _ in rows}
+    for query in (0, 20, 40):
+        scores = sorted((-float(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query)[:20]
+        assert [(r[1], r[2]) for r in sorted(got) if r[0] == query] == [(k + 1, i) for k, (_, i) in enumerate(scores)]
