@@ -16,10 +16,6 @@ the check reads a bounded slice of the index however long the history is.
 Replaying batch N (after a crash, or on purpose) rewrites the same
 partitions with the same rows, and merging the same rows again under a new
 number inserts nothing, so the table never doubles or loses a row.
-
-State that batches numbered from 0 build on is kept as versions. Every
-`SNAPSHOT_EVERY`-th version is complete, so a batch and a reader open no more
-than that many folders, however many batches came before.
 """
 
 from __future__ import annotations
@@ -35,8 +31,6 @@ BATCH = "_batch"
 BLOCK = "_block"
 INDEX_SUFFIX = "_keys"
 
-# Versions from one complete version to the next.
-SNAPSHOT_EVERY = 50
 # Key blocks of a batch that are passed as a list; a batch with more joins them instead.
 LISTED_BLOCKS = 10_000
 
@@ -58,34 +52,13 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_version(df: DataFrame, target: str, batch_id: int) -> str:
-    """Replace version `batch_id` of `target`; an empty one keeps its schema. Returns its folder."""
+def write_batch(df: DataFrame, target: str, batch_id: int) -> str:
+    """Replace partition `_batch=batch_id` of `target`; an empty one keeps its schema. Returns its folder."""
     path = f"{target.rstrip('/')}/{BATCH}={batch_id}"
     df.write.mode("overwrite").parquet(path)
     return path
 
 
-def is_snapshot(batch_id: int) -> bool:
-    """Whether this version must be complete by itself."""
-    return batch_id % SNAPSHOT_EVERY == 0
-
-
-def versions_before(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
-    """The versions that `batch_id` builds on, from the last snapshot before it."""
-    if batch_id == 0:
-        return None
-    first = (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-    paths = [f"{target.rstrip('/')}/{BATCH}={i}" for i in range(first, batch_id)]
-    return spark.read.option("basePath", target).parquet(*paths)
-
-
-def current_versions(spark: SparkSession, target: str) -> DataFrame:
-    """The versions that make up the present state, from the last snapshot."""
-    stored = spark.read.parquet(target)
-    newest = stored.agg(F.max(BATCH)).first()[0] or 0
-    return stored.where(F.col(BATCH) >= newest // SNAPSHOT_EVERY * SNAPSHOT_EVERY)
-
-
 def merge_new_keys(
     batch: DataFrame,
     target: str,
@@ -120,7 +93,7 @@ def merge_new_keys(
         cond = (fresh[BLOCK] == seen["_seen_block"]) & fresh[key].eqNullSafe(seen["_seen"])
         fresh = fresh.join(seen, cond, "left_anti")
     fresh = fresh.drop(BLOCK)
-    inserted = spark.read.schema(fresh.schema).parquet(write_version(fresh, target, batch_id))
+    inserted = spark.read.schema(fresh.schema).parquet(write_batch(fresh, target, batch_id))
     (
         inserted.select(key, block.alias(BLOCK), F.lit(batch_id).cast("bigint").alias(BATCH))
         .write.mode("overwrite")

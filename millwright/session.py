@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 100_000
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
@@ -51,6 +52,8 @@ def recommended_conf(
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        # Streams remember every reading id; that state belongs on disk, not in the heap.
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
     }
     if total_input_bytes:
         parts = math.ceil(total_input_bytes * expansion / partition_bytes)

@@ -1,37 +1,32 @@
 """Streaming jobs over sensor readings that arrive as Parquet files.
 
-Each job reads a folder of arriving files with a declared schema and keeps
-its progress in a checkpoint folder, so it can stop at any point and resume
-without losing or repeating input. Jobs whose rule is "the first arrival of
-each reading id wins" need arrival order inside a micro-batch; they use
-`foreachBatch` with the replay-safe keyed merge of
-millwright.operators.merge, numbering partitions by the micro-batch id that
-Spark re-delivers unchanged after a restart. Aggregates are kept as
-per-batch partial sums and combined when read, so a late reading always
-lands in its own hour or episode.
+Each job reads a folder of arriving files with a declared schema and keeps its progress and state
+in a checkpoint folder, so it can stop at any point and resume without losing or repeating input.
+
+What must be remembered lies in Spark's own state store: the first arrival of each reading id, and
+the latest reading of each machine. Both are streaming aggregates in update mode, so a micro-batch
+touches only the keys that occur in it. Its result is stored as partition `_batch=N`, which a
+repeated micro-batch replaces. Hourly sums and anomaly episodes of different micro-batches add up,
+so they are put together when they are read, and a late reading lands in its own hour or episode.
+
+On large streams, let the state live in RocksDB on the executors' disks
+(`spark.sql.streaming.stateStore.providerClass`, see `millwright.session`).
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from millwright.functions.duck import parse_sql
 from millwright.functions.limits import ANOMALY_LABEL, any_breach
 from millwright.functions.timeparse import parse_mixed
 from millwright.operators.joins import enrich
-from millwright.operators.merge import (
-    BATCH,
-    current_versions,
-    is_snapshot,
-    merge_new_keys,
-    versions_before,
-    write_version,
-)
+from millwright.operators.merge import write_batch
 from millwright.operators.timeseries import merge_intervals, sessionize
 from millwright.sources.tables import ARRIVAL, RAW_SCHEMAS, with_arrival
 
@@ -53,13 +48,6 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 # --- raw-layer ingest --------------------------------------------------------
 
 
@@ -81,12 +69,33 @@ def start_sensor_ingest(
                   checkpoint, available_now)
 
 
-# --- first-arrival deduplication and what builds on it -----------------------
+# --- jobs with state ---------------------------------------------------------
+
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """The readings of a stream whose reading_id has not arrived before; null ids are one id.
 
-def _accept(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
-    """Readings of this micro-batch whose reading_id has not arrived before."""
-    return merge_new_keys(batch, os.path.join(state_dir, "accepted"), "reading_id", batch_id)
+    The state is each id's first arrival. Every id of a micro-batch comes out of the aggregate again; it
+    is new if its first arrival has the time of this micro-batch, which Spark logs with its input.
+    """
+    now = F.current_timestamp()
+    row = F.struct(*[c for c in RAW_COLUMNS if c != "reading_id"])
+    rows = stream.select("reading_id", row.alias("row"), now.alias("seen"), ARRIVAL)
+    kept = rows.groupBy("reading_id").agg(
+        F.min_by("row", F.struct("seen", ARRIVAL)).alias("row"), F.min("seen").alias("first"), F.max("seen").alias("last")
+    )
+    return kept.where(F.col("first") == F.col("last")).select("reading_id", "row.*").select(*RAW_COLUMNS)
+
+
+def _store_batches(
+    df: DataFrame, target: str, checkpoint: str, available_now: bool, prepare: Callable[[DataFrame], DataFrame] = lambda b: b
+) -> StreamingQuery:
+    """Store what each micro-batch changes, after `prepare`, as a partition of `target`."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(prepare(batch), target, batch_id)
+
+    return _start(df.writeStream.outputMode("update").foreachBatch(step), checkpoint, available_now)
 
 
 def start_sensor_dedup(
@@ -94,12 +103,8 @@ def start_sensor_dedup(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Pass on only the first arrival of each reading id (into `state_dir/accepted`)."""
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        _accept(batch, batch_id, state_dir)
-
-    return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
-                  checkpoint, available_now)
+    new = first_arrivals(sensor_stream(spark, source_dir, max_files))
+    return _store_batches(new, os.path.join(state_dir, "accepted"), checkpoint, available_now)
 
 
 def deduplicated(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -111,29 +116,20 @@ def start_anomaly_stream(
     available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
     """Append first-arrival, out-of-limit readings with their machine type."""
-    target = os.path.join(state_dir, "anomalies")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        new = _accept(batch, batch_id, state_dir)
-        flagged = new.where(any_breach()).select(
-            "reading_id", "machine_id", parse_mixed("timestamp").alias("timestamp"),
-            "temperature", "vibration", "pressure", F.lit(ANOMALY_LABEL).alias("anomaly_flag"),
-        )
-        write_version(enrich(flagged, machines, "machine_id", ["machine_type"]), target, batch_id)
-
-    return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
-                  checkpoint, available_now)
+    flagged = first_arrivals(sensor_stream(spark, source_dir, max_files)).where(any_breach()).select(
+        "reading_id", "machine_id", parse_mixed("timestamp").alias("timestamp"),
+        "temperature", "vibration", "pressure", F.lit(ANOMALY_LABEL).alias("anomaly_flag"),
+    )
+    return _store_batches(
+        flagged, os.path.join(state_dir, "anomalies"), checkpoint, available_now,
+        lambda batch: enrich(batch, machines, "machine_id", ["machine_type"]),
+    )
 
 
 def anomalies(spark: SparkSession, state_dir: str) -> DataFrame:
     cols = ["machine_id", "reading_id", "timestamp", "temperature", "vibration", "pressure",
             "anomaly_flag", "machine_type"]
-    df = _read(spark, os.path.join(state_dir, "anomalies"))
-    if df is None:
-        return spark.createDataFrame([], "machine_id string, reading_id bigint, timestamp timestamp, "
-                                     "temperature double, vibration double, pressure double, "
-                                     "anomaly_flag string, machine_type string")
-    return df.select(*cols)
+    return spark.read.parquet(os.path.join(state_dir, "anomalies")).select(*cols)
 
 
 _HOURLY_MEASURES = ("temperature", "vibration", "pressure", "rpm")
@@ -143,49 +139,27 @@ def start_hourly_stream(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-(machine, hour) partial sums of first-arrival readings.
-
-    Each micro-batch adds its own sums as a version; snapshots fold the earlier ones in.
-    """
-    target = os.path.join(state_dir, "hourly_partials")
+    """Keep sums of first-arrival readings per machine and hour; each micro-batch adds its own."""
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        new = _accept(batch, batch_id, state_dir).withColumn("ts", parse_mixed("timestamp"))
-        new = new.where(F.col("ts").isNotNull())
+    def sums(new: DataFrame) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("readings")]
         for m in _HOURLY_MEASURES:
             v = F.col(m).cast("double")
-            aggs += [
-                F.count(v).alias(f"n_{m}"),
-                F.sum(F.when(~F.isnan(v), v)).alias(f"s_{m}"),
-                F.count_if(F.isnan(v)).alias(f"nan_{m}"),
-            ]
-        part = new.groupBy("machine_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(*aggs)
-        before = versions_before(spark, target, batch_id) if is_snapshot(batch_id) else None
-        if before is not None:
-            part = _add_partials(part.unionByName(before.drop(BATCH)))
-        write_version(part, target, batch_id)
-
-    return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
-                  checkpoint, available_now)
+            aggs += [F.count(v).alias(f"n_{m}"), F.sum(v).alias(f"s_{m}")]
+        return new.groupBy("machine_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(*aggs)
 
-
-def _add_partials(partials: DataFrame) -> DataFrame:
-    """One row of sums per machine and hour."""
-    sums = ["readings", *[f"{kind}_{m}" for m in _HOURLY_MEASURES for kind in ("n", "s", "nan")]]
-    return partials.groupBy("machine_id", "hour_start").agg(*[F.sum(c).alias(c) for c in sums])
+    new = first_arrivals(sensor_stream(spark, source_dir, max_files)).withColumn("ts", parse_mixed("timestamp"))
+    target = os.path.join(state_dir, "hourly_sums")
+    return _store_batches(new.where(F.col("ts").isNotNull()), target, checkpoint, available_now, sums)
 
 
 def hourly(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current hourly averages: the per-batch partials combined."""
-    g = _add_partials(current_versions(spark, os.path.join(state_dir, "hourly_partials")))
-    cols = [F.col("machine_id"), F.col("hour_start"), F.col("readings")]
-    for m in _HOURLY_MEASURES:
-        mean = F.when(F.col(f"nan_{m}") > 0, F.lit(float("nan"))).when(
-            F.col(f"n_{m}") > 0, F.col(f"s_{m}") / F.col(f"n_{m}")
-        )
-        cols.append(mean.alias(f"avg_{m}"))
-    return g.select(*cols)
+    """Current hourly averages: the sums of all micro-batches combined; one NaN makes a mean NaN."""
+    sums = ["readings", *[f"{kind}_{m}" for m in _HOURLY_MEASURES for kind in ("n", "s")]]
+    stored = spark.read.parquet(os.path.join(state_dir, "hourly_sums"))
+    total = stored.groupBy("machine_id", "hour_start").agg(*[F.sum(c).alias(c) for c in sums])
+    means = [F.try_divide(f"s_{m}", f"n_{m}").alias(f"avg_{m}") for m in _HOURLY_MEASURES]
+    return total.select("machine_id", "hour_start", "readings", *means)
 
 
 def start_latest_state_stream(
@@ -194,51 +168,32 @@ def start_latest_state_stream(
 ) -> StreamingQuery:
     """Keep each machine's latest reading by time, late arrivals included.
 
-    The state has one row per machine. Each micro-batch picks its own best
-    reading per machine, combines it with the state left by earlier batches
-    and writes the new state as version `_batch=N`; a replay rewrites that
-    version from the same inputs.
+    The state has one row per machine; each micro-batch passes on those of the machines it touches.
     """
-    target = os.path.join(state_dir, "latest_state")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("ts", parse_mixed("timestamp")).where(
-            F.col("ts").isNotNull() & F.col("reading_id").isNotNull()
-        )
-        # Smaller is better: later time, then higher reading_id, then earlier arrival.
-        cand = b.select(
-            "machine_id",
-            F.struct(
-                F.negative(F.unix_micros("ts")).alias("t"),
-                F.negative(F.col("reading_id")).alias("r"),
-                F.lit(batch_id).cast("bigint").alias("b"),
-                F.col(f"{ARRIVAL}.file").alias("f"),
-                F.col(f"{ARRIVAL}.row").alias("w"),
-            ).alias("_ord"),
-            F.struct("reading_id", "ts", "temperature", "vibration", "pressure").alias("_val"),
-        )
-        before = versions_before(spark, target, batch_id)
-        if before is not None:
-            last = before.where(F.col(BATCH) == batch_id - 1)
-            cand = cand.unionByName(last.select("machine_id", "_ord", "_val"))
-        best = cand.groupBy("machine_id").agg(F.min_by("_val", "_ord").alias("_val"), F.min("_ord").alias("_ord"))
-        write_version(best, target, batch_id)
-
-    return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
-                  checkpoint, available_now)
+    rows = sensor_stream(spark, source_dir, max_files).withColumn("ts", parse_mixed("timestamp"))
+    rows = rows.where(F.col("ts").isNotNull() & F.col("reading_id").isNotNull())
+    # Smaller is better: later time, then higher reading_id, then earlier arrival.
+    place = F.struct(
+        F.negative(F.unix_micros("ts")).alias("time"), F.negative("reading_id").alias("id"),
+        F.current_timestamp().alias("seen"), F.col(ARRIVAL).alias("arrival"),
+    )
+    value = F.struct("reading_id", "ts", "temperature", "vibration", "pressure")
+    rows = rows.select("machine_id", place.alias("place"), value.alias("value"))
+    best = rows.groupBy("machine_id").agg(F.min("place").alias("place"), F.min_by("value", "place").alias("value"))
+    return _store_batches(best, os.path.join(state_dir, "latest_state"), checkpoint, available_now)
 
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    s = current_versions(spark, os.path.join(state_dir, "latest_state"))
-    last = s.agg(F.max(BATCH).alias("_m"))
-    cur = s.join(last, s[BATCH] == last["_m"])
-    return cur.select(
+    """The best of what the micro-batches passed on for each machine."""
+    stored = spark.read.parquet(os.path.join(state_dir, "latest_state"))
+    best = stored.groupBy("machine_id").agg(F.min_by("value", "place").alias("value"))
+    return best.select(
         "machine_id",
-        F.col("_val.reading_id").alias("last_reading_id"),
-        F.col("_val.ts").alias("last_time"),
-        F.col("_val.temperature").alias("temperature"),
-        F.col("_val.vibration").alias("vibration"),
-        F.col("_val.pressure").alias("pressure"),
+        F.col("value.reading_id").alias("last_reading_id"),
+        F.col("value.ts").alias("last_time"),
+        F.col("value.temperature").alias("temperature"),
+        F.col("value.vibration").alias("vibration"),
+        F.col("value.pressure").alias("pressure"),
     )
 
 
@@ -246,51 +201,23 @@ def start_episode_stream(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, available_now: bool = True,
     max_files: int | None = None, gap_seconds: int = 1800,
 ) -> StreamingQuery:
-    """Keep per-machine anomaly episodes current as readings arrive.
-
-    The state is the episode table itself. Each micro-batch folds its new
-    flagged readings (first arrivals with a parsed time) into the current
-    episodes of the machines it touches, as intervals, and writes those
-    machines' episodes as version `_batch=N`. The work per batch grows with
-    the touched machines' episodes, not with all their readings, and a late
-    reading joins (or bridges) the right episodes whatever its arrival order.
-    Snapshots hold the episodes of all machines.
-    """
-    episodes_dir = os.path.join(state_dir, "episodes")
+    """Turn first-arrival, out-of-limit readings into episodes per machine.
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        new = _accept(batch, batch_id, state_dir).withColumn("ts", parse_mixed("timestamp"))
-        # Readings become episodes of this batch first, so a backlog doesn't pass through the
-        # per-machine merge reading by reading.
-        pts = sessionize(new.where(F.col("ts").isNotNull() & any_breach()), ["machine_id"], "ts", gap_seconds)
-        items = pts
-        versions = versions_before(spark, episodes_dir, batch_id)
-        if versions is not None:
-            before = _current_episodes(versions)
-            if not is_snapshot(batch_id):
-                before = before.join(pts.select("machine_id").distinct(), "machine_id", "left_semi")
-            items = items.unionByName(before)
-        merged = merge_intervals(
-            items, ["machine_id"], "episode_start", "episode_end", "flagged_readings", gap_seconds
-        )
-        write_version(merged, episodes_dir, batch_id)
-
-    return _start(sensor_stream(spark, source_dir, max_files).writeStream.foreachBatch(step),
-                  checkpoint, available_now)
-
-
-def _current_episodes(versions: DataFrame) -> DataFrame:
-    """Per machine, the episodes of the newest version that rewrote it."""
-    newest = versions.groupBy("machine_id").agg(F.max(BATCH).alias("_m"))
-    cur = versions.join(
-        newest, (versions["machine_id"] == newest["machine_id"]) & (versions[BATCH] == newest["_m"]), "left_semi"
+    Each micro-batch stores the episodes that its own readings make. A later reading can only
+    join episodes, never split them, so `episodes` merges them in any order of arrival.
+    """
+    new = first_arrivals(sensor_stream(spark, source_dir, max_files)).where(any_breach())
+    new = new.select("machine_id", parse_mixed("timestamp").alias("ts")).where(F.col("ts").isNotNull())
+    return _store_batches(
+        new, os.path.join(state_dir, "episodes"), checkpoint, available_now,
+        lambda batch: sessionize(batch, ["machine_id"], "ts", gap_seconds),
     )
-    return cur.select("machine_id", "episode_start", "episode_end", "flagged_readings")
 
 
-def episodes(spark: SparkSession, state_dir: str) -> DataFrame:
+def episodes(spark: SparkSession, state_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Current episodes of every machine."""
-    return _current_episodes(current_versions(spark, os.path.join(state_dir, "episodes")))
+    stored = spark.read.parquet(os.path.join(state_dir, "episodes")).drop("_batch")
+    return merge_intervals(stored, ["machine_id"], "episode_start", "episode_end", "flagged_readings", gap_seconds)
 
 
 # Independent DuckDB statement of the final latest-state table over the raw

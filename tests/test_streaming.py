@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import random
 
-from millwright.operators import merge
 from millwright.plans import sensor
 from millwright.plans.silver import dedup_sensor
 from millwright.sources.storage import scratch_dir
@@ -55,27 +54,21 @@ def test_episode_and_dedup_streams_match_batch_with_restart(spark):
     batch = with_arrival(spark.read.parquet(src)).select(*jobs.RAW_COLUMNS, "_arrival")
     want = sensor.anomaly_episodes(dedup_sensor(batch))
     assert_rows_match([tuple(r) for r in jobs.episodes(spark, state).collect()], [tuple(r) for r in want.collect()])
+    jobs.start_sensor_dedup(spark, src, state, ck + "-ids", max_files=2).awaitTermination()
     assert_rows_match(
         [tuple(r) for r in jobs.deduplicated(spark, state).collect()],
         [tuple(r) for r in dedup_sensor(batch).collect()],
     )
 
 
-def test_state_with_snapshots_and_an_empty_first_file(spark, monkeypatch):
-    # A snapshot at every third batch, so that six small arrivals pass one of them.
-    monkeypatch.setattr(merge, "SNAPSHOT_EVERY", 3)
-    base = scratch_dir(spark, "snapshot-test")
+def test_streams_in_small_batches_with_an_empty_first_file(spark):
+    base = scratch_dir(spark, "stream-test")
     src, state = os.path.join(base, "src"), os.path.join(base, "state")
     spark.createDataFrame([], RAW_SCHEMAS["sensor_readings"]).write.parquet(os.path.join(src, "arrival=900"))
-    _feed(spark, _made_up_readings(), src, 5, range(5))
-    for name, start in (("episodes", jobs.start_episode_stream), ("hours", jobs.start_hourly_stream), ("latest", jobs.start_latest_state_stream)):
+    _feed(spark, _made_up_readings(), src, 3, range(3))
+    for name, start in (("hours", jobs.start_hourly_stream), ("latest", jobs.start_latest_state_stream)):
         start(spark, src, os.path.join(state, name), os.path.join(base, "ck", name), max_files=1).awaitTermination()
     clean = dedup_sensor(with_arrival(spark.read.parquet(src)).select(*jobs.RAW_COLUMNS, "_arrival"))
-    for got, want in (
-        (jobs.episodes(spark, os.path.join(state, "episodes")), sensor.anomaly_episodes(clean)),
-        (jobs.hourly(spark, os.path.join(state, "hours")), sensor.hourly_rollup(clean)),
-    ):
-        assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    got, want = jobs.hourly(spark, os.path.join(state, "hours")), sensor.hourly_rollup(clean)
+    assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert jobs.latest_state(spark, os.path.join(state, "latest")).count() == 2
-    used = merge.versions_before(spark, os.path.join(state, "latest", "latest_state"), 6)
-    assert {r[0] for r in used.select("_batch").distinct().collect()} == {3, 4, 5}
