@@ -18,13 +18,11 @@ START = dt.datetime(2024, 1, 1)
 def _busy_machine(n: int) -> list[tuple]:
     """Readings of one machine, many at equal times, some without value, NaN or far too high."""
     draw = np.random.default_rng(n)
-    odd = {3: None, 50: math.nan, 51: math.inf, 99: 1e300, 120: -999.0}
+    odd = {3: None, 50: math.nan, 51: math.inf, 52: -math.inf, 99: 1e300, 120: -999.0, 150: 2e9, 180: 3e18, 200: math.inf}
     return [(i, "M", START + dt.timedelta(seconds=int(draw.integers(0, 4 * 3600)) // 60 * 60), odd.get(i, round(float(draw.normal(70, 5)), 2))) for i in range(n)]
 
 
 def _mean(values: list[float]) -> float | None:
-    if any(not abs(v) < 1e9 for v in values):
-        return math.nan
     return sum(values) / len(values) if values else None
 
 
