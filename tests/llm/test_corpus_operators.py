@@ -352,3 +352,33 @@ def test_repeated_vectors_are_one_neighbour(spark):
     for query in (0, 20, 40):
         scores = sorted((-float(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query)[:20]
         assert [(r[1], r[2]) for r in sorted(got) if r[0] == query] == [(k + 1, i) for k, (_, i) in enumerate(scores)]
+
+
+# Statements in other words than the templates', and texts that only look like one.
+STATED = {
+    "This program is distributed under the MIT license.": "mit",
+    "Our parser library, released under the Apache 2.0 license since May": "apache",
+    "Source published under the GNU GPL; ask before you sell it": "gpl",
+    "The fonts are licensed under CC BY-SA 3.0 by their makers": "creative-commons",
+    "// SPDX-License-Identifier: MPL-2.0": "mpl",
+    "# SPDX-License-Identifier: GPL-2.0-only": "gpl",
+    "/* SPDX-License-Identifier: BSD-2-Clause */": "bsd",
+    "SPDX-License-Identifier: ISC": "isc",
+    "and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "lgpl",
+    "and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation": "agpl",
+    "SPDX-License-Identifier: NCSA": "unknown",
+    "This tool is provided under the MIT License": "unknown",
+    "This is not released under the MIT License": None,
+    "The parser was never published under the GNU GPL": None,
+    "I like the MIT License more than others": None,
+    "A fishing license is sold at the harbour": None,
+}
+
+
+def test_licences_are_predicted_then_confirmed(spark):
+    docs = _docs(spark, [*(f"{EN}\n\n{s}" for s in STATED), *TEXTS])
+    found = licenses.find_licences(docs, licenses.train(docs)).select("doc_id", "paragraph", "family").collect()
+    assert sorted(map(tuple, found)) == [(i, 2, f) for i, f in enumerate(STATED.values()) if f]
+    for template in (t for ts in licenses.TEMPLATES.values() for t in ts):
+        assert any(w in template.lower() for w in licenses.LICENCE_WORDS)
+    assert licenses.find_licences(_empty(spark), licenses.train(_empty(spark))).isEmpty()
