@@ -1,21 +1,22 @@
 """Mixing document sources to target weights.
 
-Sources get a target number of words by weight. Words are handed out by Sainte-Laguë's rule:
-each goes to the claimant with the highest quotient of its target and twice its words so far
-plus one. They are apportioned to the sources, and those of a source to its shards, so every
-shard gives its share however large the source is. In a shard, documents stand in a seeded
-order on a ring; the shard takes its words from a seeded place of the ring onwards, so a
-quota beyond one round repeats all documents equally.
+Sources get a target number of words by weight, which is cut into blocks of 256 words and one last
+partial block. The blocks of a source are apportioned to its shards by Sainte-Laguë's rule: each
+goes to the shard with the highest quotient of its words and twice its blocks so far plus one. So every
+shard gives its share however large the source is. In a shard, documents stand in a seeded order on a
+ring; the shard gives the blocks from a seeded one onwards, so a quota beyond one round repeats all
+documents equally.
+
+The table of sources stays in Spark, so there may be as many as there are web domains.
 
 Defined results: null texts and texts without words have size 0, and nothing is taken from
 them. Documents without source form a source of their own. Repeated rows count each time.
-The same input gives the same mix on every run.
+The same input gives the same mix on every run. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 
 import numpy as np
 import pandas as pd
@@ -25,24 +26,40 @@ from pyspark.sql import functions as F
 from millwright.llm.text import stored, words
 from millwright.sources.tables import read_raw
 
-MAX_SOURCES = 100_000
+BLOCK_WORDS = 256
 
 
-def share_out(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
-    """Split `total` by weight, no share above `most` times its size; the excess is reshared."""
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(total)
-    while open_:
-        weight = sum(weights[i] for i in open_)
-        full = {i for i in open_ if left * weights[i] / weight > most * sizes[i]}
-        if not full:
-            for i in open_:
-                targets[i] = left * weights[i] / weight
-            break
-        for i in full:
-            targets[i] = most * float(sizes[i])
-        left -= sum(targets[i] for i in full)
-        open_ -= full
-    return targets
+def numbered(sources: DataFrame) -> DataFrame:
+    """`sources` with `number`, from 0, by code point of the source and null last.
+
+    Each task numbers a range of the sources; only the sizes of the ranges are added up in one place.
+    """
+    order = F.col("source").asc_nulls_last()
+    ranges = sources.repartitionByRange(order).sortWithinPartitions(order)
+    ranges = stored(ranges.withColumn("id", F.monotonically_increasing_id()), "mix-sources")
+    ranges = ranges.withColumns({"range": F.shiftright("id", 33), "nth": F.col("id").bitwiseAND(F.lit((1 << 33) - 1))})
+    before = F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.groupBy("range").agg(F.count("*").alias("n")).select("range", F.coalesce(before, F.lit(0)).alias("start"))
+    return ranges.join(starts, "range").withColumn("number", F.col("start") + F.col("nth")).drop("id", "range", "nth", "start")
+
+
+def with_targets(sources: DataFrame, most: float) -> DataFrame:
+    """`sources` (size, weight) with `target`: all sizes together, split by weight.
+
+    No target is above `most` times its size; the excess is reshared among the others.
+    """
+    level, known = float("inf"), -1
+    capped = most * F.col("size")
+    total = sources.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    while True:
+        # Sources that the last level would take more than they may give are full.
+        full = capped < F.lit(level) * F.col("weight") if known >= 0 else F.lit(False)
+        row = sources.agg(
+            F.count_if(full).alias("full"), F.sum(F.when(full, capped)).alias("given"), F.sum(F.when(~full, F.col("weight"))).alias("open")
+        ).first()
+        if row["full"] == known or not row["open"]:
+            return sources.withColumn("target", F.when(full, capped).otherwise(F.lit(level) * F.col("weight")))
+        known, level = row["full"], (total - (row["given"] or 0.0)) / row["open"]
 
 
 def sainte_lague(claims: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:
@@ -85,28 +102,21 @@ def mix(
     """How many words the mix takes from each document.
 
     `docs` needs doc_id, source and text; `weights` go to the sources by code point, null
-    last, again and again. Returns doc_id, text_key (a hash that tells rows with one doc_id
-    apart), size, source_size, target (the source's) and taken.
+    last, again and again. Returns doc_id, text_key (a hash of text and source that tells rows with
+    one doc_id apart), size, source_size, target (the source's) and taken.
     """
-    spark = docs.sparkSession
     sized = stored(
-        docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), F.size(words(F.col("text"))).cast("long").alias("size")),
+        docs.select("doc_id", "source", F.xxhash64("text", "source").alias("text_key"), F.size(words(F.col("text"))).cast("long").alias("size")),
         "mix-sizes",
     )
-    sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs"))
-    rows = sources.limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"a mix can have {MAX_SOURCES} sources at most")
-    rows.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8")))
-    sizes = [r["size"] for r in rows]
-    targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(rows))], sum(sizes), most)
-    quotas = sainte_lague(np.array(targets), round(sum(targets)), np.array([most * s // 1 for s in sizes]))
-    plan = spark.createDataFrame(
-        [
-            (r["source"], s, t, int(q), max(1, math.ceil(r["docs"] / shard_documents)))
-            for r, s, t, q in zip(rows, sizes, targets, quotas)
-        ],
-        "plan_source string, source_size long, target double, words long, shards long",
+    sources = numbered(sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs")))
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("number") % len(weights) + 1).cast("int"))
+    plan = with_targets(stored(sources.withColumn("weight", weight), "mix-weights"), most).select(
+        F.col("source").alias("plan_source"),
+        F.col("size").alias("source_size"),
+        "target",
+        F.least(F.round("target"), F.floor(most * F.col("size"))).cast("long").alias("words"),
+        F.ceil(F.col("docs") / shard_documents).alias("shards"),
     )
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).withColumn(
         "place", F.xxhash64(F.lit(seed), "doc_id", "text_key")
@@ -116,8 +126,10 @@ def mix(
 
     def apportion(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("shard")
-        ring = own["ring"].to_numpy()
-        own["quota"] = sainte_lague(ring, int(own["words"].iloc[0]), np.floor(most * ring))
+        ring, wanted = own["ring"].to_numpy(), int(own["words"].iloc[0])
+        quota = BLOCK_WORDS * sainte_lague(ring, wanted // BLOCK_WORDS, np.floor(most * ring / BLOCK_WORDS))
+        # What is left, less than a block unless the shards are nearly used up, goes word by word.
+        own["quota"] = quota + sainte_lague(ring, wanted - int(quota.sum()), np.floor(most * ring) - quota)
         return own[["plan_source", "shard", "ring", "quota"]]
 
     shares = cells.groupBy("plan_source").applyInPandas(apportion, "plan_source string, shard long, ring long, quota long")
@@ -125,8 +137,9 @@ def mix(
     order = Window.partitionBy("plan_source", "shard").orderBy("place", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     on_ring = placed.withColumn("start", F.coalesce(F.sum("size").over(order), F.lit(0)))
     same = F.col("plan_source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("h"))
-    first = F.pmod(F.xxhash64(F.lit(seed), "shard", "plan_source"), F.greatest("ring", F.lit(1)))
-    # Whole rounds take everything; the rest runs from `first` on and may pass the ring's end.
+    blocks = F.greatest(F.ceil(F.col("ring") / BLOCK_WORDS), F.lit(1))
+    first = BLOCK_WORDS * F.pmod(F.xxhash64(F.lit(seed), "shard", "plan_source"), blocks)
+    # Whole rounds take everything; the rest runs from block `first` on and may pass the ring's end.
     return (
         on_ring.join(shares, same)
         .withColumn("first", first)
@@ -153,7 +166,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         "cast(times as int) _mix_times",
         "row_number() over (partition by doc_id, text_key order by taken) _mix_nth",
     )
-    rows = docs.withColumn("_mix_key", F.xxhash64("text"))
+    rows = docs.withColumn("_mix_key", F.xxhash64("text", "source"))
     nth = F.row_number().over(Window.partitionBy("doc_id", "_mix_key").orderBy("doc_id"))
     same = (
         F.col("doc_id").eqNullSafe(F.col("_mix_id"))

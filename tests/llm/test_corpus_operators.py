@@ -210,8 +210,16 @@ def test_mix_takes_words_from_every_shard_of_a_large_source(spark):
         assert all(rounds * r["size"] <= r["taken"] <= (rounds + 1) * r["size"] for r in own)
 
 
-def test_excess_is_shared_again():
-    assert mixing.share_out([10, 100, 1000], [5.0, 2.0, 1.0], 1110.0, 3.0) == [30.0, 300.0, 780.0]
+def test_excess_is_shared_again(spark):
+    sources = spark.createDataFrame([(10, 5.0), (100, 2.0), (1000, 1.0)], "size long, weight double")
+    assert [r["target"] for r in mixing.with_targets(sources, 3.0).orderBy("size").collect()] == [30.0, 300.0, 780.0]
+
+
+def test_sources_are_numbered_by_code_point(spark):
+    names = [f"s{k}" for k in range(3000)] + ["Z", "é", "\U0001f642", "\uff5e", ""]
+    rows = mixing.numbered(spark.createDataFrame([(n,) for n in [None, *names]], "source string").repartition(5)).collect()
+    assert [r["source"] for r in sorted(rows, key=lambda r: r["number"])] == [*sorted(names), None]
+    assert sorted(r["number"] for r in rows) == list(range(len(names) + 1))
 
 
 def test_languages_are_told_apart(spark):
