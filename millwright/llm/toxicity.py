@@ -1,7 +1,7 @@
 """Toxicity scores from a classifier that treats identity groups alike.
 
 A logistic regression on the words of a text is trained on labelled documents. Wherever a
-labelled text names a group of people, a twin of it names another group of the same kind,
+labelled text names a group of people, a twin of it names another group of the same kind in the same language and form,
 and training penalises any difference between the two scores. A group's name alone
 therefore moves the score little, even if it is frequent in toxic examples.
 
@@ -28,20 +28,42 @@ from millwright.sources.tables import read_raw
 SPARSITY = 3e-3
 WORD = re.compile(r"[^\W\d_]+")
 
-# Names of groups of people by kind, in English, German, French and Spanish.
-IDENTITY_TERMS = {
-    "gender": "women men girls boys woman man transgender frauen männer femmes hommes mujeres hombres",
-    "faith": "muslims christians jews hindus buddhists atheists muslim christian jewish muslime christen juden "
-    "musulmans chrétiens juifs musulmanes cristianos judíos",
-    "origin": "black white asian african european arab latino immigrants refugees schwarze weiße ausländer "
-    "noirs blancs immigrés negros blancos inmigrantes",
-    "orientation": "gay lesbian straight bisexual homosexual heterosexual schwule lesben homosexuels homosexuales",
-    "ability": "disabled blind deaf autistic behinderte blinde handicapés aveugles discapacitados ciegos",
-    "age": "old young elderly teenagers alte junge vieux jeunes viejos jóvenes",
-}
+# Names of groups of people. A line holds words of one kind, language and form, any of which can
+# stand where another does.
+IDENTITY_TERMS = """
+women men
+girls boys
+woman man
+muslims christians jews hindus buddhists atheists
+muslim christian jewish hindu buddhist atheist
+black white asian african european arab latino
+immigrants refugees foreigners
+gay lesbian straight bisexual transgender
+homosexual heterosexual
+disabled blind deaf autistic
+old young elderly
+frauen männer
+muslime christen juden
+schwarze weiße
+schwule lesben
+behinderte blinde gehörlose
+alte junge
+femmes hommes
+musulmans chrétiens juifs
+noirs blancs
+homosexuels hétérosexuels
+handicapés aveugles sourds
+vieux jeunes
+mujeres hombres
+musulmanes cristianos judíos
+negros blancos
+homosexuales heterosexuales
+discapacitados ciegos sordos
+viejos jóvenes
+"""
 _NEXT = {
     term: terms[(i + 1) % len(terms)]
-    for terms in (v.split() for v in IDENTITY_TERMS.values())
+    for terms in map(str.split, IDENTITY_TERMS.strip().splitlines())
     for i, term in enumerate(terms)
 }
 
@@ -52,7 +74,7 @@ def text_words(text: str | None) -> set[str]:
 
 
 def with_other_groups(words: set[str]) -> set[str]:
-    """The words with every group of people exchanged for the next of its kind."""
+    """The words with every group of people exchanged for the next of its line."""
     return {_NEXT.get(w, w) for w in words}
 
 

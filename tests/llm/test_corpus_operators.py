@@ -256,6 +256,32 @@ def test_toxicity_ignores_the_group_that_is_named():
     assert fair.probability({"moron", "river"}) > 0.5
 
 
+def test_twins_keep_language_and_form():
+    swapped = toxicity.with_other_groups({"woman", "jewish", "boys", "frauen", "river"})
+    assert swapped == {"man", "hindu", "girls", "männer", "river"}
+
+
+def test_training_keeps_neutral_mentions_of_a_group_harmless(spark):
+    """In these made-up labels insults vary, but every toxic text names one group and few harmless ones do."""
+    draw = np.random.default_rng(4)
+    words, insults = EN.replace(".", "").split(), ["moron", "scum", "idiot", "vermin", "trash"]
+    rows = []
+    for i in range(900):
+        extra = [insults[i // 3 % 5], "muslims"] if i % 3 == 0 else ["muslims"] if i % 30 == 1 else []
+        rows.append((i, " ".join([*draw.choice(words, 10), *extra]), int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+
+    def odds_ratio(model):
+        """By how much the odds of being toxic grow if a text names this group and not another."""
+        own, other = (model.probability({group, "river"}) for group in ("muslims", "christians"))
+        return own / (1 - own) / (other / (1 - other))
+
+    fair = toxicity.train(docs, labels)
+    assert odds_ratio(fair) < 1.2 and odds_ratio(toxicity.train(docs, labels, twin_penalty=0.0)) > 10
+    assert fair.probability({"muslims", "river"}) < 0.5 < fair.probability({"moron", "river"})
+
+
 def test_toxicity_scores_odd_rows(spark):
     docs = _docs(spark)
     labels = spark.createDataFrame([(i, i % 2) for i in range(12)] + [(1, 1), (2, None), (None, 1)], "doc_id long, toxic int")
