@@ -5,9 +5,9 @@ pivots come, and is posted in the file of each of them together with its place t
 query adds up, from its own nearest pivots' files, how far apart the places are (Spearman's
 footrule). The vectors with the smallest sums are then ranked by exact inner products.
 
-The index is made of blocks, each with its own pivot files, and queries visit every block in
-batches. A task thus holds one block and one batch, at any size of the table. Equal vectors
-count as one in a block's files, so many copies can't crowd out other candidates.
+The index is made of blocks, each with its own pivot files. A block goes to one task once, and the
+queries pass by it some thousands at a time, so a task holds one block at any size of the table.
+Equal vectors count as one in a block's files, so many copies can't crowd out other candidates.
 
 Defined results: vectors that are null, zero, or have null or non-finite parts take no part,
 and neither do vectors whose length differs from most pivots'. Ties go to the smaller id. With
@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +31,8 @@ from millwright.sources.tables import read_raw
 PIVOTS = 256
 POSTED = 32  # nearest pivots that a vector is posted with
 CANDIDATE_SHARE = 0.25  # of a block's vectors, reranked for each query
-BLOCK_ROWS = 8192
-BATCH_QUERIES = 4096
+BLOCK_ROWS = 32_768
+LEAST_BLOCKS = 8  # so that small tables are searched by several tasks
 
 
 def valid_vectors(table: DataFrame) -> DataFrame:
@@ -43,8 +43,13 @@ def valid_vectors(table: DataFrame) -> DataFrame:
 
 
 def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
-    """`pivots` distinct vectors, drawn by a hash of their content."""
-    drawn = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(pivots).collect()
+    """`pivots` distinct vectors, those with the least hashes of their content."""
+    key = F.xxhash64("embedding")
+    distinct = vectors.agg(F.approx_count_distinct(key)).first()[0]
+    # Four times as many as needed pass; only they are compared and sorted.
+    share = min(1.0, 4 * pivots / max(1, distinct))
+    low = vectors.where(key <= F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))))
+    drawn = low.select("embedding").distinct().orderBy(key).limit(pivots).collect()
     rows = [np.array(r[0], np.float64) for r in drawn]
     size = max(map(len, rows), key=[len(r) for r in rows].count, default=0)
     kept = [r for r in rows if len(r) == size]
@@ -64,38 +69,68 @@ def pivot_files(near: np.ndarray, pivots: int) -> list[tuple[np.ndarray, np.ndar
     return list(zip(np.split(member, ends), np.split(place, ends)))
 
 
-def search_block(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query, the ids and inner products of its k nearest found in this block."""
-    order = np.argsort(ids, kind="stable")
-    if (np.diff(ids[order]) == 0).any():
-        order = np.lexsort((*vectors.T[::-1], ids))
-        order = order[np.append(True, np.diff(ids[order]) != 0)]
-    ids, vectors = ids[order], vectors[order]
-    distinct, own = np.unique(vectors, axis=0, return_inverse=True)
-    by_vector = np.argsort(own.ravel(), kind="stable")
-    ends = np.append(0, np.cumsum(np.bincount(own.ravel())))
-    near = nearest_pivots(distinct, pivots)
-    posted, files = near.shape[1], pivot_files(near, len(pivots))
-    wanted = max(10 * k, int(np.ceil(CANDIDATE_SHARE * len(distinct))))
-    query_near = nearest_pivots(queries, pivots)
-    for q, (query_id, query) in enumerate(zip(query_ids, queries)):
-        apart = np.zeros(len(distinct), np.int32)
-        for at, p in enumerate(query_near[q]):
-            member, place = files[p]
-            # Pivots that aren't posted count as if at place `posted`. A pivot that both orders
-            # have thus lowers the footrule of two orders without common pivots by
-            # (posted - at) + (posted - place) - |place - at|; this is half of that.
-            apart[member] += np.maximum(place, at) - posted
-        some = np.argpartition(apart, wanted)[:wanted] if wanted < len(distinct) else np.arange(len(distinct))
-        score = distinct[some] @ query
-        best = some[np.argsort(-score, kind="stable")[: k + 1]]
-        rows = np.concatenate([by_vector[ends[b] : ends[b + 1]][: k + 1] for b in best])
-        rows = rows[ids[rows] != query_id]
-        exact = np.einsum("ij,j->i", vectors[rows], query)
-        top = np.lexsort((ids[rows], -exact))[:k]
-        yield query_id, ids[rows][top], exact[top]
+class Block:
+    """Some of the vectors, with their pivot files."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
+        order = np.argsort(ids, kind="stable")
+        if (np.diff(ids[order]) == 0).any():
+            order = np.lexsort((*vectors.T[::-1], ids))
+            order = order[np.append(True, np.diff(ids[order]) != 0)]
+        self.ids, self.vectors, self.pivots = ids[order], vectors[order], pivots
+        self.distinct, own = np.unique(self.vectors, axis=0, return_inverse=True)
+        self.by_vector = np.argsort(own.ravel(), kind="stable")
+        self.ends = np.append(0, np.cumsum(np.bincount(own.ravel())))
+        near = nearest_pivots(self.distinct, pivots)
+        self.posted, self.files = near.shape[1], pivot_files(near, len(pivots))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each query, its id, and the ids and inner products of its k nearest found in this block."""
+        ids, distinct, ends = self.ids, self.distinct, self.ends
+        wanted = max(10 * k, int(np.ceil(CANDIDATE_SHARE * len(distinct))))
+        for query_id, query, near in zip(query_ids, queries, nearest_pivots(queries, self.pivots)):
+            apart = np.zeros(len(distinct), np.int32)
+            for at, p in enumerate(near):
+                member, place = self.files[p]
+                # Pivots that aren't posted count as if at place `posted`. A pivot that both orders
+                # have thus lowers the footrule of two orders without common pivots by
+                # (posted - at) + (posted - place) - |place - at|; this is half of that.
+                apart[member] += np.maximum(place, at) - self.posted
+            some = np.argpartition(apart, wanted)[:wanted] if wanted < len(distinct) else np.arange(len(distinct))
+            score = distinct[some] @ query
+            best = some[np.argsort(-score, kind="stable")[: k + 1]]
+            rows = np.concatenate([self.by_vector[ends[b] : ends[b + 1]][: k + 1] for b in best])
+            rows = rows[ids[rows] != query_id]
+            exact = np.einsum("ij,j->i", self.vectors[rows], query)
+            top = np.lexsort((ids[rows], -exact))[:k]
+            yield np.full(len(top), query_id), ids[rows][top], exact[top]
+
+
+def _search(pivots: np.ndarray, k: int):
+    """Task that reads blocks, each followed by the queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, block = None, [], None
+        for batch in batches:
+            numbers, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            vectors = batch.column("embedding").flatten().to_numpy().reshape(-1, pivots.shape[1]).astype(np.float64)
+            ids = batch.column("vec_id").to_numpy()
+            new = np.flatnonzero((np.diff(numbers) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+            for part in np.split(np.arange(len(ids)), new):
+                if not len(part):
+                    continue
+                if numbers[part[0]] != number:
+                    number, held, block = numbers[part[0]], [], None
+                if not asks[part[0]]:
+                    held.append((ids[part], vectors[part]))
+                    continue
+                if held:
+                    block, held = Block(*map(np.concatenate, zip(*held)), pivots), []
+                if block:
+                    found = zip(*block.search(ids[part], vectors[part], k))
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, map(np.concatenate, found))), ["query_id", "vec_id", "score"])
+
+    return run
 
 
 def nearest(table: DataFrame, is_query: str, k: int = 20) -> DataFrame:
@@ -106,30 +141,16 @@ def nearest(table: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     """
     vectors = stored(valid_vectors(table), "vectors")
     pivots = choose_pivots(vectors)
-    width = pivots.shape[1]
-    same = vectors.where(F.size("embedding") == width)
-    asked = stored(same.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
-    blocks, batches = max(1, -(-same.count() // BLOCK_ROWS)), max(1, -(-asked.count() // BATCH_QUERIES))
-
-    def spread(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        """Rows dealt into `parts` by their id, with a copy for each part of the other side."""
-        every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)
-        return rows.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own), every)
-
-    left = spread(same, "block", blocks, "batch", batches).groupBy("block", "batch")
-    right = spread(asked, "batch", batches, "block", blocks).groupBy("block", "batch")
-
-    def search(own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        asked, ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-        if len(own) and len(queries):
-            a, b = (np.stack(x["embedding"].to_numpy()).astype(np.float64) for x in (own, queries))
-            for query, found, score in search_block(own["vec_id"].to_numpy(), a, queries["vec_id"].to_numpy(), b, pivots, k):
-                asked.append(np.full(len(found), query))
-                ids.append(found)
-                scores.append(score)
-        return pd.DataFrame({"query_id": np.concatenate(asked), "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
-
-    found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score double")
+    same = vectors.where(F.size("embedding") == pivots.shape[1])
+    asked = same.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    blocks = max(LEAST_BLOCKS, -(-same.count() // BLOCK_ROWS))
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    rows = same.select(own.alias("block"), F.lit(False).alias("asks"), "vec_id", "embedding").unionByName(
+        asked.select(every.alias("block"), F.lit(True).alias("asks"), "vec_id", "embedding")
+    )
+    rows = rows.repartitionById(blocks, "block").sortWithinPartitions("block", "asks")
+    found = rows.mapInArrow(_search(pivots, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
