@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.duck import BREACH_SQL, first_per_key_sql, parse_sql
@@ -17,6 +17,9 @@ from millwright.plans.sensor import readings, timed
 from millwright.plans.silver import dedup_maintenance
 
 # Issue categories (trimmed, lower-cased) and the pivot column each one fills.
+# The issue category of planned work; all others are corrective.
+PREVENTIVE = "preventive service"
+
 ISSUE_COLUMNS: dict[str, str] = {
     "bearing wear": "bearing_wear",
     "overheating": "overheating",
@@ -124,6 +127,56 @@ def run_maintenance_sensor_shift(spark: SparkSession, root: str) -> DataFrame:
     return sensor_shift(readings(spark, root), events(spark, root))
 
 
+def note_terms(maintenance: DataFrame) -> DataFrame:
+    """Words of technicians' notes per issue category, and how typical each is of its category.
+
+    Keyness is the log-likelihood ratio of word and category, negative where the word is rarer
+    than elsewhere. Notes are reduced to counts per category and word before anything else
+    is compared.
+    """
+    noted = maintenance.select(normalize_key("issue_type").alias("issue_key"), "notes").where("issue_key is not null and notes is not null")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("notes"), F.lit(r"([\p{L}\p{M}]+)"), 1))
+    counts = noted.select("issue_key", F.explode(words).alias("word")).groupBy("issue_key", "word").agg(F.count("*").alias("events"))
+    sizes = noted.groupBy("issue_key").agg(F.count("*").alias("own"))
+    everything = Window.partitionBy()
+    sizes = sizes.withColumn("total", F.sum("own").over(everything))  # one row per category
+    with_word = F.sum("events").over(Window.partitionBy("word"))
+    rows = counts.withColumn("with_word", with_word).join(sizes, "issue_key")
+    own, total, events_, all_ = (F.col(c) for c in ("own", "total", "events", "with_word"))
+
+    def part(seen, row, column):
+        return F.when(seen > 0, seen * F.log(seen * total / (row.cast("double") * column))).otherwise(0.0)
+
+    ratio = 2 * (
+        part(events_, own, all_)
+        + part(own - events_, own, total - all_)
+        + part(all_ - events_, total - own, all_)
+        + part(total - own - all_ + events_, total - own, total - all_)
+    )
+    rows = rows.withColumns({"share": events_ / own, "other_share": F.try_divide(all_ - events_, total - own)})
+    sign = F.when(F.col("share") < F.col("other_share"), -1.0).otherwise(1.0)
+    return rows.select("issue_key", "word", "events", "share", "other_share", F.round(sign * ratio, 6).alias("keyness"))
+
+
+def run_repair_note_terms(spark: SparkSession, root: str) -> DataFrame:
+    return note_terms(events(spark, root))
+
+
+REPAIR_NOTE_TERMS_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS id, lower(regexp_replace(issue_type, '^\\s+|\\s+$', '', 'g')) AS k, notes
+           FROM ({first_per_key_sql('maintenance_logs', 'log_id')}) WHERE issue_type IS NOT NULL AND notes IS NOT NULL),
+w AS (SELECT DISTINCT id, k, unnest(regexp_extract_all(lower(notes), '[\\p{{L}}\\p{{M}}]+')) AS word FROM e),
+a AS (SELECT k, word, count(*) AS o11 FROM w GROUP BY ALL),
+g AS (SELECT k, word, o11::DOUBLE AS o11, (SELECT count(*) FROM e WHERE e.k = a.k) AS r1, (SELECT count(*) FROM e) AS n,
+             sum(o11) OVER (PARTITION BY word)::DOUBLE AS c1 FROM a),
+o AS (SELECT *, unnest([o11, r1 - o11, c1 - o11, n - r1 - c1 + o11]) AS o,
+             unnest([r1 * c1 / n, r1 * (n - c1) / n, (n - r1) * c1 / n, (n - r1) * (n - c1) / n]) AS x FROM g)
+SELECT k, word, o11::BIGINT, o11 / r1 AS share, CASE WHEN n > r1 THEN (c1 - o11) / (n - r1) END AS other,
+       round(2 * sum(CASE WHEN o > 0 THEN o * ln(o / x) ELSE 0 END) * CASE WHEN share < other THEN -1 ELSE 1 END, 6)
+FROM o GROUP BY k, word, o11, r1, n, c1
+"""
+
+
 def mean_time_between(maintenance: DataFrame) -> DataFrame:
     """Mean hours between consecutive events: the span over (events - 1)."""
     agg = timed_events(maintenance).groupBy("machine_id").agg(

@@ -6,6 +6,8 @@ third of all rows does not overload a task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,21 +16,20 @@ from millwright.functions.limits import any_breach
 from millwright.functions.text import normalize_key
 from millwright.plans.common import raw
 from millwright.plans.gold import DAILY_PRODUCTION_SQL, daily_production
-from millwright.plans.maintenance import events, timed_events
+from millwright.plans.maintenance import PREVENTIVE, events, timed_events
 from millwright.plans.models import first_machine_type
 from millwright.plans.sensor import readings, timed
 from millwright.plans.silver import SILVER_MAINTENANCE_SQL, SILVER_SENSOR_SQL, clean_production
 
-PREVENTIVE = "preventive service"
 _DAY_MICROS = 86_400_000_000
 
 
-def repair_survival_curves(machines: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """Share of machines per type still free of a corrective event so many days after the last one.
+def spell_lengths(machines: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """How many spells between corrective events ended after so many days, per machine type.
 
-    The product-limit estimate: a spell runs from one day with corrective events to the machine's
-    next. The last one is still open on the latest day on record, so it counts as at risk up to
-    its length but never as a failure. `machines` carries its stored position `_arrival`.
+    A spell runs from one day with corrective events to the machine's next. The last one is still
+    open on the latest day on record, so it ends there without a failure. `machines` carries its
+    stored position `_arrival`. Returns machine_type, days, ended and failures.
     """
     timed_ = timed_events(maintenance).select("machine_id", F.to_date("event_time").alias("day"), normalize_key("issue_type").alias("issue"))
     end = timed_.agg(F.max("day")).first()[0]
@@ -37,11 +38,20 @@ def repair_survival_curves(machines: DataFrame, maintenance: DataFrame) -> DataF
     spells = repairs.withColumn("next", following).select(
         "machine_id", F.date_diff(F.coalesce("next", F.lit(end).cast("date")), "day").alias("days"), F.col("next").isNotNull().alias("failed")
     )
-    lengths = (
+    return (
         spells.join(first_machine_type(machines), "machine_id", "left")
         .groupBy("machine_type", "days")
         .agg(F.count("*").alias("ended"), F.count_if("failed").alias("failures"))
     )
+
+
+def repair_survival_curves(machines: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Share of machines per type still free of a corrective event so many days after the last one.
+
+    The product-limit estimate: an open spell counts as at risk up to its length but never as a
+    failure.
+    """
+    lengths = spell_lengths(machines, maintenance)
     # One row per type and length from here on.
     longer = Window.partitionBy("machine_type").orderBy(F.desc("days"))
     up_to = Window.partitionBy("machine_type").orderBy("days")
@@ -54,6 +64,57 @@ def run_repair_survival_curves(spark: SparkSession, root: str) -> DataFrame:
     return repair_survival_curves(raw(spark, root, "machines", arrival=True), events(spark, root))
 
 
+def weibull_fit(days: np.ndarray, ended: np.ndarray, failures: np.ndarray) -> tuple[float, float] | None:
+    """Most likely shape and scale of a Weibull distribution, given how many spells had each length.
+
+    Spells that ended without failure outlasted their length. Without a failure before the greatest
+    length no most likely value exists.
+    """
+    longest = days.max()
+    if not failures[days < longest].sum():
+        return None
+    part = days / longest
+    logs, failed = np.log(part), failures.sum()
+    mean_log = (failures * logs).sum() / failed
+
+    def slope(shape: float) -> float:
+        """Falls through 0 at the most likely shape."""
+        weight = ended * part**shape
+        return 1 / shape + mean_log - (weight * logs).sum() / weight.sum()
+
+    low = high = 1.0
+    while slope(low) < 0:
+        low /= 2
+    while slope(high) > 0:
+        high *= 2
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if slope(middle) > 0 else (low, middle)
+    return low, longest * ((ended * part**low).sum() / failed) ** (1 / low)
+
+
+def failure_wearout(machines: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """How the risk of a failure changes with the time since the last repair, per machine type.
+
+    A shape above 1 means that risk grows, so that preventive replacement can pay; median_days is
+    the time by which half of the spells fail. Spells of length 0 are left out. A fit reads one row
+    per length in days, however many machines a type has.
+    """
+
+    def fit(lengths: pd.DataFrame) -> pd.DataFrame:
+        days, ended, failures = (lengths[c].to_numpy(float) for c in ("days", "ended", "failures"))
+        found = weibull_fit(days, ended, failures)
+        shape, scale = found or (None, None)
+        row = (lengths["machine_type"].iloc[0], int(ended.sum()), int(failures.sum()), shape, scale)
+        return pd.DataFrame([(*row, scale * np.log(2) ** (1 / shape) if found else None)])
+
+    schema = "machine_type string, spells long, failures long, shape double, scale double, median_days double"
+    return spell_lengths(machines, maintenance).where("days > 0").groupBy("machine_type").applyInPandas(fit, schema)
+
+
+def run_failure_wearout_fit(spark: SparkSession, root: str) -> DataFrame:
+    return failure_wearout(raw(spark, root, "machines", arrival=True), events(spark, root))
+
+
 def service_due_report(machines: DataFrame, sensor: DataFrame, maintenance: DataFrame, production: DataFrame) -> DataFrame:
     """Time, output and warnings since each machine's last maintenance, against its usual interval."""
     first, last, n = F.min("event_time"), F.max("event_time"), F.count("*")
