@@ -3,24 +3,26 @@
 Each job reads a folder of arriving files with a declared schema and keeps its progress and state
 in a checkpoint folder, so it can stop at any point and resume without losing or repeating input.
 
-What must be remembered lies in Spark's own state store: the first arrival of each reading id, and
-the latest reading of each machine. Both are streaming aggregates in update mode, so a micro-batch
-touches only the keys that occur in it. Its result is stored as partition `_batch=N`, which a
-repeated micro-batch replaces. Hourly sums and anomaly episodes of different micro-batches add up,
-so they are put together when they are read, and a late reading lands in its own hour or episode.
-
-On large streams, let the state live in RocksDB on the executors' disks
-(`spark.sql.streaming.stateStore.providerClass`, see `millwright.session`).
+What must be remembered lies in Spark's own state store: the reading ids that have arrived, and the
+latest reading of each machine. Ids are kept in packed blocks, a few bytes or less for each, so the
+state stays small beside the readings. A micro-batch touches only the blocks and machines that occur
+in it. Its result is stored as partition `_batch=N`, which a repeated micro-batch replaces. Hourly
+sums and anomaly episodes of different micro-batches add up, so they are put together when they are
+read, and a late reading lands in its own hour or episode.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millwright.functions.duck import parse_sql
 from millwright.functions.limits import ANOMALY_LABEL, any_breach
@@ -33,6 +35,13 @@ from millwright.sources.tables import ARRIVAL, RAW_SCHEMAS, with_arrival
 SENSOR_SCHEMA = RAW_SCHEMAS["sensor_readings"]
 RAW_COLUMNS = [f.name for f in SENSOR_SCHEMA.fields]
 
+# Parts of a row's stored position that tell rows of a stream apart.
+_POSITION = ["_folder", "_part", "_file", "_row"]
+
+# The ids seen are kept in blocks of 2^15 consecutive ids, which share this many places.
+BLOCK_BITS = 15
+BLOCKS = 8192
+
 
 def sensor_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Arriving reading files with a declared schema and their stored position."""
@@ -72,19 +81,48 @@ def start_sensor_ingest(
 # --- jobs with state ---------------------------------------------------------
 
 
+def _first_of_each(rows: pd.DataFrame) -> pd.DataFrame:
+    """The earliest row of each `_id`."""
+    repeated = rows["_id"].duplicated(keep=False)
+    if not repeated.any():
+        return rows
+    first = rows[repeated].sort_values(_POSITION, na_position="first").drop_duplicates("_id")
+    return pd.concat([rows[~repeated], first])
+
+
+def _unseen(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first arrivals among one block's rows whose ids are not in its state, which then holds them."""
+    seen = np.empty(0, np.int64)
+    if state.exists:
+        seen = np.cumsum(np.frombuffer(zlib.decompress(state.get[0]), np.int64))
+    new = None
+    for rows in chunks:
+        rows = rows[~np.isin(rows["_id"].to_numpy(), seen)]
+        new = _first_of_each(rows if new is None else pd.concat([new, rows]))
+    if new is not None and len(new):
+        # Steps between sorted ids are mostly small and alike, so they take little room.
+        ids = np.sort(np.append(seen, new["_id"].to_numpy()))
+        state.update((zlib.compress(np.diff(ids, prepend=np.int64(0)).tobytes(), 1),))
+        yield new[RAW_COLUMNS]
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """The readings of a stream whose reading_id has not arrived before; null ids are one id.
 
-    The state is each id's first arrival. Every id of a micro-batch comes out of the aggregate again; it
-    is new if its first arrival has the time of this micro-batch, which Spark logs with its input.
+    The state is the set of ids seen, in blocks of consecutive ids. Ids that grow with arrival put a
+    micro-batch into a few blocks; scattered ids share a fixed number of them.
     """
-    now = F.current_timestamp()
-    row = F.struct(*[c for c in RAW_COLUMNS if c != "reading_id"])
-    rows = stream.select("reading_id", row.alias("row"), now.alias("seen"), ARRIVAL)
-    kept = rows.groupBy("reading_id").agg(
-        F.min_by("row", F.struct("seen", ARRIVAL)).alias("row"), F.min("seen").alias("first"), F.max("seen").alias("last")
+    block = F.pmod(F.xxhash64(F.shiftright("reading_id", BLOCK_BITS)), F.lit(BLOCKS))
+    rows = stream.select(
+        F.when(F.col("reading_id").isNotNull(), block).alias("_block"),
+        F.coalesce("reading_id", F.lit(0)).alias("_id"),
+        *[F.col(f"{ARRIVAL}.{c[1:]}").alias(c) for c in _POSITION],
+        # As text, null and NaN stay apart in pandas and long integers stay exact.
+        *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS],
     )
-    return kept.where(F.col("first") == F.col("last")).select("reading_id", "row.*").select(*RAW_COLUMNS)
+    text = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    new = rows.groupBy("_block").applyInPandasWithState(_unseen, text, "ids binary", "update", GroupStateTimeout.NoTimeout)
+    return new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SENSOR_SCHEMA.fields])
 
 
 def _store_batches(
@@ -94,6 +132,7 @@ def _store_batches(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         write_batch(prepare(batch), target, batch_id)
+        batch.unpersist()
 
     return _start(df.writeStream.outputMode("update").foreachBatch(step), checkpoint, available_now)
 
@@ -210,7 +249,8 @@ def start_episode_stream(
     new = new.select("machine_id", parse_mixed("timestamp").alias("ts")).where(F.col("ts").isNotNull())
     return _store_batches(
         new, os.path.join(state_dir, "episodes"), checkpoint, available_now,
-        lambda batch: sessionize(batch, ["machine_id"], "ts", gap_seconds),
+        # Episodes read the batch several times, which must not go through the state again.
+        lambda batch: sessionize(batch.persist(), ["machine_id"], "ts", gap_seconds),
     )
 
 

@@ -66,9 +66,30 @@ def test_streams_in_small_batches_with_an_empty_first_file(spark):
     src, state = os.path.join(base, "src"), os.path.join(base, "state")
     spark.createDataFrame([], RAW_SCHEMAS["sensor_readings"]).write.parquet(os.path.join(src, "arrival=900"))
     _feed(spark, _made_up_readings(), src, 3, range(3))
-    for name, start in (("hours", jobs.start_hourly_stream), ("latest", jobs.start_latest_state_stream)):
+    jobs_by_name = {
+        "hours": jobs.start_hourly_stream, "latest": jobs.start_latest_state_stream, "episodes": jobs.start_episode_stream
+    }
+    for name, start in jobs_by_name.items():
         start(spark, src, os.path.join(state, name), os.path.join(base, "ck", name), max_files=1).awaitTermination()
     clean = dedup_sensor(with_arrival(spark.read.parquet(src)).select(*jobs.RAW_COLUMNS, "_arrival"))
     got, want = jobs.hourly(spark, os.path.join(state, "hours")), sensor.hourly_rollup(clean)
     assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert jobs.latest_state(spark, os.path.join(state, "latest")).count() == 2
+    got, want = jobs.episodes(spark, os.path.join(state, "episodes")), sensor.anomaly_episodes(clean)
+    assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_state_of_seen_ids_stays_small_and_exact(spark):
+    # Made-up readings: two runs of consecutive ids, ids near both ends of the range, missing ids and measures.
+    nan, big = float("nan"), 2**63 - 1
+    rows = [(i, "MA", "N/A", 1.5, None, nan, big - 1) for i in [*range(20_000), *range(10_000, 30_000), big, -big, None, None]]
+    base = scratch_dir(spark, "stream-test")
+    src, state, ck = (os.path.join(base, x) for x in ("src", "state", "ck"))
+    for part in range(2):
+        _feed(spark, rows[::-1], src, 2, [part])
+        jobs.start_sensor_dedup(spark, src, state, ck).awaitTermination()
+    got = jobs.deduplicated(spark, state).collect()
+    assert sorted((r[0] is not None, r[0] or 0) for r in got) == sorted({(i is not None, i or 0) for i, *_ in rows})
+    assert all(r[3:5] == (1.5, None) and r[5] != r[5] and r[6] == big - 1 for r in got)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(ck, "state"))
+    assert files.agg({"length": "sum"}).first()[0] < 4 * 30_000
