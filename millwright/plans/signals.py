@@ -200,9 +200,7 @@ def limit_breach_forecast(sensor: DataFrame, first_day: str = FIRST_FORECAST) ->
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for k, days in enumerate(rows["days"]):
-                day = np.array([d["number"] for d in days])
-                peaks = np.array([d["value"] for d in days])
+            for k, (day, peaks) in enumerate(zip(rows["day"], rows["peaks"])):
                 forecast, breach = peak_forecasts(peaks, day, LIMITS[rows["measure"].iloc[k]])
                 yield pd.DataFrame(
                     {
@@ -217,6 +215,8 @@ def limit_breach_forecast(sensor: DataFrame, first_day: str = FIRST_FORECAST) ->
 
     day = F.struct(F.unix_date("day").alias("number"), "value")
     history = _daily(sensor, F.max).groupBy("machine_id", "measure").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    # Plain arrays stay packed in Python; structs would become one dictionary for each day.
+    history = history.select("machine_id", "measure", F.col("days.number").alias("day"), F.col("days.value").alias("peaks"))
     schema = "machine_id string, measure string, number int, actual double, forecast double, days_to_breach int"
     return (
         history.mapInPandas(predict, schema)

@@ -99,6 +99,17 @@ def test_planted_shift_is_found_and_noise_is_not(spark):
     assert found[0]["change"] is None and found[1]["change"] == pytest.approx(4, abs=1)
 
 
+def test_daily_peaks_reach_python_as_plain_arrays(spark, monkeypatch):
+    sensor, given = readings(spark, data_dir("sf0.001")), []
+    frame = type(sensor)
+    plain = frame.mapInPandas
+    monkeypatch.setattr(frame, "mapInPandas", lambda df, *args: given.append(df) or plain(df, *args))
+    signals.limit_breach_forecast(sensor)
+    assert [dict(df.dtypes) for df in given] == [
+        {"machine_id": "string", "measure": "string", "day": "array<int>", "peaks": "array<double>"}
+    ]
+
+
 def test_forecast_beats_repeating_the_last_peak(spark):
     sensor = readings(spark, data_dir("sf0.01"))
     got = signals.limit_breach_forecast(sensor)
