@@ -10,9 +10,10 @@ medians, per-type statistics), and saved to the given folder on shared storage.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import GBTRegressor
@@ -248,6 +249,18 @@ def run_anomaly_score_model(spark: SparkSession, root: str, out_root: str | None
 
 # --- operating regimes ----------------------------------------------------------
 
+TASK_ROWS = 1_000_000
+
+
+def in_even_tasks(df: DataFrame, most_rows: int = TASK_ROWS) -> DataFrame:
+    """The rows in partitions of about `most_rows` at most; smaller partitions stay as they are.
+
+    k-means keeps its input unpacked in memory and reads it in every round. A file partition of a
+    few packed numbers a row unpacks to many times its size.
+    """
+    parts = math.ceil(df.count() / most_rows)
+    return df.repartition(parts) if parts > df.rdd.getNumPartitions() else df
+
 
 def operating_regimes(sensor: DataFrame, model_path: str, k: int = 4) -> DataFrame:
     """Cluster readings into `k` regimes with k-means on standardised measures.
@@ -259,15 +272,16 @@ def operating_regimes(sensor: DataFrame, model_path: str, k: int = 4) -> DataFra
     # Imputer, scaler and k-means each pass over the input; store it once.
     base = persist(base, model_path + "_input")
     cols = list(MEASURES)
-    pipe = Pipeline(
+    scaling = Pipeline(
         stages=[
             Imputer(inputCols=cols, outputCols=[f"{c}_f" for c in cols], strategy="mean"),
             VectorAssembler(inputCols=[f"{c}_f" for c in cols], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(featuresCol="features", predictionCol="regime", k=k, seed=11, maxIter=30),
         ]
-    )
-    model = pipe.fit(base)
+    ).fit(base)
+    kmeans = KMeans(featuresCol="features", predictionCol="regime", k=k, seed=11, maxIter=30)
+    regimes = kmeans.fit(in_even_tasks(scaling.transform(base).select("features")))
+    model = PipelineModel([*scaling.stages, regimes])
     model.write().overwrite().save(model_path)
     return model.transform(base).select(
         "reading_id", "machine_id", *cols, F.col("regime").cast("int").alias("regime")

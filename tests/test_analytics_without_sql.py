@@ -135,6 +135,13 @@ def test_downtime_model_beats_mean_on_odd_ids(spark):
     assert mae_model < mae_mean
 
 
+def test_large_partitions_are_split_for_k_means(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    split = models.in_even_tasks(rows, 100)
+    assert split.rdd.getNumPartitions() == 10 and split.distinct().count() == 1000
+    assert models.in_even_tasks(rows, 600).rdd.getNumPartitions() == 2
+
+
 def test_regimes_and_anomaly_scores_cover_every_reading(spark):
     root = data_dir(SF)
     n = dedup_sensor(read_raw(spark, root, "sensor_readings", arrival=True)).count()
