@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DoubleType, StringType
 
 from millwright.functions.duck import parse_sql
 from millwright.functions.limits import ANOMALY_LABEL, any_breach
@@ -30,13 +31,13 @@ from millwright.functions.timeparse import parse_mixed
 from millwright.operators.joins import enrich
 from millwright.operators.merge import write_batch
 from millwright.operators.timeseries import merge_intervals, sessionize
-from millwright.sources.tables import ARRIVAL, RAW_SCHEMAS, with_arrival
+from millwright.sources.tables import ARRIVAL, RAW_SCHEMAS, file_position, with_arrival
 
 SENSOR_SCHEMA = RAW_SCHEMAS["sensor_readings"]
 RAW_COLUMNS = [f.name for f in SENSOR_SCHEMA.fields]
 
-# Parts of a row's stored position that tell rows of a stream apart.
-_POSITION = ["_folder", "_part", "_file", "_row"]
+# Path of the file that a reading arrived in.
+PATH = "_path"
 
 # The ids seen are kept in blocks of 2^15 consecutive ids, which share this many places.
 BLOCK_BITS = 15
@@ -48,7 +49,8 @@ def sensor_stream(spark: SparkSession, source_dir: str, max_files: int | None =
     reader = spark.readStream.schema(SENSOR_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return with_arrival(reader.parquet(source_dir)).select(*RAW_COLUMNS, ARRIVAL)
+    rows = reader.parquet(source_dir).select(*RAW_COLUMNS, "_metadata", F.col("_metadata.file_path").alias(PATH))
+    return with_arrival(rows).select(*RAW_COLUMNS, PATH, ARRIVAL)
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -70,7 +72,7 @@ def start_sensor_ingest(
     restarted query neither loses nor repeats a batch. The load time is the
     micro-batch's time.
     """
-    df = sensor_stream(spark, source_dir, max_files).drop(ARRIVAL)
+    df = sensor_stream(spark, source_dir, max_files).select(*RAW_COLUMNS)
     df = df.withColumns(
         {"source_file": F.lit("sensor_readings.csv"), "ingestion_timestamp": F.current_timestamp()}
     )
@@ -81,13 +83,16 @@ def start_sensor_ingest(
 # --- jobs with state ---------------------------------------------------------
 
 
-def _first_of_each(rows: pd.DataFrame) -> pd.DataFrame:
+def _first_of_each(chunks: list[pd.DataFrame]) -> pd.DataFrame:
     """The earliest row of each `_id`."""
+    rows = pd.concat(chunks) if len(chunks) > 1 else chunks[0]
     repeated = rows["_id"].duplicated(keep=False)
     if not repeated.any():
         return rows
-    first = rows[repeated].sort_values(_POSITION, na_position="first").drop_duplicates("_id")
-    return pd.concat([rows[~repeated], first])
+    again = rows[repeated]
+    places = {path: place for place, path in enumerate(sorted(again[PATH].unique(), key=file_position))}
+    again = again.assign(_place=again[PATH].map(places)).sort_values(["_place", "_row"])
+    return pd.concat([rows[~repeated], again.drop_duplicates("_id").drop(columns="_place")])
 
 
 def _unseen(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -95,34 +100,58 @@ def _unseen(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     seen = np.empty(0, np.int64)
     if state.exists:
         seen = np.cumsum(np.frombuffer(zlib.decompress(state.get[0]), np.int64))
-    new = None
+    new, found, waiting = [], 0, 0
     for rows in chunks:
-        rows = rows[~np.isin(rows["_id"].to_numpy(), seen)]
-        new = _first_of_each(rows if new is None else pd.concat([new, rows]))
-    if new is not None and len(new):
+        rows = _first_of_each([rows[~np.isin(rows["_id"].to_numpy(), seen)]])
+        new.append(rows)
+        waiting += len(rows)
+        # Chunks are put together each time the rows have doubled, so many repeats take little memory.
+        if waiting > max(found, 100_000):
+            new, waiting = [_first_of_each(new)], 0
+            found = len(new[0])
+    first = _first_of_each(new) if new else pd.DataFrame()
+    if len(first):
         # Steps between sorted ids are mostly small and alike, so they take little room.
-        ids = np.sort(np.append(seen, new["_id"].to_numpy()))
+        ids = np.sort(np.append(seen, first["_id"].to_numpy()))
         state.update((zlib.compress(np.diff(ids, prepend=np.int64(0)).tobytes(), 1),))
-        yield new[RAW_COLUMNS]
+        yield first.loc[first["_wanted"], [c for c in first.columns if c not in ("_block", "_id", PATH, "_row", "_wanted")]]
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """The readings of a stream whose reading_id has not arrived before; null ids are one id.
+def first_arrivals(stream: DataFrame, columns: Sequence[str] = RAW_COLUMNS, where: Column | None = None) -> DataFrame:
+    """`columns` of the readings whose reading_id has not arrived before; null ids are one id.
+
+    Of these, only those that meet `where` are passed on; the ids of the others count as arrived, too.
 
     The state is the set of ids seen, in blocks of consecutive ids. Ids that grow with arrival put a
     micro-batch into a few blocks; scattered ids share a fixed number of them.
     """
     block = F.pmod(F.xxhash64(F.shiftright("reading_id", BLOCK_BITS)), F.lit(BLOCKS))
+    wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    kinds = {f.name: f.dataType for f in SENSOR_SCHEMA.fields if f.name in columns}
+    # pandas takes null and NaN for the same, so numbers travel without either, and `_gaps` has two bits for each column.
+    sent, gaps, got = [], F.lit(0), []
+    for k, (name, kind) in enumerate(kinds.items()):
+        c = F.col(name)
+        if isinstance(kind, StringType):
+            sent.append(F.when(wanted, c).alias(name))
+            got.append(c)
+            continue
+        nan = F.isnan(c) if isinstance(kind, DoubleType) else F.lit(False)
+        sent.append(F.when(wanted & c.isNotNull() & ~nan, c).otherwise(F.lit(0).cast(kind)).alias(name))
+        null_bit, nan_bit = 1 << 2 * k, 2 << 2 * k
+        gaps = gaps + F.when(c.isNull(), null_bit).when(nan, nan_bit).otherwise(0)
+        whole = F.when(F.col("_gaps").bitwiseAND(null_bit) == 0, c)
+        if isinstance(kind, DoubleType):
+            whole = F.when(F.col("_gaps").bitwiseAND(nan_bit) != 0, F.lit(float("nan"))).otherwise(whole)
+        got.append(whole.alias(name))
     rows = stream.select(
         F.when(F.col("reading_id").isNotNull(), block).alias("_block"),
-        F.coalesce("reading_id", F.lit(0)).alias("_id"),
-        *[F.col(f"{ARRIVAL}.{c[1:]}").alias(c) for c in _POSITION],
-        # As text, null and NaN stay apart in pandas and long integers stay exact.
-        *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS],
+        F.coalesce("reading_id", F.lit(0)).alias("_id"), PATH, F.col(f"{ARRIVAL}.row").alias("_row"),
+        wanted.alias("_wanted"), *sent, gaps.alias("_gaps"),
     )
-    text = ", ".join(f"{c} string" for c in RAW_COLUMNS)
-    new = rows.groupBy("_block").applyInPandasWithState(_unseen, text, "ids binary", "update", GroupStateTimeout.NoTimeout)
-    return new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SENSOR_SCHEMA.fields])
+    schema = ", ".join([*(f"{name} {kind.simpleString()}" for name, kind in kinds.items()), "_gaps int"])
+    new = rows.groupBy("_block").applyInPandasWithState(_unseen, schema, "ids binary", "update", GroupStateTimeout.NoTimeout)
+    return new.select(*got)
 
 
 def _store_batches(
@@ -155,7 +184,7 @@ def start_anomaly_stream(
     available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
     """Append first-arrival, out-of-limit readings with their machine type."""
-    flagged = first_arrivals(sensor_stream(spark, source_dir, max_files)).where(any_breach()).select(
+    flagged = first_arrivals(sensor_stream(spark, source_dir, max_files), where=any_breach()).select(
         "reading_id", "machine_id", parse_mixed("timestamp").alias("timestamp"),
         "temperature", "vibration", "pressure", F.lit(ANOMALY_LABEL).alias("anomaly_flag"),
     )
@@ -187,7 +216,8 @@ def start_hourly_stream(
             aggs += [F.count(v).alias(f"n_{m}"), F.sum(v).alias(f"s_{m}")]
         return new.groupBy("machine_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(*aggs)
 
-    new = first_arrivals(sensor_stream(spark, source_dir, max_files)).withColumn("ts", parse_mixed("timestamp"))
+    columns = ["machine_id", "timestamp", *_HOURLY_MEASURES]
+    new = first_arrivals(sensor_stream(spark, source_dir, max_files), columns).withColumn("ts", parse_mixed("timestamp"))
     target = os.path.join(state_dir, "hourly_sums")
     return _store_batches(new.where(F.col("ts").isNotNull()), target, checkpoint, available_now, sums)
 
@@ -245,7 +275,7 @@ def start_episode_stream(
     Each micro-batch stores the episodes that its own readings make. A later reading can only
     join episodes, never split them, so `episodes` merges them in any order of arrival.
     """
-    new = first_arrivals(sensor_stream(spark, source_dir, max_files)).where(any_breach())
+    new = first_arrivals(sensor_stream(spark, source_dir, max_files), ["machine_id", "timestamp"], any_breach())
     new = new.select("machine_id", parse_mixed("timestamp").alias("ts")).where(F.col("ts").isNotNull())
     return _store_batches(
         new, os.path.join(state_dir, "episodes"), checkpoint, available_now,

@@ -93,3 +93,18 @@ def test_state_of_seen_ids_stays_small_and_exact(spark):
     assert all(r[3:5] == (1.5, None) and r[5] != r[5] and r[6] == big - 1 for r in got)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(ck, "state"))
     assert files.agg({"length": "sum"}).first()[0] < 4 * 30_000
+
+
+def test_first_arrivals_pass_on_only_the_wanted_columns_and_rows(spark):
+    # Made-up readings: the first copies of 1 and 3 are within the limits, and 2 has missing measures.
+    nan = float("nan")
+    rows = [(1, "MA", "N/A", 70.0, 1.0, 100.0, None), (2, "MB", None, nan, None, 100.0, 2**60 + 1), (3, "MA", "N/A", None, 1.0, 1.0, 5)]
+    rows += [(1, "MA", "N/A", 99.0, 1.0, 100.0, 7), (3, "MA", "N/A", 99.0, 1.0, 100.0, 7), (4, "MC", "N/A", -0.5, 9.0, None, None)]
+    base = scratch_dir(spark, "stream-test")
+    src, out, ck = (os.path.join(base, x) for x in ("src", "out", "ck"))
+    _feed(spark, rows, src, 2, range(2))
+    columns = ["machine_id", "temperature", "vibration", "pressure", "rpm"]
+    new = jobs.first_arrivals(jobs.sensor_stream(spark, src, 1), columns, jobs.any_breach())
+    jobs._store_batches(new, out, ck, True).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*columns).collect())
+    assert [str(r) for r in got] == [str(r) for r in [("MB", nan, None, 100.0, 2**60 + 1), ("MC", -0.5, 9.0, None, None)]]
