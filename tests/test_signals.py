@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.functions.limits import LIMITS
+from millwright.operators.timeseries import medians
 from millwright.plans import signals
 from millwright.plans.sensor import readings, timed
 from tests.conftest import assert_rows_match, data_dir
@@ -132,3 +133,12 @@ def test_forecast_beats_repeating_the_last_peak(spark):
     same = {(r["machine_id"], r["measure"], r["day"]): r["forecast"] for r in early.collect()}
     again = signals.limit_breach_forecast(sensor.where("timestamp like '2024%'")).collect()
     assert same == {k: r["forecast"] for r in again if (k := (r["machine_id"], r["measure"], r["day"])) in same}
+
+
+def test_medians_of_groups_with_missing_values(spark):
+    rows = [("a", 1.0, None), ("a", 4.0, None), ("a", None, None), ("b", 5.0, 2.0), ("b", -1.0, 1.0), ("b", 3.0, 9.0), (None, 7.0, 0.5)]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    got = {tuple(r) for r in medians(df, ["k"], ["x", "y"]).collect()}
+    assert got == {("a", 2.5, None), ("b", 3.0, 2.0), (None, 7.0, 0.5)}
+    # No half-made groups go through the shuffle.
+    assert medians(df, ["k"], ["x"])._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
