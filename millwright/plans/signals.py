@@ -10,7 +10,7 @@ one value per machine, measure and day, of which a machine has few.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.limits import LIMITS
-from millwright.operators.timeseries import HOUR_SECONDS
+from millwright.operators.timeseries import HOUR_SECONDS, medians
 from millwright.plans.sensor import readings, timed
 
 MEASURES = tuple(LIMITS)
@@ -26,6 +26,7 @@ MEASURES = tuple(LIMITS)
 LONGEST_GAP_SECONDS = 6 * HOUR_SECONDS
 
 LEAST_DAYS = 7  # days of the shortest period of steady level
+SERIES_AT_ONCE = 256
 PERIOD_COST = 3.0  # times ln(days) and the day-to-day variance: what one more period costs
 
 FIRST_FORECAST = "2024-10-01"
@@ -97,10 +98,18 @@ def run_sensor_even_grid(spark: SparkSession, root: str) -> DataFrame:
 # --- periods of steady level -------------------------------------------------
 
 
-def _daily(sensor: DataFrame, value) -> DataFrame:
-    """One row per machine, measure and day with `value`, an aggregate of the finite readings."""
-    days = timed(sensor).groupBy("machine_id", F.to_date("ts").alias("day")).agg(*[value(_finite(m)).alias(m) for m in MEASURES])
-    return days.unpivot(["machine_id", "day"], list(MEASURES), "measure", "value").where(F.col("value").isNotNull())
+def _by_day(sensor: DataFrame) -> DataFrame:
+    """The finite readings with their day."""
+    return timed(sensor).select("machine_id", F.to_date("ts").alias("day"), *[_finite(m).alias(m) for m in MEASURES])
+
+
+def _histories(days: DataFrame) -> DataFrame:
+    """One row per machine and measure with its days, as numbers, and their values."""
+    long = days.unpivot(["machine_id", "day"], list(MEASURES), "measure", "value").where(F.col("value").isNotNull())
+    day = F.struct(F.unix_date("day").alias("number"), "value")
+    history = long.groupBy("machine_id", "measure").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    # Plain arrays stay packed in Python; structs would become one dictionary for each day.
+    return history.select("machine_id", "measure", F.col("days.number").alias("day"), F.col("days.value").alias("values"))
 
 
 def steady_periods(values: np.ndarray, least: int = LEAST_DAYS) -> list[int]:
@@ -109,51 +118,63 @@ def steady_periods(values: np.ndarray, least: int = LEAST_DAYS) -> list[int]:
     The cost is the squared distance of all values from their period's mean plus a fixed cost for each
     period. Among equal costs, fewer periods win.
     """
-    n = len(values)
-    if n < 2 * least:
-        return [0]
-    fixed = PERIOD_COST * np.log(n) * (np.diff(values) ** 2).sum() / (2 * (n - 1))
-    centred = values - values.mean()
-    sums, squares = (np.append(0.0, np.cumsum(x)) for x in (centred, centred**2))
-    cost, periods, begin = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
-    cost[0] = 0.0
+    return steady_periods_of_all([values], least)[0]
+
+
+def steady_periods_of_all(series: Sequence[np.ndarray], least: int = LEAST_DAYS) -> list[list[int]]:
+    """`steady_periods` of several series at once; what follows the end of a shorter one doesn't touch its division."""
+    lengths = np.array([len(v) for v in series])
+    n = lengths.max()
+    centred, fixed = np.zeros((len(series), n)), np.zeros((len(series), 1))
+    for k, v in enumerate(series):
+        centred[k, : len(v)] = v - v.mean()
+        if len(v) > 1:
+            fixed[k] = PERIOD_COST * np.log(len(v)) * (np.diff(v) ** 2).sum() / (2 * (len(v) - 1))
+    sums, squares = (np.pad(np.cumsum(x, axis=1), ((0, 0), (1, 0))) for x in (centred, centred**2))
+    # Sums in another order differ in their last digits; such costs are equal.
+    equal = 1e-9 * (squares[:, -1:] + fixed)
+    cost, periods, begin = np.full((len(series), n + 1), np.inf), np.zeros((len(series), n + 1), int), np.zeros((len(series), n + 1), int)
+    cost[:, 0] = 0.0
+    row = np.arange(len(series))
     for end in range(least, n + 1):
-        starts = np.arange(0, end - least + 1)
-        spread = squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
-        total = cost[starts] + np.maximum(spread, 0.0) + fixed
-        # Sums in another order differ in their last digits; such costs are equal.
-        equal = starts[total <= total.min() + 1e-9 * (squares[-1] + fixed)]
-        best = equal[np.argmin(periods[equal])]
-        cost[end], periods[end], begin[end] = total[best], periods[best] + 1, best
-    found = [int(begin[n])]
-    while found[0]:
-        found.insert(0, int(begin[found[0]]))
-    return found
+        starts = end - least + 1
+        spread = squares[:, end, None] - squares[:, :starts] - (sums[:, end, None] - sums[:, :starts]) ** 2 / (end - np.arange(starts))
+        total = cost[:, :starts] + np.maximum(spread, 0.0) + fixed
+        cheapest = total <= total.min(axis=1, keepdims=True) + equal
+        best = np.where(cheapest, periods[:, :starts], n + 1).argmin(axis=1)
+        cost[:, end], periods[:, end], begin[:, end] = total[row, best], periods[row, best] + 1, best
+    divisions = []
+    for k, length in enumerate(lengths):
+        found = [int(begin[k, length])] if length >= 2 * least else [0]
+        while found[0]:
+            found.insert(0, int(begin[k, found[0]]))
+        divisions.append(found)
+    return divisions
 
 
 def sensor_level_changes(sensor: DataFrame) -> DataFrame:
     """Periods of steady level of each machine and measure, by the daily medians."""
 
-    def divide(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day")
-        values, days = rows["value"].to_numpy(), rows["day"].to_numpy()
-        starts = steady_periods(values)
-        ends = [*starts[1:], len(values)]
-        level = np.array([values[a:b].mean() for a, b in zip(starts, ends)])
-        return pd.DataFrame(
-            {
-                "machine_id": rows["machine_id"].iloc[0],
-                "measure": rows["measure"].iloc[0],
-                "period_start": days[starts],
-                "period_end": days[np.array(ends) - 1],
-                "days": np.diff([*starts, len(values)]),
-                "level": level,
-                "change": [None, *np.diff(level)],
-            }
-        )
-
-    schema = "machine_id string, measure string, period_start date, period_end date, days int, level double, change double"
-    return _daily(sensor, F.median).groupBy("machine_id", "measure").applyInPandas(divide, schema)
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), SERIES_AT_ONCE):
+                rows = batch.iloc[at : at + SERIES_AT_ONCE]
+                found = []
+                divisions = steady_periods_of_all(list(rows["values"]))
+                for machine, measure, day, values, starts in zip(rows["machine_id"], rows["measure"], rows["day"], rows["values"], divisions):
+                    before = None
+                    for a, b in zip(starts, [*starts[1:], len(values)]):
+                        level = values[a:b].mean()
+                        found.append((machine, measure, day[a], day[b - 1], b - a, level, None if before is None else level - before))
+                        before = level
+                yield pd.DataFrame(found, columns=["machine_id", "measure", "begin", "end", "days", "level", "change"])
+
+    schema = "machine_id string, measure string, begin int, end int, days int, level double, change double"
+    histories = _histories(medians(_by_day(sensor), ["machine_id", "day"], MEASURES))
+    return histories.mapInPandas(divide, schema).select(
+        "machine_id", "measure", F.date_from_unix_date("begin").alias("period_start"),
+        F.date_from_unix_date("end").alias("period_end"), "days", "level", "change",
+    )
 
 
 def run_sensor_level_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +221,7 @@ def limit_breach_forecast(sensor: DataFrame, first_day: str = FIRST_FORECAST) ->
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for k, (day, peaks) in enumerate(zip(rows["day"], rows["peaks"])):
+            for k, (day, peaks) in enumerate(zip(rows["day"], rows["values"])):
                 forecast, breach = peak_forecasts(peaks, day, LIMITS[rows["measure"].iloc[k]])
                 yield pd.DataFrame(
                     {
@@ -213,10 +234,7 @@ def limit_breach_forecast(sensor: DataFrame, first_day: str = FIRST_FORECAST) ->
                     }
                 )[LEAST_HISTORY:]
 
-    day = F.struct(F.unix_date("day").alias("number"), "value")
-    history = _daily(sensor, F.max).groupBy("machine_id", "measure").agg(F.sort_array(F.collect_list(day)).alias("days"))
-    # Plain arrays stay packed in Python; structs would become one dictionary for each day.
-    history = history.select("machine_id", "measure", F.col("days.number").alias("day"), F.col("days.value").alias("peaks"))
+    history = _histories(_by_day(sensor).groupBy("machine_id", "day").agg(*[F.max(m).alias(m) for m in MEASURES]))
     schema = "machine_id string, measure string, number int, actual double, forecast double, days_to_breach int"
     return (
         history.mapInPandas(predict, schema)
