@@ -54,14 +54,16 @@ def sensor_even_grid(sensor: DataFrame, longest_gap: int = LONGEST_GAP_SECONDS)
     machine and hour, are all that is ever put in order.
     """
     second = F.unix_timestamp("ts")
+    start = (F.floor(F.col("at") / HOUR_SECONDS) * HOUR_SECONDS).cast("bigint")
     points = timed(sensor).select("machine_id", second.alias("at"), *[_finite(m).alias(m) for m in MEASURES])
-    points = points.groupBy("machine_id", "at").agg(*[F.avg(m).alias(m) for m in MEASURES])
+    # An hour's readings are brought together once, before they are grouped by second and then by hour.
+    points = points.withColumn("hour", start).repartition("machine_id", "hour")
+    points = points.groupBy("machine_id", "hour", "at").agg(*[F.avg(m).alias(m) for m in MEASURES])
     edges = []
     for m in MEASURES:
         known = F.when(F.col(m).isNotNull(), F.struct("at", F.col(m).alias("value")))
         edges += [F.min(known).alias(f"first_{m}"), F.max(known).alias(f"last_{m}")]
-    start = (F.floor(F.col("at") / HOUR_SECONDS) * HOUR_SECONDS).cast("bigint")
-    hours = points.groupBy("machine_id", start.alias("hour")).agg(F.min("at").alias("begin"), F.max("at").alias("end"), *edges)
+    hours = points.groupBy("machine_id", "hour").agg(F.min("at").alias("begin"), F.max("at").alias("end"), *edges)
     # Every full hour between a machine's readings: each hour with readings adds those up to the next one.
     order = Window.partitionBy("machine_id").orderBy("hour")
     upto = F.coalesce(F.lead("hour").over(order) - HOUR_SECONDS, F.col("hour"))

@@ -135,6 +135,16 @@ def test_forecast_beats_repeating_the_last_peak(spark):
     assert same == {k: r["forecast"] for r in again if (k := (r["machine_id"], r["measure"], r["day"])) in same}
 
 
+def test_even_grid_brings_readings_together_once(spark):
+    rows = [("MA", "2024-03-01 08:10:00", 70.0, 1.0, 100.0), ("MA", "2024-03-01 09:10:00", 76.0, 1.0, 100.0)]
+    sensor = spark.createDataFrame(rows, "machine_id string, timestamp string, temperature double, vibration double, pressure double")
+    grid = signals.sensor_even_grid(sensor)
+    assert [r["temperature"] for r in grid.collect()] == [75.0]
+    # One shuffle by machine and hour, and one by machine for the hours themselves.
+    initial = grid._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert initial.count("Exchange hashpartitioning") == 2
+
+
 def test_medians_of_groups_with_missing_values(spark):
     rows = [("a", 1.0, None), ("a", 4.0, None), ("a", None, None), ("b", 5.0, 2.0), ("b", -1.0, 1.0), ("b", 3.0, 9.0), (None, 7.0, 0.5)]
     df = spark.createDataFrame(rows, "k string, x double, y double")
