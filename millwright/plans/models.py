@@ -301,6 +301,11 @@ def days_to_next_corrective(sensor: DataFrame, maintenance: DataFrame) -> DataFr
     day up to E - 1; those days are generated per event (bounded by the gap
     between events) and equality-joined to machine-days on (machine, day).
     """
+    return next_corrective(timed(sensor).select("machine_id", F.to_date("ts").alias("day")).distinct(), maintenance)
+
+
+def next_corrective(days: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """`days_to_next_corrective` for given machine-days."""
     key = normalize_key("issue_type")
     ev_days = (
         timed_events(maintenance)
@@ -308,7 +313,6 @@ def days_to_next_corrective(sensor: DataFrame, maintenance: DataFrame) -> DataFr
         .select("machine_id", F.to_date("event_time").alias("event_day"))
         .distinct()
     )
-    days = timed(sensor).select("machine_id", F.to_date("ts").alias("day")).distinct()
     first_day = days.groupBy("machine_id").agg(F.min("day").alias("_first"))
     w = Window.partitionBy("machine_id").orderBy("event_day")
     cover = ev_days.withColumn("_prev", F.lag("event_day").over(w)).join(first_day, "machine_id")
@@ -353,8 +357,9 @@ def remaining_life_regression(sensor: DataFrame, maintenance: DataFrame, model_p
     days_to_event is null where no event has followed yet. Boosted trees with
     squared loss on log days; predictions are never below 1 day.
     """
-    feats = daily_features(sensor).fillna(0.0, subset=RISK_FEATURES)
-    target = days_to_next_corrective(sensor, maintenance)
+    # Stored first, so that the readings behind the machine-days are gone through once.
+    feats = persist(daily_features(sensor).fillna(0.0, subset=RISK_FEATURES), model_path + "_days")
+    target = next_corrective(feats.select("machine_id", "day"), maintenance)
     data = feats.join(
         target.select("machine_id", "day", "next_corrective_day", "days_to_event"), ["machine_id", "day"], "left"
     )

@@ -269,3 +269,18 @@ def test_remaining_life_model_beats_constant_predictions(spark):
     mae_model = np.mean([abs(r["days_to_event"] - r["predicted_days"]) for r in known])
     mae_median = np.mean([abs(r["days_to_event"] - median) for r in known])
     assert mae_model < mae_median
+
+
+def test_remaining_life_model_goes_through_the_readings_once(spark):
+    # Made-up readings, one a day, and a failure every three weeks.
+    first = dt.datetime(2024, 7, 1, 8)
+    rows = [(m, str(first + dt.timedelta(days=d)), 70.0 + d % 9, 1.0, 100.0) for m in ("MA", "MB") for d in range(120)]
+    served = [(k, m, str(first + dt.timedelta(days=21 * k)), "Bearing Wear", 2.0) for m in ("MA", "MB") for k in range(1, 6)]
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda machine: seen.add(1) or machine).asNondeterministic()
+    readings = spark.createDataFrame(rows, "machine_id string, timestamp string, temperature double, vibration double, pressure double")
+    logs = spark.createDataFrame(served, "log_id long, machine_id string, maintenance_date string, issue_type string, downtime_hours double")
+    path = os.path.join(scratch_dir(spark, "model-test"), "remaining_life")
+    scored = models.remaining_life_regression(readings.withColumn("machine_id", counted("machine_id")), logs, path)
+    assert scored.count() == 2 * 28
+    assert seen.value == len(rows)
