@@ -223,7 +223,7 @@ def limit_breach_forecast(sensor: DataFrame, first_day: str = FIRST_FORECAST) ->
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for k, (day, peaks) in enumerate(zip(rows["day"], rows["values"])):
+            for k, (day, peaks) in enumerate(zip(rows["day"], rows["peaks"])):
                 forecast, breach = peak_forecasts(peaks, day, LIMITS[rows["measure"].iloc[k]])
                 yield pd.DataFrame(
                     {
@@ -236,7 +236,8 @@ def limit_breach_forecast(sensor: DataFrame, first_day: str = FIRST_FORECAST) ->
                     }
                 )[LEAST_HISTORY:]
 
-    history = _histories(_by_day(sensor).groupBy("machine_id", "day").agg(*[F.max(m).alias(m) for m in MEASURES]))
+    days = _by_day(sensor).groupBy("machine_id", "day").agg(*[F.max(m).alias(m) for m in MEASURES])
+    history = _histories(days).withColumnRenamed("values", "peaks")
     schema = "machine_id string, measure string, number int, actual double, forecast double, days_to_breach int"
     return (
         history.mapInPandas(predict, schema)
