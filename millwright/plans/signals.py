@@ -105,9 +105,18 @@ def _by_day(sensor: DataFrame) -> DataFrame:
     return timed(sensor).select("machine_id", F.to_date("ts").alias("day"), *[_finite(m).alias(m) for m in MEASURES])
 
 
-def _histories(days: DataFrame) -> DataFrame:
+def _long(days: DataFrame) -> DataFrame:
+    """One row per machine, measure and day with a value."""
+    return days.unpivot(["machine_id", "day"], list(MEASURES), "measure", "value").where(F.col("value").isNotNull())
+
+
+def _daily(sensor: DataFrame, value) -> DataFrame:
+    """One row per machine, measure and day with `value`, an aggregate of the finite readings."""
+    return _long(_by_day(sensor).groupBy("machine_id", "day").agg(*[value(m).alias(m) for m in MEASURES]))
+
+
+def _histories(long: DataFrame) -> DataFrame:
     """One row per machine and measure with its days, as numbers, and their values."""
-    long = days.unpivot(["machine_id", "day"], list(MEASURES), "measure", "value").where(F.col("value").isNotNull())
     day = F.struct(F.unix_date("day").alias("number"), "value")
     history = long.groupBy("machine_id", "measure").agg(F.sort_array(F.collect_list(day)).alias("days"))
     # Plain arrays stay packed in Python; structs would become one dictionary for each day.
@@ -172,7 +181,7 @@ def sensor_level_changes(sensor: DataFrame) -> DataFrame:
                 yield pd.DataFrame(found, columns=["machine_id", "measure", "begin", "end", "days", "level", "change"])
 
     schema = "machine_id string, measure string, begin int, end int, days int, level double, change double"
-    histories = _histories(medians(_by_day(sensor), ["machine_id", "day"], MEASURES))
+    histories = _histories(_long(medians(_by_day(sensor), ["machine_id", "day"], MEASURES)))
     return histories.mapInPandas(divide, schema).select(
         "machine_id", "measure", F.date_from_unix_date("begin").alias("period_start"),
         F.date_from_unix_date("end").alias("period_end"), "days", "level", "change",
@@ -236,8 +245,7 @@ def limit_breach_forecast(sensor: DataFrame, first_day: str = FIRST_FORECAST) ->
                     }
                 )[LEAST_HISTORY:]
 
-    days = _by_day(sensor).groupBy("machine_id", "day").agg(*[F.max(m).alias(m) for m in MEASURES])
-    history = _histories(days).withColumnRenamed("values", "peaks")
+    history = _histories(_daily(sensor, F.max)).withColumnRenamed("values", "peaks")
     schema = "machine_id string, measure string, number int, actual double, forecast double, days_to_breach int"
     return (
         history.mapInPandas(predict, schema)
