@@ -78,3 +78,11 @@ def test_text_like_the_null_marker_survives_csv(spark, tmp_path):
     write_csv(df, str(tmp_path / "t"))
     back = read_csv(spark, str(tmp_path / "t"), df.schema).orderBy(F.col("i")).collect()
     assert [r["t"] for r in back] == texts
+
+
+def test_compressed_exports_read_back_alike(spark, raw_root, tmp_path):
+    rows, path = read_raw(spark, raw_root, "machines"), str(tmp_path / "machines.csv")
+    write_csv(rows, path, compression="gzip")
+    got = read_csv(spark, path, RAW_SCHEMAS["machines"])
+    assert all(f.endswith(".csv.gz") for f in got.inputFiles())
+    assert sorted(got.collect(), key=str) == sorted(rows.collect(), key=str)
