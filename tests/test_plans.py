@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from millwright.operators.clean import dedup_keep_first
 from millwright.plans import gold, maintenance, production, refresh, sensor
 from millwright.sources.storage import scratch_dir
 from tests.conftest import data_dir
@@ -74,3 +75,14 @@ def test_nan_rows_survive_row_group_statistics(spark, tmp_path):
     pq.write_table(table, path, row_group_size=500)
     flagged = flag_thresholds(spark.read.parquet(path)).collect()
     assert [r["reading_id"] for r in flagged] == [1000]
+
+
+def test_positions_are_shuffled_without_their_constant_parts(spark, tmp_path):
+    from millwright.sources.tables import in_arrival_order, with_arrival
+
+    spark.range(10).repartition(2).write.parquet(str(tmp_path / "t"))
+    rows = with_arrival(spark.read.parquet(str(tmp_path / "t")))
+    for df in (dedup_keep_first(rows, ["id"]).drop("_arrival"), in_arrival_order(rows)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "_arrival#" not in plan and "named_struct(folder" not in plan
+        assert sorted(r["id"] for r in df.collect()) == list(range(10))
