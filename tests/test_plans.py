@@ -86,3 +86,16 @@ def test_positions_are_shuffled_without_their_constant_parts(spark, tmp_path):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "_arrival#" not in plan and "named_struct(folder" not in plan
         assert sorted(r["id"] for r in df.collect()) == list(range(10))
+
+
+def test_clipping_rounds_do_not_sort_the_values(spark):
+    from millwright.plans.sensor import _weighted_stats
+
+    hist = spark.range(100).selectExpr("concat('M', id % 3) AS machine_id", "'t' AS measure", "double(id) AS value", "1L AS cnt")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(_weighted_stats(hist))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
