@@ -5,9 +5,9 @@ that inserted each row. Beside it, a key index holds only the keys,
 partitioned by key block and batch. Merging batch N:
 
 1. keeps the first row per key within the batch, in stored order;
-2. drops keys already present in batches before N: a null-safe anti join
-   against the key index, restricted by partition filter to the key blocks
-   that occur in the batch;
+2. drops keys already present in batches before N: they are put before the
+   batch's rows from the key index, restricted by partition filter to the key
+   blocks that occur in the batch;
 3. replaces partition `_batch=N` of the table, and partitions
    `(_block, _batch=N)` of the index, with what is left.
 
@@ -29,6 +29,7 @@ from millwright.sources.tables import ARRIVAL
 
 BATCH = "_batch"
 BLOCK = "_block"
+NEW = "_new"
 INDEX_SUFFIX = "_keys"
 
 # Key blocks of a batch that are passed as a list; a batch with more joins them instead.
@@ -71,11 +72,8 @@ def merge_new_keys(
     Returns the rows inserted by this batch (as read back from storage).
     """
     spark = batch.sparkSession
-    fresh = dedup_keep_first(batch, [key], order_by)
-    if order_by in fresh.columns:
-        fresh = fresh.drop(order_by)
-    block = key_block(F.col(key), fresh.schema[key].dataType.simpleString())
-    fresh = fresh.withColumn(BLOCK, block)
+    block = key_block(F.col(key), batch.schema[key].dataType.simpleString())
+    rows, order = batch, [order_by]
     index_path = target.rstrip("/") + INDEX_SUFFIX
     index = _stored(spark, index_path)
     if index is not None:
@@ -89,13 +87,21 @@ def merge_new_keys(
             seen = seen.where(F.col(BLOCK).isin(listed))
         else:
             seen = seen.join(blocks, BLOCK, "left_semi")
-        seen = seen.select(F.col(BLOCK).alias("_seen_block"), F.col(key).alias("_seen"))
-        cond = (fresh[BLOCK] == seen["_seen_block"]) & fresh[key].eqNullSafe(seen["_seen"])
-        fresh = fresh.join(seen, cond, "left_anti")
-    fresh = fresh.drop(BLOCK)
+        # Stored keys come before the batch's rows, so one shuffle finds repeats of both kinds.
+        rows = batch.withColumn(NEW, F.lit(True)).unionByName(
+            seen.select(key, F.lit(False).alias(NEW)), allowMissingColumns=True
+        )
+        order = [NEW, order_by]
+    fresh = dedup_keep_first(rows, [key], order)
+    if index is not None:
+        fresh = fresh.where(F.col(NEW)).drop(NEW)
+    if order_by in fresh.columns:
+        fresh = fresh.drop(order_by)
     inserted = spark.read.schema(fresh.schema).parquet(write_batch(fresh, target, batch_id))
     (
         inserted.select(key, block.alias(BLOCK), F.lit(batch_id).cast("bigint").alias(BATCH))
+        # Each block's keys are brought together first, or every task would write a file into every block.
+        .repartition(BLOCK)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BLOCK, BATCH)

@@ -58,3 +58,18 @@ def test_replayed_merge_batches_change_nothing(spark):
     assert_rows_match([tuple(r) for r in read_keyed(spark, target).collect()], once)
     keys = read_keyed(spark, target).groupBy("reading_id").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_merges_store_the_keys_of_a_block_in_one_file(spark):
+    target = os.path.join(scratch_dir(spark, "merge-test"), "t")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for batch in range(2):
+            rows = spark.range(batch * 3000, batch * 3000 + 4000).select("id", F.lit(batch).alias("value"), F.col("id").alias("_arrival"))
+            merge_new_keys(rows, target, "id", batch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r[0]: r[1] for r in read_keyed(spark, target).groupBy("value").count().collect()} == {0: 4000, 1: 3000}
+    keys = spark.read.parquet(target + "_keys")
+    assert keys.count() == 7000
+    assert len(keys.inputFiles()) == 2
