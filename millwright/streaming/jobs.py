@@ -83,16 +83,19 @@ def start_sensor_ingest(
 # --- jobs with state ---------------------------------------------------------
 
 
-def _first_of_each(chunks: list[pd.DataFrame]) -> pd.DataFrame:
-    """The earliest row of each `_id`."""
-    rows = pd.concat(chunks) if len(chunks) > 1 else chunks[0]
-    repeated = rows["_id"].duplicated(keep=False)
-    if not repeated.any():
-        return rows
-    again = rows[repeated]
-    places = {path: place for place, path in enumerate(sorted(again[PATH].unique(), key=file_position))}
-    again = again.assign(_place=again[PATH].map(places)).sort_values(["_place", "_row"])
-    return pd.concat([rows[~repeated], again.drop_duplicates("_id").drop(columns="_place")])
+def _first_of_each(chunks: list[pd.DataFrame], seen: np.ndarray) -> pd.DataFrame:
+    """The earliest row of each `_id` that is not in `seen`."""
+    rows = pd.concat(chunks, ignore_index=True)
+    ids = rows["_id"]
+    keep = ~np.isin(ids.to_numpy(), seen)
+    repeated = ids.duplicated(keep=False).to_numpy() & keep
+    if repeated.any():
+        again = rows.loc[repeated, ["_id", PATH, "_row"]]
+        places = {path: place for place, path in enumerate(sorted(again[PATH].unique(), key=file_position))}
+        again = again.assign(_place=again[PATH].map(places)).sort_values(["_place", "_row"])
+        keep[again.index[again["_id"].duplicated()]] = False
+    # Most rows stay, so they are copied only where some do not.
+    return rows if keep.all() else rows[keep]
 
 
 def _unseen(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -102,19 +105,19 @@ def _unseen(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
         seen = np.cumsum(np.frombuffer(zlib.decompress(state.get[0]), np.int64))
     new, found, waiting = [], 0, 0
     for rows in chunks:
-        rows = _first_of_each([rows[~np.isin(rows["_id"].to_numpy(), seen)]])
         new.append(rows)
         waiting += len(rows)
         # Chunks are put together each time the rows have doubled, so many repeats take little memory.
         if waiting > max(found, 100_000):
-            new, waiting = [_first_of_each(new)], 0
+            new, waiting = [_first_of_each(new, seen)], 0
             found = len(new[0])
-    first = _first_of_each(new) if new else pd.DataFrame()
+    first = _first_of_each(new, seen) if new else pd.DataFrame()
     if len(first):
         # Steps between sorted ids are mostly small and alike, so they take little room.
         ids = np.sort(np.append(seen, first["_id"].to_numpy()))
         state.update((zlib.compress(np.diff(ids, prepend=np.int64(0)).tobytes(), 1),))
-        yield first.loc[first["_wanted"], [c for c in first.columns if c not in ("_block", "_id", PATH, "_row", "_wanted")]]
+        out = first[[c for c in first.columns if c not in ("_block", "_id", PATH, "_row", "_wanted")]]
+        yield out if first["_wanted"].all() else out[first["_wanted"]]
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str] = RAW_COLUMNS, where: Column | None = None) -> DataFrame:

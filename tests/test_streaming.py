@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
+
 from millwright.plans import sensor
 from millwright.plans.silver import dedup_sensor
 from millwright.sources.storage import scratch_dir
@@ -108,3 +110,23 @@ def test_first_arrivals_pass_on_only_the_wanted_columns_and_rows(spark):
     jobs._store_batches(new, out, ck, True).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select(*columns).collect())
     assert [str(r) for r in got] == [str(r) for r in [("MB", nan, None, 100.0, 2**60 + 1), ("MC", -0.5, 9.0, None, None)]]
+
+
+def test_repeats_are_looked_for_once_in_a_block_of_several_chunks(monkeypatch):
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    looks = []
+    look = jobs._first_of_each
+    monkeypatch.setattr(jobs, "_first_of_each", lambda *given: looks.append(1) or look(*given))
+    # Made-up arrivals: id 2 comes in three chunks, first in row 1 of the earlier file.
+    chunks = [
+        pd.DataFrame({"_id": [2, i], jobs.PATH: path, "_row": [row, 9], "_wanted": True, "temperature": [float(row), 0.5]})
+        for i, path, row in ((5, "d/part-00010-x", 0), (6, "d/part-00009-x", 3), (7, "d/part-00009-x", 1))
+    ]
+    (got,) = jobs._unseen((1,), iter(chunks), State())
+    assert sorted(got["temperature"]) == [0.5, 0.5, 0.5, 1.0]
+    assert len(looks) == 1
